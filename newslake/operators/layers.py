@@ -140,3 +140,74 @@ def approx_distinct_urls_per_day(bronze: DataFrame, lg_config_k: int = 14) -> Da
     return (sketches.withColumn("date", file_date(FILE_COLUMN, PLATINUM_FILE_PATTERN))
             .groupBy("date").agg(F.hll_union_agg("sketch", True).alias("sketch"))
             .select("date", F.hll_sketch_estimate("sketch").cast("bigint").alias("urls")))
+
+
+# --- reference SQL (DuckDB) of the layer jobs, over tables registered by name ---------------
+
+#: The platinum file date of an event row, in DuckDB.
+FILE_DATE_SQL = (r"CAST(try_strptime(nullif(regexp_extract(input_file_name, "
+                 r"'/events/(\d{8})\.export\.CSV', 1), ''), '%Y%m%d') AS DATE)")
+REGION_SQL = "('AR','BL','BR','CI','CO','EC','GY','PA','PE','NS','UY','VE')"
+
+NEWS_PER_DAY_SQL = f"""
+SELECT {FILE_DATE_SQL} AS date, CAST(count(*) AS BIGINT) AS news_per_day
+FROM news_events GROUP BY 1 ORDER BY 1 DESC NULLS LAST
+"""
+
+TOTAL_DATABASE_SIZE_SQL = "SELECT CAST(count(*) AS BIGINT) AS total_database_size FROM news_events"
+
+REGION_FILTER_SQL = f"SELECT * FROM news_events WHERE actiongeo_countrycode IN {REGION_SQL}"
+
+GEO_POINTS_SQL = f"""
+SELECT TRY_CAST(actiongeo_lat AS DOUBLE) AS lat, TRY_CAST(actiongeo_long AS DOUBLE) AS lon
+FROM news_events
+WHERE actiongeo_countrycode IN {REGION_SQL}
+  AND actiongeo_lat IS NOT NULL AND actiongeo_long IS NOT NULL
+"""
+
+EVENT_SAMPLE_SQL = """
+SELECT globaleventid, sourceurl, input_file_name FROM news_events
+WHERE globaleventid IS NOT NULL
+  AND CAST(('0x' || substr(md5(globaleventid), 1, 8)) AS UBIGINT) < 0.01 * 4294967296.0
+"""
+
+UNIQUE_URLS_SQL = "SELECT DISTINCT sourceurl, md5(sourceurl) AS md5_id FROM news_events"
+
+UNIQUE_URLS_FILTERED_SQL = f"""
+SELECT DISTINCT sourceurl, md5(sourceurl) AS md5_id FROM news_events
+WHERE actiongeo_countrycode IN {REGION_SQL}
+"""
+
+GOLD_EVENTS_SQL = """
+SELECT u.md5_id, u.sourceurl, u.md5_id AS content, u.md5_id AS title
+FROM (SELECT DISTINCT md5(sourceurl) AS md5_id FROM news_events WHERE sourceurl IS NOT NULL) e
+JOIN (SELECT DISTINCT sourceurl, md5(sourceurl) AS md5_id FROM news_events) u USING (md5_id)
+"""
+
+GOLD_ARTICLES_SQL = """
+WITH gold AS (SELECT DISTINCT md5(sourceurl) AS md5_id, sourceurl FROM news_events WHERE sourceurl IS NOT NULL),
+best AS (
+  SELECT md5_id, title, content FROM (
+    SELECT md5_id, title, content, row_number() OVER (PARTITION BY md5_id
+      ORDER BY title ASC NULLS FIRST, content ASC NULLS FIRST, url ASC NULLS FIRST) AS r
+    FROM scraped_articles) WHERE r = 1)
+SELECT g.md5_id, g.sourceurl, b.title, b.content, b.md5_id IS NOT NULL AS scraped
+FROM gold g LEFT JOIN best b USING (md5_id)
+"""
+
+COUNTRY_NEWS_PER_DAY_SQL = f"""
+SELECT {FILE_DATE_SQL} AS date, actiongeo_countrycode AS country, CAST(count(*) AS BIGINT) AS news_per_day
+FROM news_events GROUP BY 1, 2
+"""
+
+RESCUED_ROWS_PER_FILE_SQL = f"""
+SELECT input_file_name, {FILE_DATE_SQL} AS file_date, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(_rescued_data) AS BIGINT) AS rescued,
+       CAST(count(DISTINCT globaleventid) AS BIGINT) AS distinct_events
+FROM news_events GROUP BY 1
+"""
+
+APPROX_DISTINCT_URLS_PER_DAY_SQL = f"""
+SELECT {FILE_DATE_SQL} AS date, CAST(count(DISTINCT sourceurl) AS BIGINT) AS urls
+FROM news_events GROUP BY 1
+"""

@@ -141,3 +141,78 @@ def trailing_ranges(daily: DataFrame, by=()) -> DataFrame:
             .select(*by, "date", "news_per_day", F.explode(F.filter(
                 "ranges", lambda r: r["start"].isNull() | (F.col("date") >= r["start"]))).alias("r"))
             .select(*by, F.col("r.name").alias("range_name"), "date", "news_per_day"))
+
+
+# --- reference SQL (DuckDB) of the series statistics over the daily series of the events ---
+
+_DAILY_SQL = (r"(SELECT CAST(try_strptime(nullif(regexp_extract(input_file_name, "
+              r"'/events/(\d{8})\.export\.CSV', 1), ''), '%Y%m%d') AS DATE) AS date, "
+              r"CAST(count(*) AS BIGINT) AS news_per_day FROM news_events GROUP BY 1)")
+_SERIES_SQL = f"(SELECT * FROM {_DAILY_SQL} WHERE date IS NOT NULL)"
+
+HEADLINE_METRICS_SQL = f"""
+SELECT max(date) AS latest_date, CAST(arg_max(news_per_day, date) AS BIGINT) AS latest_count,
+       CAST(sum(news_per_day) AS BIGINT) AS total
+FROM {_DAILY_SQL}
+"""
+
+DAILY_HISTOGRAM_SQL = f"""
+WITH s AS {_SERIES_SQL},
+st AS (SELECT min(news_per_day)::DOUBLE AS lo, max(news_per_day)::DOUBLE AS hi FROM s),
+bins AS (SELECT b::INTEGER AS bin FROM st, range(1, CASE WHEN hi = lo THEN 2 ELSE 31 END) t(b)),
+edges AS (SELECT bin, lo + (bin - 1) * (hi - lo) / 30 AS lower,
+                 CASE WHEN hi = lo THEN lo ELSE lo + bin * (hi - lo) / 30 END AS upper, lo, hi FROM bins, st)
+SELECT e.bin, e.lower, e.upper,
+       CAST(count(s.news_per_day) AS BIGINT) AS days
+FROM edges e LEFT JOIN s ON
+   (e.hi = e.lo) OR (s.news_per_day >= e.lower AND (s.news_per_day < e.upper
+                    OR (e.bin = 30 AND s.news_per_day = e.hi)))
+GROUP BY 1, 2, 3 ORDER BY 1
+"""
+
+DAY_MONTH_HEATMAP_SQL = f"""
+SELECT CAST(day(date) AS INTEGER) AS day,
+""" + ",\n".join(f"  CAST(sum(CASE WHEN month(date) = {m} THEN news_per_day END) AS BIGINT) AS m{m}"
+                 for m in range(1, 13)) + f"""
+FROM {_SERIES_SQL} GROUP BY 1 ORDER BY 1
+"""
+
+DAILY_BOX_STATS_SQL = f"""
+WITH s AS {_SERIES_SQL},
+q AS (SELECT CAST(count(*) AS BIGINT) AS n_days, quantile_cont(news_per_day, 0.25) AS q1,
+             quantile_cont(news_per_day, 0.5) AS median, quantile_cont(news_per_day, 0.75) AS q3 FROM s)
+SELECT n_days, q1, median, q3, q3 - q1 AS iqr,
+  (SELECT CAST(min(news_per_day) AS BIGINT) FROM s WHERE news_per_day >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+  (SELECT CAST(max(news_per_day) AS BIGINT) FROM s WHERE news_per_day <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+  (SELECT CAST(count(*) AS BIGINT) FROM s WHERE news_per_day < q1 - 1.5 * (q3 - q1)
+                                          OR news_per_day > q3 + 1.5 * (q3 - q1)) AS outliers
+FROM q
+"""
+
+MOVING_AVERAGE_SQL = f"""
+SELECT date, news_per_day,
+  CASE WHEN count(*) OVER w = 7 THEN avg(news_per_day) OVER w END AS ma
+FROM {_SERIES_SQL}
+WINDOW w AS (ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""
+
+TRAILING_RANGES_SQL = f"""
+WITH s AS {_SERIES_SQL}, a AS (SELECT max(date) AS anchor FROM s),
+r AS (SELECT * FROM (VALUES ('1m', 1), ('6m', 6), ('YTD', -1), ('1y', 12), ('all', -2)) t(name, back))
+SELECT r.name AS range_name, s.date, s.news_per_day
+FROM s, a, r
+WHERE r.back = -2
+   OR (r.back = -1 AND s.date >= date_trunc('year', a.anchor))
+   OR (r.back > 0 AND s.date >= CAST(a.anchor - to_months(r.back) AS DATE))
+"""
+
+COUNTRY_MOVING_AVERAGE_SQL = r"""
+WITH c AS (
+  SELECT CAST(try_strptime(nullif(regexp_extract(input_file_name, '/events/(\d{8})\.export\.CSV', 1), ''),
+              '%Y%m%d') AS DATE) AS date, actiongeo_countrycode AS country, CAST(count(*) AS BIGINT) AS news_per_day
+  FROM news_events GROUP BY 1, 2)
+SELECT country, date, news_per_day,
+  CASE WHEN count(*) OVER w = 7 THEN avg(news_per_day) OVER w END AS ma
+FROM c WHERE date IS NOT NULL AND country IS NOT NULL
+WINDOW w AS (PARTITION BY country ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""

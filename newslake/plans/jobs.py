@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslake.operators import layers, planning, series
-from newslake.session import fresh_dir
+from newslake.session import fresh_dir, ship_package
 from newslake.sources.catalog import Lake
 
 #: Parameters of the stock jobs.
@@ -23,6 +23,7 @@ EXPORT_SITE = "http://data.feed-mirror.example"
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table of ``data_dir``."""
+    ship_package(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -187,3 +188,211 @@ def work_chunks(spark, data_dir):
 
 def daily_file_plan(spark, data_dir):
     return planning.daily_file_plan(table(spark, data_dir, "download_requests"), EXPORT_SITE)
+
+
+# --- pages and crawl ------------------------------------------------------------------
+
+def _pages(spark, data_dir):
+    return table(spark, data_dir, "fetched_pages")
+
+
+def page_titles(spark, data_dir):
+    from newslake.operators import extract
+    return extract.page_titles(extract.page_parts(_pages(spark, data_dir)))
+
+
+def page_content(spark, data_dir):
+    from newslake.operators import extract
+    return extract.page_content(extract.page_parts(_pages(spark, data_dir)))
+
+
+def error_page_filter(spark, data_dir):
+    from newslake.operators import extract
+    return extract.error_page_filter(extract.page_titles(extract.page_parts(_pages(spark, data_dir))))
+
+
+def clean_text(spark, data_dir):
+    from newslake.operators import extract
+    return extract.clean_text(extract.page_content(extract.page_parts(_pages(spark, data_dir))))
+
+
+def attach_url_ids(spark, data_dir):
+    from newslake.operators import extract
+    return extract.attach_url_ids(_pages(spark, data_dir), table(spark, data_dir, "url_queue"))
+
+
+def article_records(spark, data_dir):
+    from newslake.operators import extract
+    return extract.article_records(_pages(spark, data_dir), table(spark, data_dir, "url_queue"))
+
+
+def url_status(spark, data_dir):
+    from newslake.operators import crawl
+    return crawl.url_status(_pages(spark, data_dir))
+
+
+def crawl_run_stats(spark, data_dir):
+    from newslake.operators import crawl
+    return crawl.crawl_run_stats(crawl.crawl_outcomes(_pages(spark, data_dir)))
+
+
+def pending_urls(spark, data_dir):
+    from newslake.operators import crawl
+    return crawl.pending_urls(table(spark, data_dir, "url_queue"),
+                              crawl.acknowledged_ids(_pages(spark, data_dir)))
+
+
+def frontier_head(spark, data_dir):
+    from newslake.operators import crawl
+    pending = crawl.pending_urls(table(spark, data_dir, "url_queue"),
+                                 crawl.acknowledged_ids(_pages(spark, data_dir)))
+    return crawl.frontier_head(pending, 10)
+
+
+# --- articles, tokens and batches --------------------------------------------------------
+
+def _articles(spark, data_dir):
+    return table(spark, data_dir, "scraped_articles")
+
+
+def token_counts(spark, data_dir):
+    from newslake.operators import batching
+    return batching.token_counts(_articles(spark, data_dir)).select("md5_id", "url", "scraped_at", "tokens")
+
+
+def _batched(spark, data_dir, carry=("md5_id", "url", "scraped_at")):
+    from newslake.operators import batching
+    counted = batching.token_counts(_articles(spark, data_dir))
+    return batching.token_batches(counted, batching.article_order(), carry=list(carry))
+
+
+def token_batches(spark, data_dir):
+    return _batched(spark, data_dir).select("md5_id", "url", "scraped_at", "tokens", "batch_id")
+
+
+def batch_token_totals(spark, data_dir):
+    from newslake.operators import batching
+    return batching.batch_token_totals(_batched(spark, data_dir))
+
+
+def batch_json_export(spark, data_dir):
+    from newslake.sources.articles import batch_json_export as export
+    batched = _batched(spark, data_dir, ("title", "content", "url", "md5_id"))
+    return export(batched, fresh_dir(spark, "batches"))
+
+
+def keyed_json_export(spark, data_dir):
+    from newslake.sources.articles import keyed_json_export as export, keyed_json_read
+    path = fresh_dir(spark, "keyed")
+    export(_articles(spark, data_dir), path)
+    return keyed_json_read(spark, path)
+
+
+def article_cards(spark, data_dir):
+    from newslake.operators import search
+    return search.article_cards(_articles(spark, data_dir))
+
+
+# --- vectors and search ------------------------------------------------------------------
+
+def _index(spark, data_dir):
+    from newslake.operators import vectors
+    return vectors.vector_upsert(table(spark, data_dir, "article_vectors"))
+
+
+def vector_upsert(spark, data_dir):
+    return _index(spark, data_dir)
+
+
+def vector_index_stats(spark, data_dir):
+    from newslake.operators import vectors
+    return vectors.vector_index_stats(_index(spark, data_dir))
+
+
+def articles_missing_vectors(spark, data_dir):
+    from newslake.operators import vectors
+    return vectors.articles_missing_vectors(_articles(spark, data_dir), _index(spark, data_dir))
+
+
+def knn_cosine(spark, data_dir):
+    from newslake.operators import search
+    return search.knn_cosine(_index(spark, data_dir), table(spark, data_dir, "questions"))
+
+
+def ann_search(spark, data_dir):
+    from newslake.operators import search
+    return search.ann_search(_index(spark, data_dir), table(spark, data_dir, "questions"))
+
+
+def lookup_articles(spark, data_dir):
+    from newslake.operators import search
+    hits = search.knn_cosine(_index(spark, data_dir), table(spark, data_dir, "questions"))
+    return search.lookup_articles(hits.select("question_id", "rank", "id"), _articles(spark, data_dir))
+
+
+def question_search(spark, data_dir):
+    from newslake.operators import search
+    return search.question_search(_index(spark, data_dir), table(spark, data_dir, "questions"),
+                                  _articles(spark, data_dir))
+
+
+def search_hit_cards(spark, data_dir):
+    from newslake.operators import search
+    return search.search_hit_cards(question_search(spark, data_dir))
+
+
+def summary_requests(spark, data_dir):
+    from newslake.operators import search
+    return search.summary_requests(question_search(spark, data_dir))
+
+
+def summary_generation(spark, data_dir):
+    from newslake.operators import search
+    return search.summary_generation(summary_requests(spark, data_dir))
+
+
+def tool_search_strings(spark, data_dir):
+    from newslake.operators import search
+    return search.tool_search_strings(table(spark, data_dir, "tool_requests"))
+
+
+def embed_documents(spark, data_dir):
+    from newslake.operators import vectors
+    docs = (_articles(spark, data_dir).filter(F.col("content").isNotNull() & (F.col("content") != ""))
+            .groupBy("md5_id").agg(F.min("content").alias("content")))
+    return vectors.embed_documents(docs).select("md5_id", "embedding")
+
+
+def _article_index(spark, data_dir):
+    """Vectors of the stored articles, embedded with the default embedder."""
+    from newslake.operators import vectors
+    docs = (_articles(spark, data_dir).filter(F.col("content").isNotNull() & (F.col("content") != ""))
+            .groupBy("md5_id").agg(F.min("content").alias("content")))
+    return (vectors.embed_documents(docs)
+            .select(F.lit("ns1").alias("namespace"), F.col("md5_id").alias("id"), "embedding"))
+
+
+def topic_retrieval(spark, data_dir):
+    from newslake.plans.indexing import topic_retrieval as run
+    return run(table(spark, data_dir, "tool_requests"), _article_index(spark, data_dir),
+               _articles(spark, data_dir))
+
+
+def vector_index_build(spark, data_dir):
+    from newslake.operators.vectors import VectorIndex
+    from newslake.plans.indexing import vector_index_build as run
+    index = VectorIndex(spark, fresh_dir(spark, "index"))
+    return run(_articles(spark, data_dir), index)
+
+
+# --- archives and streams ----------------------------------------------------------------
+
+def unzip_archives(spark, data_dir):
+    from newslake.sources.archives import unzip_archives as run
+    return run(table(spark, data_dir, "archives"))
+
+
+def news_per_day_stream(spark, data_dir):
+    from newslake.streaming.daily import news_per_day_stream as run
+    work = fresh_dir(spark, "daily-stream")
+    return run(spark, f"{data_dir.rstrip('/')}/news_events.parquet", f"{work}/series", f"{work}/checkpoint")

@@ -32,7 +32,9 @@ def build_session(master: str = "local[*]", app_name: str = "newslake",
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    ship_package(spark)
+    return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -77,3 +79,29 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Installed deployments have it on every executor already; a session started from a
+    source checkout gets a zip of the package added once (Spark distributes it).
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_newslake_shipped", False):
+        return
+    import os
+    import zipfile
+
+    import newslake
+    pkg_dir = os.path.dirname(os.path.abspath(newslake.__file__))
+    out_dir = tempfile.mkdtemp(prefix="newslake-code-")
+    archive = os.path.join(out_dir, "newslake.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    sc._newslake_shipped = True
