@@ -28,6 +28,12 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("size", T.LongType()),
     T.StructField("arrived_at", T.TimestampType()),
 ])
+BINARY_FILE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("modificationTime", T.TimestampType()),
+    T.StructField("length", T.LongType()),
+    T.StructField("content", T.BinaryType()),
+])
 ERROR_SCHEMA = T.StructType([
     T.StructField("object_key", T.StringType()),
     T.StructField("error", T.StringType()),
@@ -103,8 +109,8 @@ class ArchiveLanding:
 
     def run(self, checkpoint: str, max_files_per_trigger: int | None = None,
             timeout_s: float | None = None) -> DataFrame:
-        reader = (self.spark.readStream.format("binaryFile").option("pathGlobFilter", "*.zip")
-                  .option("recursiveFileLookup", True))
+        reader = (self.spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+                  .option("pathGlobFilter", "*.zip").option("recursiveFileLookup", True))
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         query = (reader.load(self.raw).writeStream.option("checkpointLocation", checkpoint)
