@@ -29,9 +29,14 @@ WORD = "[A-Za-z0-9_]"
 ERROR_MARKERS = ("404", "not found", "error", "captcha", "forbidden", "access denied")
 
 
+#: The same whitespace as a plain character set, for trimming.
+WS_SET = ("\t\n\x0b\x0c\r \u00a0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+          + "\u2028\u2029\u202f\u205f\u3000\ufeff")
+
+
 def trim_ws(c: str | Column) -> Column:
-    """Remove leading and trailing whitespace of the class above."""
-    return F.regexp_replace(col_of(c), f"\\A{WS}+|{WS}+\\z", "")
+    """Remove leading and trailing whitespace of the class above (a set trim, no regex)."""
+    return F.btrim(col_of(c), F.lit(WS_SET))
 
 
 #: The cleaning steps, in order, as (pattern, replacement). Step 1 collapses runs of
