@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import json
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,36 +64,32 @@ def keyed_json_read(spark: SparkSession, path: str, md5_id: str | None = None,
     return spark.read.schema(schema).json(path).select(*ARTICLE_COLUMNS)
 
 
-def batch_json_export(batched: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
-    """Write each batch as one JSON array file, records in packing order.
+def _batch_writer(root: str):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        from pyarrow import fs as pafs
+        filesystem, base = pafs.FileSystem.from_uri(root)
+        pdf = pdf.sort_values("seq")
+        batch = int(pdf["batch_id"].iloc[0])
+        records = [{c: (v if isinstance(v, str) else None) for c, v in zip(ARTICLE_COLUMNS, row)}
+                   for row in pdf[ARTICLE_COLUMNS].itertuples(index=False)]
+        filesystem.create_dir(base, recursive=True)
+        name = f"batch_{batch}.json"
+        with filesystem.open_output_stream(f"{base.rstrip('/')}/{name}") as out:
+            out.write(json.dumps(records, ensure_ascii=False).encode("utf-8"))
+        return pd.DataFrame({"batch_id": [batch], "file_name": [f"{root.rstrip('/')}/{name}"],
+                             "records": [len(records)]})
+    return run
+
+
+def batch_json_export(batched: DataFrame, path: str) -> DataFrame:
+    """Write each batch as ``batch_<id>.json``: one JSON array of its records in packing order.
 
     ``batched`` holds the article columns, ``batch_id`` and ``seq`` (the packing order).
-    Each record becomes one line of the array (``[`` before the first, ``,`` before the
-    others, ``]`` after the last), so a batch is streamed to its file and never held
-    whole in memory. Files land in ``batch_id=<n>/``; the result lists, per batch, the
-    file written and its record count.
+    A batch is bounded by the token budget, so each is written whole by one task on the
+    executors. Returns ``batch_id, file_name, records``.
     """
-    n = partitions or batched.sparkSession.sparkContext.defaultParallelism
-    w = Window.partitionBy("batch_id")
-    record = F.to_json(F.struct(*ARTICLE_COLUMNS))
-    lines = (batched
-             .withColumn("_first", F.min("seq").over(w) == F.col("seq"))
-             .withColumn("_last", F.max("seq").over(w) == F.col("seq"))
-             .select("batch_id", "seq", F.concat(
-                 F.when(F.col("_first"), F.lit("[")).otherwise(F.lit(",")), record,
-                 F.when(F.col("_last"), F.lit("]")).otherwise(F.lit(""))).alias("value")))
-    (lines.repartition(n, "batch_id").sortWithinPartitions("batch_id", "seq")
-     .select("batch_id", "value")
-     .write.mode("overwrite").partitionBy("batch_id").text(path))
-    spark = batched.sparkSession
-    # binaryFile lists the written files; selecting only the path reads no content.
-    written = (spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(path)
-               .select(F.col("batch_id").cast("bigint").alias("batch_id"),
-                       F.col("path").alias("file_name")))
-    counts = batched.groupBy("batch_id").agg(F.count(F.lit(1)).alias("records"))
-    files = written.groupBy("batch_id").agg(F.min("file_name").alias("file_name"))
-    return counts.join(files, "batch_id", "left").select(
-        F.col("batch_id").cast("bigint"), "file_name", F.col("records").cast("bigint"))
+    return (batched.select("batch_id", "seq", *ARTICLE_COLUMNS).groupBy("batch_id")
+            .applyInPandas(_batch_writer(path), "batch_id long, file_name string, records long"))
 
 
 def read_batch_file(spark: SparkSession, file_path: str) -> DataFrame:
