@@ -32,6 +32,7 @@ _HIT_SCHEMA = T.StructType([
 
 
 def _block_topk(vec_pdf: pd.DataFrame, q_pdf: pd.DataFrame) -> pd.DataFrame:
+    vec_pdf = vec_pdf[vec_pdf["embedding"].notna()]
     if vec_pdf.empty or q_pdf.empty:
         return pd.DataFrame({"question_id": pd.Series(dtype="int64"), "id": pd.Series(dtype="object"),
                              "score": pd.Series(dtype="float64")})
@@ -95,8 +96,10 @@ def knn_cosine(index: DataFrame, questions: DataFrame, dim: int = VECTOR_DIM,
     match and zero questions get no rows. See the module notes for the blocking.
     """
     qs = search_queries(questions, dim, default_k)
-    vecs = index.filter(F.col("embedding").isNotNull()).select("namespace", "id", "embedding")
-    sizes = (vecs.groupBy("namespace").agg(F.count(F.lit(1)).alias("nv"))
+    # Block counts come from (namespace, id) alone, so this pass never moves embeddings;
+    # rows without an embedding are skipped inside the block tasks.
+    vecs = index.select("namespace", "id", "embedding")
+    sizes = (index.select("namespace", "id").groupBy("namespace").agg(F.count(F.lit(1)).alias("nv"))
              .join(qs.groupBy("namespace").agg(F.count(F.lit(1)).alias("nq")), "namespace")
              .select("namespace",
                      F.ceil(F.col("nv") / vector_block).cast("int").alias("vb"),
@@ -128,7 +131,7 @@ def ann_search(index: DataFrame, questions: DataFrame, dim: int = VECTOR_DIM,
     spark = index.sparkSession
     qs = search_queries(questions, dim, default_k)
     vecs = index.filter(F.col("embedding").isNotNull()).select("namespace", "id", "embedding")
-    counts = vecs.groupBy("namespace").agg(F.count(F.lit(1)).alias("nv"))
+    counts = index.select("namespace", "id").groupBy("namespace").agg(F.count(F.lit(1)).alias("nv"))
     # Keep an id when its hash, as a fraction of the hash range, is below sqrt(n) / n.
     frac = (F.xxhash64("id", F.lit("centre")).cast("double") + 9.223372036854776e18) / 1.8446744073709552e19
     picked = (vecs.join(counts, "namespace")

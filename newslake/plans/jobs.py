@@ -127,7 +127,9 @@ def table_overwrite(spark, data_dir):
 # --- daily series ------------------------------------------------------------------
 
 def _daily(spark, data_dir):
-    return layers.news_per_day(bronze(spark, data_dir))
+    """The daily series, computed once and cut from its lineage (it is one row per day,
+    and the statistics read it several times)."""
+    return layers.news_per_day(bronze(spark, data_dir)).checkpoint(eager=True)
 
 
 def headline_metrics(spark, data_dir):
