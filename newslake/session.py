@@ -105,3 +105,16 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(archive)
     sc._newslake_shipped = True
+
+
+def spread(df, min_partitions: int | None = None):
+    """``df`` spread over at least ``min_partitions`` tasks (default: the parallelism).
+
+    CPU-heavy per-row work (HTML parsing, byte-pair encoding, text cleaning) on a
+    small table read from one file would otherwise run in one task. Inputs that
+    already have enough partitions, as large tables do, are returned unchanged.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
