@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from newslake.operators import series
 
-_NULL_DATE = F.lit(None).cast("date")
-_NULL_LABEL = F.lit(None).cast("string")
+
+def _null(kind: str):
+    return F.lit(None).cast(kind)
 
 
 def status_dashboard(daily: DataFrame) -> DataFrame:
@@ -23,20 +24,20 @@ def status_dashboard(daily: DataFrame) -> DataFrame:
     panels = [
         head.select(F.lit("headline").alias("panel"), F.lit("latest_count").alias("label"),
                     F.col("latest_date").alias("date"), F.col("latest_count").cast("double").alias("value")),
-        head.select(F.lit("headline"), F.lit("total"), _NULL_DATE, F.col("total").cast("double")),
+        head.select(F.lit("headline"), F.lit("total"), _null("date"), F.col("total").cast("double")),
         series.daily_histogram(daily).select(
-            F.lit("histogram"), F.format_string("%d [%.2f, %.2f)", "bin", "lower", "upper"), _NULL_DATE,
+            F.lit("histogram"), F.format_string("%d [%.2f, %.2f)", "bin", "lower", "upper"), _null("date"),
             F.col("days").cast("double")),
         series.day_month_heatmap(daily).select(
-            F.lit("heatmap"), F.col("day").cast("string"), _NULL_DATE,
-            F.explode(F.array(*[F.col(f"m{m}").cast("double") for m in range(1, 13)])))
-        .withColumnRenamed("col", "value"),
-        series.daily_box_stats(daily).select(
-            F.lit("box"), F.lit("stat"), _NULL_DATE,
-            F.explode(F.array("q1", "median", "q3", "iqr",
-                              F.col("lower_whisker").cast("double"), F.col("upper_whisker").cast("double"),
-                              F.col("outliers").cast("double")))).withColumnRenamed("col", "value"),
-        series.moving_average(daily).select(F.lit("moving_average"), _NULL_LABEL, "date", "ma"),
+            "day", F.explode(F.map_from_arrays(
+                F.array(*[F.lit(m) for m in range(1, 13)]),
+                F.array(*[F.col(f"m{m}").cast("double") for m in range(1, 13)]))).alias("month", "value"))
+        .select(F.lit("heatmap"), F.format_string("day %d month %d", "day", "month"), _null("date"), "value"),
+        series.daily_box_stats(daily).select(F.explode(F.create_map(
+            *[x for name in ("n_days", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", "outliers")
+              for x in (F.lit(name), F.col(name).cast("double"))])).alias("label", "value"))
+        .select(F.lit("box"), "label", _null("date"), "value"),
+        series.moving_average(daily).select(F.lit("moving_average"), _null("string"), "date", "ma"),
         series.trailing_ranges(daily).select(F.lit("range"), "range_name", "date",
                                              F.col("news_per_day").cast("double")),
     ]
