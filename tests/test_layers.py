@@ -72,3 +72,10 @@ def test_approx_distinct_is_close(spark, data_root):
              .groupBy("date").agg(F.countDistinct("sourceurl").alias("n")).collect())
     for r in exact:
         assert abs(approx[r["date"]] - r["n"]) <= max(1, 0.05 * r["n"])
+
+
+def test_enrich_uses_the_silver_file_pattern(spark):
+    b = _bronze(spark, [("u", None, "s3://b/events_backfill/20240813.export.CSV", None), (None, None, "x", None)])
+    rows = layers.events_enrich(b).select("date", "md5_id").collect()
+    assert str(rows[0]["date"]) == "2024-08-13" and rows[0]["md5_id"] == "7b774effe4a349c6dd82ad4f4f21d34c"
+    assert rows[1]["date"] is None and rows[1]["md5_id"] is None
