@@ -58,8 +58,10 @@ def gold_events(bronze: DataFrame, urls: DataFrame) -> DataFrame:
     ``title`` and ``content`` hold the id as placeholders; the crawled text is attached
     by :func:`gold_articles`. Null URLs drop at the join.
     """
-    event_ids = (bronze.select("sourceurl").filter(F.col("sourceurl").isNotNull()).distinct()
-                 .select(md5_id("sourceurl").alias("md5_id")))
+    # Grouping by the 32-character id, not the URL, keeps the partial aggregate small and
+    # leaves the ids partitioned by the join key.
+    event_ids = (bronze.filter(F.col("sourceurl").isNotNull())
+                 .select(md5_id("sourceurl").alias("md5_id")).distinct())
     silver = urls.filter(F.col("md5_id").isNotNull()).select("md5_id", "sourceurl")
     return (event_ids.join(silver, "md5_id", "inner")
             .select("md5_id", "sourceurl",

@@ -1,6 +1,7 @@
 """The crawl loop: lease pending URLs, fetch, extract and store, then acknowledge.
 
-Each round takes the next pending URLs in frontier order, cut into leases of ten
+Each round takes the next pending URLs in frontier order (by default all of them, in
+one parallel round; ``leases_per_round`` makes rounds smaller), cut into leases of ten
 (the queue's read size), fetches them through a transport, turns the answers into
 articles and writes them, and only then appends an outcome for every URL taken to the
 ledger. Both outputs are partitioned by round id and replaced as a whole, so a
@@ -36,7 +37,7 @@ class CrawlLoop:
     """Articles and ledger of a crawl below one root folder."""
 
     def __init__(self, spark: SparkSession, root: str, transport, lease_size: int = LEASE_SIZE,
-                 leases_per_round: int = 1000):
+                 leases_per_round: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.transport = transport
@@ -62,9 +63,10 @@ class CrawlLoop:
 
     def run_round(self, queue: DataFrame, round_id: int) -> int:
         """Crawl one round; returns the number of URLs taken."""
-        limit = self.lease_size * self.leases_per_round
-        taken = (with_positions(self.pending(queue).orderBy("md5_id", "url").limit(limit),
-                                ["md5_id", "url"], name="pos")
+        pending = self.pending(queue)
+        if self.leases_per_round:
+            pending = pending.orderBy("md5_id", "url").limit(self.lease_size * self.leases_per_round)
+        taken = (with_positions(pending, ["md5_id", "url"], name="pos")
                  .withColumn("lease", chunk_of("pos", self.lease_size))
                  .checkpoint(eager=True))
         n = taken.count()
@@ -106,7 +108,7 @@ class CrawlLoop:
 
 
 def crawl_cycle(spark: SparkSession, queue: DataFrame, transport, root: str,
-                leases_per_round: int = 1000) -> DataFrame:
+                leases_per_round: int | None = None) -> DataFrame:
     """Crawl the pending frontier of ``queue``; the ledger: ``md5_id, url, outcome``."""
     loop = CrawlLoop(spark, root, transport, leases_per_round=leases_per_round)
     return loop.run(queue).select("md5_id", "url", "outcome")
