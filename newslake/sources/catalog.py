@@ -42,15 +42,18 @@ class Lake:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
+    def _schema(self, layer: str) -> None:
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}'")
+
     def create_layers(self) -> None:
         """Create the layer schemas in the catalog, located below the root."""
         for layer in LAYERS:
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
+            self._schema(layer)
 
     def _register(self, layer: str, name: str) -> None:
         if not self.register:
             return
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
+        self._schema(layer)
         self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
         self.spark.sql(f"CREATE TABLE {layer}.{name} USING parquet LOCATION '{self.path(layer, name)}'")
 
@@ -61,7 +64,7 @@ class Lake:
             schema = ", ".join(f"`{c}` STRING" + (f" COMMENT '{BRONZE_COMMENTS[c]}'"
                                                   if c in BRONZE_COMMENTS else "")
                                for c in BRONZE_COLUMNS)
-            self.spark.sql("CREATE SCHEMA IF NOT EXISTS bronze")
+            self._schema("bronze")
             self.spark.sql("DROP TABLE IF EXISTS bronze.events")
             self.spark.sql(f"CREATE TABLE bronze.events ({schema}) USING parquet "
                            f"COMMENT 'Raw daily event exports, one row per line' LOCATION '{path}'")
