@@ -140,11 +140,11 @@ def ann_search(index: DataFrame, questions: DataFrame, dim: int = VECTOR_DIM,
     first = (vecs.groupBy("namespace").agg(F.min(F.struct("id", "embedding")).alias("c"))
              .select("namespace", "c.id", "c.embedding"))
     centres = picked.unionByName(first).dropDuplicates(["namespace", "id"])
-    n_centres = centres.count()
-    if n_centres > max_centres:
-        raise ValueError(f"{n_centres} cell centres exceed max_centres={max_centres}")
+    rows = centres.orderBy("namespace", "id").limit(max_centres + 1).collect()
+    if len(rows) > max_centres:
+        raise ValueError(f"more than max_centres={max_centres} cell centres; raise the cap")
     table = {}
-    for row in centres.orderBy("namespace", "id").toLocalIterator():
+    for row in rows:
         table.setdefault(row["namespace"], []).append(np.asarray(row["embedding"], dtype=np.float64))
     unit = {ns: np.stack(cs) / np.maximum(np.linalg.norm(np.stack(cs), axis=1, keepdims=True), 1e-300)
             for ns, cs in table.items()}
