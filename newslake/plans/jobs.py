@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslake.operators import layers, planning, series
+from newslake.schemas import DEFAULT_NAMESPACE
 from newslake.session import fresh_dir, ship_package
 from newslake.sources.catalog import Lake
 
@@ -371,7 +372,7 @@ def _article_index(spark, data_dir):
     docs = (_articles(spark, data_dir).filter(F.col("content").isNotNull() & (F.col("content") != ""))
             .groupBy("md5_id").agg(F.min("content").alias("content")))
     return (vectors.embed_documents(docs)
-            .select(F.lit("ns1").alias("namespace"), F.col("md5_id").alias("id"), "embedding"))
+            .select(F.lit(DEFAULT_NAMESPACE).alias("namespace"), F.col("md5_id").alias("id"), "embedding"))
 
 
 def topic_retrieval(spark, data_dir):
@@ -398,3 +399,16 @@ def news_per_day_stream(spark, data_dir):
     from newslake.streaming.daily import news_per_day_stream as run
     work = fresh_dir(spark, "daily-stream")
     return run(spark, f"{data_dir.rstrip('/')}/news_events.parquet", f"{work}/series", f"{work}/checkpoint")
+
+
+def events_enrich(spark, data_dir):
+    return layers.events_enrich(bronze(spark, data_dir))
+
+
+def layer_tables(spark, data_dir):
+    """Create the layer schemas and the commented bronze table, load bronze, describe it."""
+    lake = _lake(spark)
+    lake.create_layers()
+    lake.create_bronze()
+    lake.append(bronze(spark, data_dir), "bronze", "events")
+    return lake.describe("bronze", "events")

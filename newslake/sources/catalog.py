@@ -97,6 +97,11 @@ class Lake:
         return self.load(layer, name)
 
     def append(self, df: DataFrame, layer: str, name: str) -> None:
+        """Add rows; a catalogued table keeps its definition (columns are matched by name)."""
+        if self.register and self.spark.catalog.tableExists(f"{layer}.{name}"):
+            columns = self.spark.table(f"{layer}.{name}").columns
+            df.select(*columns).write.insertInto(f"{layer}.{name}")
+            return
         df.write.mode("append").parquet(self.path(layer, name))
         self._register(layer, name)
 

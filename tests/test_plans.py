@@ -39,11 +39,15 @@ def test_publish_all_lists_seven_tables(spark, scratch, data_root):
     assert spark.table("bronze.events").count() == bronze.count()
 
 
-def test_bronze_table_has_comments(spark, scratch):
+def test_bronze_table_has_comments(spark, scratch, data_root):
     lake = Lake(spark, scratch)
     lake.create_bronze()
+    events = spark.read.parquet(os.path.join(data_root, "sf0.001", "news_events.parquet"))
+    lake.append(events, "bronze", "events")
+    lake.append(events, "bronze", "events")
     described = {r["col_name"]: r["comment"] for r in lake.describe("bronze", "events").collect()}
     assert described["sourceurl"] and "_rescued_data" in described
+    assert spark.table("bronze.events").count() == 2 * events.count()
 
 
 def test_stream_series_restarts_without_double_counting(spark, scratch, data_root):
