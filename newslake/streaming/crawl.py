@@ -58,12 +58,16 @@ class CrawlLoop:
             return self.spark.createDataFrame([], ARTICLE_SCHEMA)
         return self.spark.read.schema(ARTICLE_SCHEMA).parquet(f"{self.root}/articles")
 
-    def pending(self, queue: DataFrame) -> DataFrame:
-        return frontier(queue).join(self.ledger().select("md5_id"), "md5_id", "left_anti")
+    def pending(self, queue: DataFrame, before: int | None = None) -> DataFrame:
+        """Frontier items without an outcome in the ledger (of rounds before ``before``)."""
+        done = self.ledger()
+        if before is not None:
+            done = done.filter(F.col("round") < before)
+        return frontier(queue).join(done.select("md5_id"), "md5_id", "left_anti")
 
     def run_round(self, queue: DataFrame, round_id: int) -> int:
         """Crawl one round; returns the number of URLs taken."""
-        pending = self.pending(queue)
+        pending = self.pending(queue, before=round_id)
         if self.leases_per_round:
             pending = pending.orderBy("md5_id", "url").limit(self.lease_size * self.leases_per_round)
         taken = (with_positions(pending, ["md5_id", "url"], name="pos")
@@ -107,6 +111,25 @@ class CrawlLoop:
         return self.ledger()
 
 
+    def stream(self, queue_path: str, queue_schema, checkpoint: str, timeout_s: float | None = None,
+               max_files_per_trigger: int | None = None) -> DataFrame:
+        """Crawl work items as their files land in ``queue_path`` (Parquet).
+
+        Each micro-batch is one round with the batch id as round id, so a batch the
+        stream replays after a failure rewrites its own round instead of adding one.
+        """
+        reader = self.spark.readStream.schema(queue_schema)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        query = (reader.parquet(queue_path).writeStream.option("checkpointLocation", checkpoint)
+                 .foreachBatch(lambda batch, batch_id: self.run_round(batch, batch_id))
+                 .trigger(availableNow=True).start())
+        query.awaitTermination(timeout_s)
+        if query.isActive:
+            query.stop()
+        return self.ledger()
+
+
 def crawl_cycle(spark: SparkSession, queue: DataFrame, transport, root: str,
                 leases_per_round: int | None = None) -> DataFrame:
     """Crawl the pending frontier of ``queue``; the ledger: ``md5_id, url, outcome``."""
