@@ -144,7 +144,7 @@ def approx_distinct_urls_per_day(bronze: DataFrame, lg_config_k: int = 14) -> Da
             .select("date", F.hll_sketch_estimate("sketch").cast("bigint").alias("urls")))
 
 
-# --- reference SQL (DuckDB) of the layer jobs, over tables registered by name ---------------
+# --- SQL (DuckDB) stating the results of the layer jobs, over tables registered by name
 
 #: The platinum file date of an event row, in DuckDB.
 FILE_DATE_SQL = (r"CAST(try_strptime(nullif(regexp_extract(input_file_name, "

@@ -336,7 +336,7 @@ def tool_search_strings(requests: DataFrame, topic: str = "monkeypox") -> DataFr
                            error.alias("error"))
 
 
-# --- reference SQL (DuckDB) of the search jobs, over tables registered by name --------------
+# --- SQL (DuckDB) stating the results of the search jobs, over tables registered by name
 
 _INDEX_SQL = """
 SELECT namespace, id, embedding FROM (

@@ -143,7 +143,7 @@ def trailing_ranges(daily: DataFrame, by=()) -> DataFrame:
             .select(*by, F.col("r.name").alias("range_name"), "date", "news_per_day"))
 
 
-# --- reference SQL (DuckDB) of the series statistics over the daily series of the events ---
+# --- SQL (DuckDB) stating the results of the series statistics over the daily series of the events
 
 _DAILY_SQL = (r"(SELECT CAST(try_strptime(nullif(regexp_extract(input_file_name, "
               r"'/events/(\d{8})\.export\.CSV', 1), ''), '%Y%m%d') AS DATE) AS date, "

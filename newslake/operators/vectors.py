@@ -165,7 +165,7 @@ def embed_documents(docs: DataFrame, text_col: str = "content", dim: int = VECTO
     return docs.withColumn(out_col, model(F.col(text_col)))
 
 
-# --- reference SQL (DuckDB) of the index jobs, over tables registered by name ---------------
+# --- SQL (DuckDB) stating the results of the index jobs, over tables registered by name
 
 VECTOR_UPSERT_SQL = """
 SELECT namespace, id, embedding, version FROM (
