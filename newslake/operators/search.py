@@ -350,11 +350,12 @@ WHERE r = 1
 KNN_COSINE_SQL = f"""
 WITH idx AS ({_INDEX_SQL}),
 q AS (SELECT question_id, namespace, COALESCE(k, 4) AS k, embedding FROM questions
-      WHERE embedding IS NOT NULL AND len(embedding) = 1536 AND COALESCE(k, 4) > 0
-        AND list_dot_product(embedding, embedding) > 0),
+      WHERE COALESCE(k, 4) > 0 AND embedding IS NOT NULL AND len(embedding) = 1536
+        AND list_sum(list_transform(embedding, lambda x: x * x)) > 0),
 s AS (SELECT q.question_id, q.k, i.id,
              round(list_cosine_similarity(CAST(q.embedding AS DOUBLE[]), CAST(i.embedding AS DOUBLE[])), 12) AS score
-      FROM q JOIN idx i USING (namespace) WHERE list_dot_product(i.embedding, i.embedding) > 0),
+      FROM q JOIN idx i USING (namespace)
+      WHERE list_sum(list_transform(i.embedding, lambda x: x * x)) > 0),
 r AS (SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY score DESC, id) AS rank FROM s)
 SELECT question_id, CAST(rank AS INTEGER) AS rank, id, score FROM r WHERE rank <= k
 """
