@@ -66,3 +66,15 @@ def test_batches_keep_every_row_once(spark, data_root):
     over = (b.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"), F.sum("tokens").alias("t"))
             .filter((F.col("n") > 1) & (F.col("t") > 50_000)).count())
     assert over == 0
+
+
+@pytest.mark.parametrize("budget", [50_000, 3_000])
+def test_packing_on_articles_equals_sequential(spark, data_root, budget):
+    import os
+    from newslake.operators.batching import article_order, token_counts
+    arts = spark.read.parquet(os.path.join(data_root, "sf0.01", "scraped_articles.parquet"))
+    counted = token_counts(arts).checkpoint(eager=True)
+    packed = token_batches(counted, article_order(), budget, carry=["md5_id"], partitions=5)
+    got = [r["batch_id"] for r in packed.orderBy("seq").collect()]
+    ordered = [r["tokens"] for r in counted.orderBy(*article_order()).select("tokens").collect()]
+    assert got == next_fit(ordered, budget)
