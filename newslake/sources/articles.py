@@ -76,8 +76,7 @@ def _batch_writer(root: str):
         name = f"batch_{batch}.json"
         with filesystem.open_output_stream(f"{base.rstrip('/')}/{name}") as out:
             out.write(json.dumps(records, ensure_ascii=False).encode("utf-8"))
-        return pd.DataFrame({"batch_id": [batch], "file_name": [f"{root.rstrip('/')}/{name}"],
-                             "records": [len(records)]})
+        return pd.DataFrame({"batch_id": [batch], "file_name": [name], "records": [len(records)]})
     return run
 
 
@@ -86,7 +85,7 @@ def batch_json_export(batched: DataFrame, path: str) -> DataFrame:
 
     ``batched`` holds the article columns, ``batch_id`` and ``seq`` (the packing order).
     A batch is bounded by the token budget, so each is written whole by one task on the
-    executors. Returns ``batch_id, file_name, records``.
+    executors. Returns ``batch_id, file_name, records``; files lie directly in ``path``.
     """
     return (batched.select("batch_id", "seq", *ARTICLE_COLUMNS).groupBy("batch_id")
             .applyInPandas(_batch_writer(path), "batch_id long, file_name string, records long"))

@@ -105,8 +105,8 @@ def test_batch_files_round_trip(spark, scratch):
                                           "batch_id long, seq long")
     out = {r["batch_id"]: r for r in files.batch_json_export(batched, f"{scratch}/b").collect()}
     assert {b: r["records"] for b, r in out.items()} == {1: 3, 2: 3, 3: 1}
-    assert out[2]["file_name"].endswith("/batch_2.json")
-    back = files.read_batch_file(spark, out[2]["file_name"]).collect()
+    assert out[2]["file_name"] == "batch_2.json"
+    back = files.read_batch_file(spark, f"{scratch}/b/batch_2.json").collect()
     assert [r["title"] for r in back] == ["t3", "t4", "t5"]
 
 
