@@ -84,13 +84,14 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the session's Python workers.
+    """Make this package importable by a local session's Python workers.
 
-    Installed deployments have it on every executor already; a session started from a
-    source checkout gets a zip of the package added once (Spark distributes it).
+    A local session started from a source checkout gets a zip of the package added once.
+    Cluster deployments install the package on the executors (or pass it with
+    ``--py-files``), so nothing is shipped there.
     """
     sc = spark.sparkContext
-    if getattr(sc, "_newslake_shipped", False):
+    if getattr(sc, "_newslake_shipped", False) or not sc.master.startswith("local"):
         return
     import os
     import zipfile
