@@ -4,7 +4,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from newslake.operators import vectors
+from newslake.operators import layers, vectors
 from newslake.operators.crawl import ReplayTransport
 from newslake.plans.dashboard import status_dashboard
 from newslake.plans.download import daily_download, fetch_archives
@@ -52,8 +52,7 @@ def test_bronze_table_has_comments(spark, scratch, data_root):
 
 def test_stream_series_restarts_without_double_counting(spark, scratch, data_root):
     src = os.path.join(data_root, "sf0.001", "news_events.parquet")
-    want = {r["date"]: r["news_per_day"] for r in
-            __import__("newslake.operators.layers", fromlist=["x"]).news_per_day(spark.read.parquet(src)).collect()}
+    want = {r["date"]: r["news_per_day"] for r in layers.news_per_day(spark.read.parquet(src)).collect()}
     first = {r["date"]: r["news_per_day"] for r in
              news_per_day_stream(spark, src, f"{scratch}/out", f"{scratch}/ck").collect()}
     again = {r["date"]: r["news_per_day"] for r in
