@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newslake.functions.tokens import DEFAULT_ENCODING, count_tokens
-from newslake.session import checkpoint_root, spread
+from newslake.session import bound_arrow_batches, checkpoint_root, spread
 
 DEFAULT_BUDGET = 50_000
 _LOCAL_BITS = 33
@@ -45,6 +45,7 @@ def token_counts(articles: DataFrame, text_col: str = "content",
         for texts in batches:
             yield pd.Series(count_tokens(texts.tolist(), encoding), dtype="int64")
 
+    bound_arrow_batches(articles.sparkSession)
     return spread(articles).withColumn(out_col, _count(F.col(text_col)))
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from newslake.functions.text import cut_text
 from newslake.schemas import VECTOR_DIM
+from newslake.session import bound_arrow_batches
 
 DEFAULT_K = 4
 _HIT_SCHEMA = T.StructType([
@@ -66,6 +67,8 @@ def _block_topk(vec_pdf: pd.DataFrame, q_pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def _cogroup_topk(vecs: DataFrame, qs: DataFrame, keys: list[str]) -> DataFrame:
+    bound_arrow_batches(vecs.sparkSession)
+
     def run(vec_pdf, q_pdf):
         return _block_topk(vec_pdf, q_pdf)
     return (vecs.groupBy(*keys).cogroup(qs.groupBy(*keys)).applyInPandas(run, _HIT_SCHEMA))

@@ -19,8 +19,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Arrow batches to Python are bounded by bytes too: archives and page texts are large.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
     "spark.ui.enabled": "false",
 }
 
@@ -121,3 +119,22 @@ def spread(df, min_partitions: int | None = None):
     if df.rdd.getNumPartitions() >= want:
         return df
     return df.repartition(want)
+
+
+#: Upper bound on the bytes of one Arrow batch sent to Python.
+ARROW_BATCH_BYTES = 64 << 20
+
+
+def bound_arrow_batches(spark: SparkSession, max_bytes: int = ARROW_BATCH_BYTES) -> None:
+    """Cap Arrow batches to Python at ``max_bytes``, unless the session already caps lower.
+
+    Pages, archives and long texts make row-count batches unpredictable in size.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    current = spark.conf.get(key, None)
+    try:
+        too_big = current is None or int(str(current).rstrip("bB")) > max_bytes
+    except ValueError:
+        too_big = False
+    if too_big:
+        spark.conf.set(key, str(max_bytes))
