@@ -78,3 +78,22 @@ def test_packing_on_articles_equals_sequential(spark, data_root, budget):
     got = [r["batch_id"] for r in packed.orderBy("seq").collect()]
     ordered = [r["tokens"] for r in counted.orderBy(*article_order()).select("tokens").collect()]
     assert got == next_fit(ordered, budget)
+
+
+def test_packing_property(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=12, deadline=None)
+    @given(st.lists(st.integers(min_value=0, max_value=30), min_size=1, max_size=60),
+           st.integers(min_value=1, max_value=40), st.integers(min_value=1, max_value=6))
+    def check(tokens, budget, partitions):
+        got = packed(spark, tokens, budget, partitions)
+        assert got == next_fit(tokens, budget)
+        sums = {}
+        for b, t in zip(got, tokens):
+            sums.setdefault(b, []).append(t)
+        assert all(sum(v) <= budget for v in sums.values() if len(v) > 1)
+        assert sorted(set(got)) == list(range(1, max(got) + 1))
+
+    check()
