@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newslake.functions.columns import (
-    PLATINUM_FILE_PATTERN, SILVER_FILE_PATTERN, SOUTH_AMERICA_FIPS, file_date, in_region, md5_id)
+    PLATINUM_FILE_PATTERN, SILVER_FILE_PATTERN, SOUTH_AMERICA_FIPS, file_date, in_region, md5_id,
+    yyyymmdd_date)
 from newslake.schemas import FILE_COLUMN, RESCUE_COLUMN
 
 
@@ -144,6 +145,26 @@ def approx_distinct_urls_per_day(bronze: DataFrame, lg_config_k: int = 14) -> Da
             .select("date", F.hll_sketch_estimate("sketch").cast("bigint").alias("urls")))
 
 
+#: Lag buckets in days between an event's own date and its export file's date.
+LAG_BUCKETS = [("same_day", 0, 0), ("within_week", 1, 7), ("within_month", 8, 30),
+               ("within_year", 31, 365), ("older", 366, None)]
+
+
+def report_lag_per_day(bronze: DataFrame) -> DataFrame:
+    """Per export-file date: rows, and rows by how many days the event's own date
+    (``sqldate``) lies before the file date; unparsable or later event dates are
+    counted apart. Counting is conditional, so a hot day aggregates map-side."""
+    lag = F.datediff(file_date(FILE_COLUMN, PLATINUM_FILE_PATTERN), yyyymmdd_date("sqldate"))
+    counts = [F.count(F.lit(1)).alias("rows")]
+    for name, lo, hi in LAG_BUCKETS:
+        cond = (lag >= lo) if hi is None else lag.between(lo, hi)
+        counts.append(F.count_if(cond).alias(name))
+    counts.append(F.count_if(lag.isNull() | (lag < 0)).alias("undated_or_ahead"))
+    return (bronze.select(FILE_COLUMN, "sqldate")
+            .withColumn("date", file_date(FILE_COLUMN, PLATINUM_FILE_PATTERN))
+            .groupBy("date").agg(*counts))
+
+
 # --- SQL (DuckDB) stating the results of the layer jobs, over tables registered by name
 
 #: The platinum file date of an event row, in DuckDB.
@@ -213,3 +234,18 @@ APPROX_DISTINCT_URLS_PER_DAY_SQL = f"""
 SELECT {FILE_DATE_SQL} AS date, CAST(count(DISTINCT sourceurl) AS BIGINT) AS urls
 FROM news_events GROUP BY 1
 """
+
+REPORT_LAG_PER_DAY_SQL = f"""
+WITH l AS (
+  SELECT {FILE_DATE_SQL} AS date,
+         date_diff('day', CAST(try_strptime(sqldate, '%Y%m%d') AS DATE), {FILE_DATE_SQL}) AS lag
+  FROM news_events)
+SELECT date, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE lag = 0) AS BIGINT) AS same_day,
+       CAST(count(*) FILTER (WHERE lag BETWEEN 1 AND 7) AS BIGINT) AS within_week,
+       CAST(count(*) FILTER (WHERE lag BETWEEN 8 AND 30) AS BIGINT) AS within_month,
+       CAST(count(*) FILTER (WHERE lag BETWEEN 31 AND 365) AS BIGINT) AS within_year,
+       CAST(count(*) FILTER (WHERE lag >= 366) AS BIGINT) AS older,
+       CAST(count(*) FILTER (WHERE lag IS NULL OR lag < 0) AS BIGINT) AS undated_or_ahead
+FROM l GROUP BY 1
+"""

@@ -82,6 +82,10 @@ def rescued_rows_per_file(spark, data_dir):
     return layers.rescued_rows_per_file(bronze(spark, data_dir))
 
 
+def report_lag_per_day(spark, data_dir):
+    return layers.report_lag_per_day(bronze(spark, data_dir))
+
+
 def approx_distinct_urls_per_day(spark, data_dir):
     return layers.approx_distinct_urls_per_day(bronze(spark, data_dir))
 

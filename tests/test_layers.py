@@ -79,3 +79,11 @@ def test_enrich_uses_the_silver_file_pattern(spark):
     rows = layers.events_enrich(b).select("date", "md5_id").collect()
     assert str(rows[0]["date"]) == "2024-08-13" and rows[0]["md5_id"] == "7b774effe4a349c6dd82ad4f4f21d34c"
     assert rows[1]["date"] is None and rows[1]["md5_id"] is None
+
+
+def test_report_lag_buckets(spark):
+    rows = [("a", None, "s3://b/events/20240814.export.CSV", d)
+            for d in ("20240814", "20240810", "20240720", "20231001", "20200101", "junk", "20240815")]
+    out = layers.report_lag_per_day(_bronze(spark, rows)).first()
+    assert (out["rows"], out["same_day"], out["within_week"], out["within_month"], out["within_year"],
+            out["older"], out["undated_or_ahead"]) == (7, 1, 1, 1, 1, 1, 2)
