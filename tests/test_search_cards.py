@@ -2,6 +2,7 @@ from newslake.operators import search
 
 
 def test_tool_strings(spark):
+    # Made-up agent tool calls for the test.
     rows = [
         (1, "monitor_travel_restrictions", [("region", "Peru")]),
         (2, "analyze_public_sentiment", [("destination", "Lima")]),
