@@ -82,9 +82,10 @@ class CrawlLoop:
                  .join(taken.select("url", "md5_id", "lease", "pos"), "url")
                  .withColumn("fetch_id", F.col("pos")))
         judged = judged_pages(page_parts(pages))
-        outcome = (pages.join(judged, "fetch_id", "left")
+        outcome = (pages.select("fetch_id", "md5_id", "url", "lease", F.col("html").isNull().alias("no_html"))
+                   .join(judged, "fetch_id", "left")
                    .select("md5_id", "url", "lease", "title", "content",
-                           F.when(F.col("html").isNull(), F.lit("fetch_failed"))
+                           F.when(F.col("no_html"), F.lit("fetch_failed"))
                            .when(F.col("is_error"), F.lit("error_page"))
                            .when(F.col("content").isNull() | (F.col("content") == ""), F.lit("empty"))
                            .otherwise(F.lit("saved")).alias("outcome"))
