@@ -71,13 +71,30 @@ CLEAN_STEPS = [
 ]
 
 
-def clean_text(c: str | Column) -> Column:
-    """Strip script residue, URLs, bracketed text and blank lines from page text."""
-    out = col_of(c)
-    for i, (pattern, replacement) in enumerate(CLEAN_STEPS):
+#: The first of the line-based steps (empty lines, line edges, blank lines).
+_LINE_STEPS_FROM = 10
+
+
+def _apply(out: Column, steps) -> Column:
+    for pattern, replacement in steps:
         out = F.regexp_replace(out, pattern, replacement)
-        if i == 0:
-            out = trim_ws(out)
+    return out
+
+
+def clean_text(c: str | Column) -> Column:
+    """Strip script residue, URLs, bracketed text and blank lines from page text.
+
+    The three line-based steps only differ from a trim when the text still holds a
+    line break, so a single-line text skips them. The text after the first ten steps
+    is bound once (a one-element array and a lambda), so it is computed once per row.
+    """
+    first, *middle = CLEAN_STEPS[:_LINE_STEPS_FROM]
+    out = trim_ws(F.regexp_replace(col_of(c), *first))
+    out = _apply(out, middle)
+    line_steps = CLEAN_STEPS[_LINE_STEPS_FROM:]
+    has_break = f"[{EOL_CHARS}]"
+    out = F.transform(F.array(out), lambda v: F.when(v.rlike(has_break), _apply(v, line_steps))
+                      .otherwise(v))[0]
     return trim_ws(out)
 
 
