@@ -411,8 +411,8 @@ def events_enrich(spark, data_dir):
 
 def layer_tables(spark, data_dir):
     """Create the layer schemas and the commented bronze table, load bronze, describe it."""
+    from newslake.sources.catalog import layer_tables as create
     lake = _lake(spark)
-    lake.create_layers()
-    lake.create_bronze()
+    create(spark, lake.root)
     lake.append(bronze(spark, data_dir), "bronze", "events")
     return lake.describe("bronze", "events")

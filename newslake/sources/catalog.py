@@ -126,3 +126,12 @@ class Lake:
         for frame in frames[1:]:
             out = out.unionByName(frame)
         return out
+
+
+def layer_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Create the four layer schemas and the commented bronze table below ``root``;
+    return the bronze table's extended description."""
+    lake = Lake(spark, root)
+    lake.create_layers()
+    lake.create_bronze()
+    return lake.describe("bronze", "events")
