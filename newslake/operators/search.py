@@ -121,15 +121,19 @@ def knn_cosine(index: DataFrame, questions: DataFrame, dim: int = VECTOR_DIM,
 
 def ann_search(index: DataFrame, questions: DataFrame, dim: int = VECTOR_DIM,
                default_k: int = DEFAULT_K, probes: int = 8, cell_block: int = 4096,
-               max_centres: int = 4096) -> DataFrame:
+               max_centres: int = 4096, min_scan: int = 50_000) -> DataFrame:
     """Approximate cosine kNN with an inverted file of cells.
 
     About ``sqrt(n)`` vectors per namespace, chosen by a hash of their id (capped at
     ``max_centres`` in all), become cell centres. The centres are the only data sent to
     every task, as one broadcast whose size the cap bounds. Every vector joins its most
     similar centre's cell; a question is scored only against the vectors of its
-    ``probes`` most similar cells, so work per question falls from ``n`` to about
-    ``probes * sqrt(n)``. Returned scores are exact cosines of the returned ids.
+    ``probes`` most similar cells, widened until they hold at least ``k`` and
+    ``min_scan`` vectors: a question always gets ``min(k, candidates)`` rows, a
+    namespace smaller than ``min_scan`` is searched exactly, and on a large one the work
+    per question falls from ``n`` to about ``max(min_scan, probes * sqrt(n))``.
+    Returned scores are exact cosines of the returned ids. The per-cell sizes (one
+    number per centre) travel with the centres.
     """
     spark = index.sparkSession
     qs = search_queries(questions, dim, default_k)
@@ -160,8 +164,11 @@ def ann_search(index: DataFrame, questions: DataFrame, dim: int = VECTOR_DIM,
     def nearest(batches):
         cs = shared.value
         for pdf in batches:
-            cells = [int(np.argmax(cs[ns] @ np.asarray(e, dtype=np.float64)))
-                     for ns, e in zip(pdf["namespace"], pdf["embedding"])]
+            cells = []
+            for ns, e in zip(pdf["namespace"], pdf["embedding"]):
+                v = np.asarray(e, dtype=np.float64)
+                # A zero vector never matches, so it joins no cell.
+                cells.append(int(np.argmax(cs[ns] @ v)) if np.any(v) else -1)
             yield pdf.assign(cell=cells)
 
     schema_q = T.StructType([T.StructField("question_id", T.LongType()),
@@ -169,30 +176,42 @@ def ann_search(index: DataFrame, questions: DataFrame, dim: int = VECTOR_DIM,
                              T.StructField("embedding", T.ArrayType(T.FloatType())),
                              T.StructField("cells", T.ArrayType(T.IntegerType()))])
 
+    assigned = vecs.mapInPandas(nearest, schema_v).filter(F.col("cell") >= 0).persist()
+    cell_sizes = (assigned.groupBy("namespace", "cell").agg(F.count(F.lit(1)).alias("n"))
+                  .withColumn("sub", F.ceil(F.col("n") / cell_block).cast("int")))
+    sizes = {ns: np.zeros(len(c), dtype=np.int64) for ns, c in unit.items()}
+    for row in cell_sizes.collect():  # one row per centre, bounded by max_centres
+        sizes[row["namespace"]][row["cell"]] = row["n"]
+    shared_sizes = spark.sparkContext.broadcast(sizes)
+
     def probe(batches):
-        cs = shared.value
+        cs, ns_sizes = shared.value, shared_sizes.value
         for pdf in batches:
             cells = []
-            for ns, e in zip(pdf["namespace"], pdf["embedding"]):
+            for ns, k, e in zip(pdf["namespace"], pdf["k"], pdf["embedding"]):
                 if ns not in cs:
                     cells.append([])
                     continue
-                sims = cs[ns] @ np.asarray(e, dtype=np.float64)
-                cells.append(np.argsort(-sims, kind="stable")[:probes].astype(np.int32).tolist())
+                order = np.argsort(-(cs[ns] @ np.asarray(e, dtype=np.float64)), kind="stable")
+                taken, held, want = [], 0, max(int(k), min_scan)
+                for cell in order:
+                    if len(taken) >= probes and held >= want:
+                        break
+                    taken.append(int(cell))
+                    held += int(ns_sizes[ns][cell])
+                cells.append(taken)
             yield pdf.assign(cells=cells)
 
-    assigned = vecs.mapInPandas(nearest, schema_v)
-    cell_sizes = (assigned.groupBy("namespace", "cell").agg(F.count(F.lit(1)).alias("n"))
-                  .withColumn("sub", F.ceil(F.col("n") / cell_block).cast("int")))
     vec_blocks = (assigned.join(cell_sizes, ["namespace", "cell"])
-                  .withColumn("vblock", F.col("cell") * 1_000_000 + F.pmod(F.xxhash64("id"), F.col("sub")))
+                  .withColumn("vblock", (F.col("cell").cast("bigint") * 1_000_000
+                                         + F.pmod(F.xxhash64("id"), F.col("sub"))).cast("bigint"))
                   .withColumn("qblock", F.lit(0))
                   .select("namespace", "vblock", "qblock", "id", "embedding"))
     probed = (qs.mapInPandas(probe, schema_q)
               .select("question_id", "namespace", "k", "embedding", F.explode("cells").alias("cell")))
     q_blocks = (probed.join(cell_sizes, ["namespace", "cell"])
                 .withColumn("s", F.explode(F.sequence(F.lit(0), F.col("sub") - 1)))
-                .withColumn("vblock", F.col("cell") * 1_000_000 + F.col("s"))
+                .withColumn("vblock", (F.col("cell").cast("bigint") * 1_000_000 + F.col("s")).cast("bigint"))
                 .withColumn("qblock", F.lit(0))
                 .select("namespace", "vblock", "qblock", "question_id", "k", "embedding"))
     hits = _cogroup_topk(vec_blocks, q_blocks, ["namespace", "vblock", "qblock"])

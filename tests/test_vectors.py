@@ -72,7 +72,7 @@ def test_ann_recall(spark):
     for r in search.knn_cosine(idx, qs, dim=4).collect():
         exact.setdefault(r["question_id"], set()).add(r["id"])
     approx = {}
-    for r in search.ann_search(idx, qs, dim=4).collect():
+    for r in search.ann_search(idx, qs, dim=4, min_scan=0).collect():
         approx.setdefault(r["question_id"], set()).add(r["id"])
     recall = sum(len(approx.get(q, set()) & ids) / len(ids) for q, ids in exact.items()) / len(exact)
     assert recall >= 0.9
@@ -102,3 +102,41 @@ def test_stats_on_data(spark, data_root):
     av = spark.read.parquet(os.path.join(data_root, "sf0.01", "article_vectors.parquet"))
     stats = vectors.vector_index_stats(vectors.vector_upsert(av)).collect()
     assert all(r["dimension"] == 1536 for r in stats)
+
+
+def test_ann_returns_k_rows_even_when_near_cells_are_small(spark):
+    import random
+    rnd = random.Random(11)
+    # Many tight clusters: each cell holds few vectors, so one probe cannot supply k.
+    rows = []
+    for c in range(30):
+        centre = [rnd.gauss(0, 1) for _ in range(4)]
+        rows += [(f"c{c:02d}v{j}", [x + rnd.gauss(0, 0.01) for x in centre]) for j in range(2)]
+    idx = _index(spark, rows + [("zero", [0, 0, 0, 0])])
+    qs = _questions(spark, [(q, 12, [rnd.gauss(0, 1) for _ in range(4)]) for q in range(5)])
+    got = search.ann_search(idx, qs, dim=4, probes=1, min_scan=0).groupBy("question_id").count().collect()
+    assert sorted(r["count"] for r in got) == [12] * 5
+
+
+def test_ann_is_exact_below_min_scan(spark):
+    import random
+    rnd = random.Random(13)
+    idx = _index(spark, [(f"v{i:03d}", [rnd.gauss(0, 1) for _ in range(4)]) for i in range(200)])
+    qs = _questions(spark, [(q, 6, [rnd.gauss(0, 1) for _ in range(4)]) for q in range(10)])
+    exact = search.knn_cosine(idx, qs, dim=4).orderBy("question_id", "rank").collect()
+    approx = search.ann_search(idx, qs, dim=4, probes=1).orderBy("question_id", "rank").collect()
+    assert exact == approx
+
+
+def test_ann_meets_recall_on_data(spark, data_root):
+    av = spark.read.parquet(os.path.join(data_root, "sf0.1", "article_vectors.parquet"))
+    qs = spark.read.parquet(os.path.join(data_root, "sf0.1", "questions.parquet"))
+    index = vectors.vector_upsert(av)
+    exact, approx = {}, {}
+    for r in search.knn_cosine(index, qs).collect():
+        exact.setdefault(r["question_id"], set()).add(r["id"])
+    for r in search.ann_search(index, qs).collect():
+        approx.setdefault(r["question_id"], set()).add(r["id"])
+    assert {q: len(v) for q, v in approx.items()} == {q: len(v) for q, v in exact.items()}
+    recall = sum(len(approx[q] & ids) / len(ids) for q, ids in exact.items()) / len(exact)
+    assert recall >= 0.9
