@@ -52,4 +52,5 @@ def encoder(name: str = DEFAULT_ENCODING):
 def count_tokens(texts, name: str = DEFAULT_ENCODING) -> list[int]:
     """Token counts of ``texts`` under ordinary encoding; None counts as ``''``."""
     enc = encoder(name)
-    return [len(t) for t in enc.encode_ordinary_batch([x if isinstance(x, str) else "" for x in texts])]
+    # One thread per task: Spark already runs a task on every core.
+    return [len(enc.encode_ordinary(x)) if isinstance(x, str) else 0 for x in texts]
