@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newslake.schemas import ARTICLE_COLUMNS, ARTICLE_SCHEMA
+from newslake.session import bound_arrow_batches
 
 
 def articles_json_scan(spark: SparkSession, path: str) -> DataFrame:
@@ -64,31 +65,54 @@ def keyed_json_read(spark: SparkSession, path: str, md5_id: str | None = None,
     return spark.read.schema(schema).json(path).select(*ARTICLE_COLUMNS)
 
 
-def _batch_writer(root: str):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+def _batch_files(root: str):
+    """Stream sorted records into one JSON array file per batch, batch by batch."""
+    def run(batches):
         from pyarrow import fs as pafs
         filesystem, base = pafs.FileSystem.from_uri(root)
-        pdf = pdf.sort_values("seq")
-        batch = int(pdf["batch_id"].iloc[0])
-        records = [{c: (v if isinstance(v, str) else None) for c, v in zip(ARTICLE_COLUMNS, row)}
-                   for row in pdf[ARTICLE_COLUMNS].itertuples(index=False)]
         filesystem.create_dir(base, recursive=True)
-        name = f"batch_{batch}.json"
-        with filesystem.open_output_stream(f"{base.rstrip('/')}/{name}") as out:
-            out.write(json.dumps(records, ensure_ascii=False).encode("utf-8"))
-        return pd.DataFrame({"batch_id": [batch], "file_name": [name], "records": [len(records)]})
+        current, out, count, done = None, None, 0, []
+
+        def close():
+            if out is not None:
+                out.write(b"]")
+                out.close()
+                done.append((current, f"batch_{current}.json", count))
+
+        for pdf in batches:
+            for row in pdf.itertuples(index=False):
+                batch = int(row.batch_id)
+                if batch != current:
+                    close()
+                    current, count = batch, 0
+                    out = filesystem.open_output_stream(f"{base.rstrip('/')}/batch_{batch}.json")
+                    out.write(b"[")
+                record = {c: (v if isinstance(v, str) else None)
+                          for c, v in zip(ARTICLE_COLUMNS, (row.title, row.content, row.url, row.md5_id))}
+                out.write((b"," if count else b"") + json.dumps(record, ensure_ascii=False).encode("utf-8"))
+                count += 1
+            if done:
+                yield pd.DataFrame(done, columns=["batch_id", "file_name", "records"])
+                done.clear()
+        close()
+        if done:
+            yield pd.DataFrame(done, columns=["batch_id", "file_name", "records"])
     return run
 
 
-def batch_json_export(batched: DataFrame, path: str) -> DataFrame:
+def batch_json_export(batched: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
     """Write each batch as ``batch_<id>.json``: one JSON array of its records in packing order.
 
     ``batched`` holds the article columns, ``batch_id`` and ``seq`` (the packing order).
-    A batch is bounded by the token budget, so each is written whole by one task on the
-    executors. Returns ``batch_id, file_name, records``; files lie directly in ``path``.
+    Batches are hash-partitioned and sorted by packing order, and each task streams its
+    records into the files as they arrive, so no batch is ever held whole in memory.
+    Returns ``batch_id, file_name, records``; files lie directly in ``path``.
     """
-    return (batched.select("batch_id", "seq", *ARTICLE_COLUMNS).groupBy("batch_id")
-            .applyInPandas(_batch_writer(path), "batch_id long, file_name string, records long"))
+    n = partitions or batched.sparkSession.sparkContext.defaultParallelism
+    bound_arrow_batches(batched.sparkSession)
+    ordered = (batched.select("batch_id", "seq", *ARTICLE_COLUMNS)
+               .repartition(n, "batch_id").sortWithinPartitions("batch_id", "seq"))
+    return ordered.mapInPandas(_batch_files(path), "batch_id long, file_name string, records long")
 
 
 def read_batch_file(spark: SparkSession, file_path: str) -> DataFrame:
