@@ -136,9 +136,12 @@ def ann_search(index: DataFrame, questions: DataFrame, dim: int = VECTOR_DIM,
     number per centre) travel with the centres.
     """
     spark = index.sparkSession
+    counts = index.select("namespace", "id").groupBy("namespace").agg(F.count(F.lit(1)).alias("nv"))
+    if counts.filter(F.col("nv") > min_scan).limit(1).count() == 0:
+        # Every namespace would be scanned whole: the exact search is the same answer.
+        return knn_cosine(index, questions, dim, default_k)
     qs = search_queries(questions, dim, default_k)
     vecs = index.filter(F.col("embedding").isNotNull()).select("namespace", "id", "embedding")
-    counts = index.select("namespace", "id").groupBy("namespace").agg(F.count(F.lit(1)).alias("nv"))
     # Keep an id when its hash, as a fraction of the hash range, is below sqrt(n) / n.
     frac = (F.xxhash64("id", F.lit("centre")).cast("double") + 9.223372036854776e18) / 1.8446744073709552e19
     picked = (vecs.join(counts, "namespace")
