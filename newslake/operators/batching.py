@@ -169,10 +169,11 @@ def token_batches(records: DataFrame, order: list, budget: int = DEFAULT_BUDGET,
     spark = records.sparkSession
     checkpoint_root(spark)
     carry = list(carry or [])
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     range_keys = [c for c in order if isinstance(c, str)][:3] or order
-    staged = (records.select(*carry, *[c for c in records.columns if c not in carry])
-              .repartitionByRange(n, *range_keys).sortWithinPartitions(*order)
+    rows = records.select(*carry, *[c for c in records.columns if c not in carry])
+    # Without an explicit count adaptive execution may merge adjacent ranges (order kept).
+    rows = rows.repartitionByRange(partitions, *range_keys) if partitions else rows.repartitionByRange(*range_keys)
+    staged = (rows.sortWithinPartitions(*order)
               .select(*carry, F.col("tokens").cast("bigint").alias("tokens"),
                       F.monotonically_increasing_id().alias("_mid"))
               .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
