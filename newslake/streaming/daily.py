@@ -25,8 +25,13 @@ def daily_counts_stream(events: DataFrame) -> DataFrame:
 
 def news_per_day_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
                         max_files_per_trigger: int | None = None,
-                        timeout_s: float | None = None) -> DataFrame:
-    """Stream the Parquet bronze rows at ``source`` into the series at ``output``."""
+                        timeout_s: float | None = None, state_partitions: int = 16) -> DataFrame:
+    """Stream the Parquet bronze rows at ``source`` into the series at ``output``.
+
+    The state holds one row per date however many events arrive, so it lives in
+    ``state_partitions`` partitions (fixed by the first run of a checkpoint); rows are
+    partially counted per task before they reach it.
+    """
     reader = spark.readStream.schema(BRONZE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -43,10 +48,17 @@ def news_per_day_stream(spark: SparkSession, source: str, output: str, checkpoin
         marker = batch.sparkSession.createDataFrame([(batch_id,)], "batch_id long")
         marker.write.mode("overwrite").parquet(f"{output}/_current")
 
-    query = (counts.writeStream.outputMode("complete")
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(publish)
-             .trigger(availableNow=True).start())
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        # A streaming query takes its own copy of the session settings when it starts.
+        query = (counts.writeStream.outputMode("complete")
+                 .option("checkpointLocation", checkpoint)
+                 .foreachBatch(publish)
+                 .trigger(availableNow=True).start())
+    finally:
+        spark.conf.set(key, previous)
     query.awaitTermination(timeout_s)
     if query.isActive:
         query.stop()
