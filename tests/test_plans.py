@@ -1,8 +1,6 @@
 import datetime
 import os
 
-import pytest
-from pyspark.sql import functions as F
 
 from newslake.operators import layers, vectors
 from newslake.operators.crawl import ReplayTransport
