@@ -3,8 +3,9 @@
 ``vector_index_build`` validates articles, counts tokens, packs them into budgeted
 batches, embeds each batch and upserts the vectors into a new index snapshot. A batch
 whose embedding fails is reported with its error and the other batches still land.
-``topic_retrieval`` turns agent tool calls into search strings and answers each with
-the top news cards found in the article index.
+``semantic_search`` embeds question texts the way the index was embedded and resolves
+the nearest articles; ``topic_retrieval`` turns agent tool calls into search strings and
+answers each with the top news cards found that way.
 """
 
 from __future__ import annotations
@@ -79,6 +80,21 @@ def vector_index_build(articles: DataFrame, index: vectors.VectorIndex, embedder
                          .alias("status"), "rejected", "error")
 
 
+def semantic_search(questions: DataFrame, index: DataFrame, articles: DataFrame, k: int = 4,
+                    text_col: str = "question", namespace: str = DEFAULT_NAMESPACE,
+                    dim: int = VECTOR_DIM, embedder=None) -> DataFrame:
+    """Embed each question's text, rank the index by cosine and resolve the hits.
+
+    The questions must be embedded the way the index was (the default embedder, or the
+    same caller's model). Returns ``question_id, rank, id, score, title, content, url``.
+    """
+    asked = (vectors.embed_documents(questions.filter(F.col(text_col).isNotNull()), text_col, dim,
+                                     embedder=embedder)
+             .select(F.col("question_id").cast("bigint"), F.lit(namespace).alias("namespace"),
+                     F.lit(k).alias("k"), "embedding"))
+    return search.question_search(index, asked, articles)
+
+
 def topic_retrieval(requests: DataFrame, index: DataFrame, articles: DataFrame, k: int = 5,
                     topic: str = "monkeypox", namespace: str = DEFAULT_NAMESPACE,
                     dim: int = VECTOR_DIM) -> DataFrame:
@@ -88,10 +104,8 @@ def topic_retrieval(requests: DataFrame, index: DataFrame, articles: DataFrame,
     that build no search string keep one row with their error and no card.
     """
     strings = search.tool_search_strings(requests, topic)
-    asked = (vectors.embed_documents(strings.filter(F.col("search").isNotNull()), "search", dim)
-             .select(F.col("request_id").alias("question_id"), F.lit(namespace).alias("namespace"),
-                     F.lit(k).alias("k"), "embedding"))
-    hits = search.question_search(index, asked, articles)
+    asked = strings.select(F.col("request_id").alias("question_id"), "search")
+    hits = semantic_search(asked, index, articles, k, "search", namespace, dim)
     cards = search.search_hit_cards(hits).withColumnRenamed("question_id", "request_id")
     return (strings.join(cards, "request_id", "left")
             .select("request_id", "function", "search", "error", "rank", "score", "title", "content", "url"))

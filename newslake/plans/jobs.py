@@ -385,6 +385,11 @@ def topic_retrieval(spark, data_dir):
                _articles(spark, data_dir))
 
 
+def semantic_search(spark, data_dir):
+    from newslake.plans.indexing import semantic_search as run
+    return run(table(spark, data_dir, "questions"), _article_index(spark, data_dir), _articles(spark, data_dir))
+
+
 def vector_index_build(spark, data_dir):
     from newslake.operators.vectors import VectorIndex
     from newslake.plans.indexing import vector_index_build as run

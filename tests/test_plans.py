@@ -99,3 +99,15 @@ def test_dashboard_panels(spark):
                                   "date date, news_per_day long")
     panels = {r["panel"] for r in status_dashboard(daily).collect()}
     assert panels == {"headline", "histogram", "heatmap", "box", "moving_average", "range"}
+
+
+def test_semantic_search_finds_the_matching_article(spark):
+    from newslake.plans.indexing import semantic_search
+    # Made-up articles and question for the test.
+    arts = spark.createDataFrame([("River flood", "river flood bridge storm warning", "u1", "m1"),
+                                  ("Budget vote", "budget vote council tax increase", "u2", "m2")],
+                                 "title string, content string, url string, md5_id string")
+    index = vectors.embed_documents(arts).selectExpr("'ns1' AS namespace", "md5_id AS id", "embedding")
+    questions = spark.createDataFrame([(1, "council vote on the budget and tax")], "question_id long, question string")
+    top = semantic_search(questions, index, arts, k=1).collect()
+    assert [(r["id"], r["title"]) for r in top] == [("m2", "Budget vote")]
