@@ -249,3 +249,33 @@ SELECT date, CAST(count(*) AS BIGINT) AS rows,
        CAST(count(*) FILTER (WHERE lag IS NULL OR lag < 0) AS BIGINT) AS undated_or_ahead
 FROM l GROUP BY 1
 """
+
+EVENTS_ENRICH_SQL = r"""
+SELECT *, CAST(try_strptime(nullif(regexp_extract(input_file_name, '(\d{8}).export', 1), ''), '%Y%m%d') AS DATE)
+       AS date, md5(sourceurl) AS md5_id
+FROM news_events
+"""
+
+SILVER_REFRESH_SQL = f"""
+SELECT 'silver.unique_urls' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({UNIQUE_URLS_SQL})
+UNION ALL
+SELECT 'silver.unique_urls_filtered', CAST(count(*) AS BIGINT) FROM ({UNIQUE_URLS_FILTERED_SQL})
+UNION ALL
+SELECT 'gold.geo_filtered', CAST(count(*) AS BIGINT) FROM ({GEO_POINTS_SQL})
+"""
+
+TABLE_SCAN_SQL = f"""
+SELECT 'bronze' AS layer, 'bronze.events' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM news_events
+UNION ALL
+SELECT 'silver', table_name, row_count FROM ({SILVER_REFRESH_SQL}) WHERE table_name LIKE 'silver.%'
+UNION ALL
+SELECT 'gold', table_name, row_count FROM ({SILVER_REFRESH_SQL}) WHERE table_name LIKE 'gold.%'
+UNION ALL
+SELECT 'gold', 'gold.events', CAST(count(*) AS BIGINT) FROM ({GOLD_EVENTS_SQL})
+UNION ALL
+SELECT 'platinum', 'platinum.news_per_day', CAST(count(*) AS BIGINT) FROM ({NEWS_PER_DAY_SQL})
+UNION ALL
+SELECT 'platinum', 'platinum.total_database_size', CAST(1 AS BIGINT)
+"""
+
+TABLE_OVERWRITE_SQL = f"SELECT sourceurl, md5_id, content, title FROM ({GOLD_EVENTS_SQL})"
