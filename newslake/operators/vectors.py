@@ -82,12 +82,17 @@ class VectorIndex:
         return self.spark.read.schema(INDEX_SCHEMA).parquet(f"{self.root}/snapshot={snaps[-1]}")
 
     def upsert(self, updates: DataFrame) -> DataFrame:
-        """Merge ``updates`` into a new snapshot; returns the rejected rows."""
+        """Merge ``updates`` into a new snapshot; returns the rejected rows.
+
+        The rejects of snapshot ``n`` are kept at ``<root>/rejects/snapshot=<n>`` with
+        their reason.
+        """
         self.create_if_absent()
         snaps = self._snapshots()
         merged, rejects = merge_vectors(self.current(), updates, self.dim)
         merged.write.parquet(f"{self.root}/snapshot={snaps[-1] + 1}")
-        return rejects
+        rejects.write.mode("overwrite").parquet(f"{self.root}/rejects/snapshot={snaps[-1] + 1}")
+        return self.spark.read.parquet(f"{self.root}/rejects/snapshot={snaps[-1] + 1}")
 
 
 def vector_upsert(updates: DataFrame, dim: int = VECTOR_DIM) -> DataFrame:

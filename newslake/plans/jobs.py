@@ -308,7 +308,12 @@ def _index(spark, data_dir):
 
 
 def vector_upsert(spark, data_dir):
-    return _index(spark, data_dir)
+    """Upsert the vector updates into a new index (created when absent); the rejects
+    are stored beside the snapshot."""
+    from newslake.operators.vectors import VectorIndex
+    index = VectorIndex(spark, fresh_dir(spark, "index"))
+    index.upsert(table(spark, data_dir, "article_vectors"))
+    return index.current().select("namespace", "id", "embedding", "version")
 
 
 def vector_index_stats(spark, data_dir):

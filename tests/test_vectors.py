@@ -140,3 +140,13 @@ def test_ann_meets_recall_on_data(spark, data_root):
     assert {q: len(v) for q, v in approx.items()} == {q: len(v) for q, v in exact.items()}
     recall = sum(len(approx[q] & ids) / len(ids) for q, ids in exact.items()) / len(exact)
     assert recall >= 0.9
+
+
+def test_upsert_keeps_rejects_beside_the_snapshot(spark, scratch):
+    ups = spark.createDataFrame([("ns1", "a", _vec([1]), 1, TS), ("ns1", "b", [1.0], 1, TS)],
+                                "namespace string, id string, embedding array<float>, version long, "
+                                "updated_at timestamp")
+    index = vectors.VectorIndex(spark, scratch, dim=4)
+    rejects = index.upsert(ups).collect()
+    assert [(r["id"], r["reason"]) for r in rejects] == [("b", "embedding length 1, expected 4")]
+    assert [r["id"] for r in index.current().collect()] == ["a"]
