@@ -87,3 +87,16 @@ def test_report_lag_buckets(spark):
     out = layers.report_lag_per_day(_bronze(spark, rows)).first()
     assert (out["rows"], out["same_day"], out["within_week"], out["within_month"], out["within_year"],
             out["older"], out["undated_or_ahead"]) == (7, 1, 1, 1, 1, 1, 2)
+
+
+def test_results_do_not_depend_on_partitioning(spark, data_root):
+    b = spark.read.parquet(os.path.join(data_root, "sf0.01", "news_events.parquet"))
+    spread = b.repartition(7)
+    for job in (layers.news_per_day, layers.unique_urls, layers.country_news_per_day,
+                layers.rescued_rows_per_file, layers.report_lag_per_day):
+        one = sorted(map(tuple, job(b).collect()), key=repr)
+        seven = sorted(map(tuple, job(spread).collect()), key=repr)
+        assert one == seven, job.__name__
+    urls = layers.unique_urls(b)
+    assert sorted(map(tuple, layers.gold_events(b, urls).collect())) == sorted(
+        map(tuple, layers.gold_events(spread, layers.unique_urls(spread)).collect()))
