@@ -107,7 +107,7 @@ class ArchiveLanding:
         winners.unpersist()
         members.unpersist()
 
-    def run(self, checkpoint: str, max_files_per_trigger: int | None = None,
+    def run(self, checkpoint: str, max_files_per_trigger: int | None = 64,
             timeout_s: float | None = None) -> DataFrame:
         reader = (self.spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
                   .option("pathGlobFilter", "*.zip").option("recursiveFileLookup", True))
@@ -122,6 +122,10 @@ class ArchiveLanding:
 
 
 def archive_landing(spark: SparkSession, raw: str, root: str, checkpoint: str,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Land every ``.zip`` under ``raw``; return ``target_key, object_key, size``."""
+                    max_files_per_trigger: int | None = 64) -> DataFrame:
+    """Land every ``.zip`` under ``raw``; return ``target_key, object_key, size``.
+
+    Archives are taken at most ``max_files_per_trigger`` per micro-batch, which bounds
+    the bytes one batch unzips.
+    """
     return ArchiveLanding(spark, raw, root).run(checkpoint, max_files_per_trigger)
