@@ -1,6 +1,7 @@
 """Toxicity by a chain of linear classifiers over words.
 
-The links predict one category after the other, and each also sees the probabilities of the
+Words count whole and by their first four, five and six bytes, so that inflected forms share what is
+learned. The links predict one category after the other, and each also sees the probabilities of the
 categories before it. For training these come from models that did not see the document
 (out-of-fold), so later links learn how far to trust them. The last link is the overall label.
 Categories without labels of their own are toxic documents that hold words of the category.
@@ -26,12 +27,14 @@ CATEGORIES = {
     "contempt": "worthless pathetic disgusting trash scum garbage filth vermin",
 }
 LINKS = (*CATEGORIES, "toxic")
-FEATURES, FOLDS = 256, 4
+FEATURES, FOLDS = 512, 4
+STEMS = (4, 5, 6)
+SPARSITY, STEPS = 1e-4, 300
 
 
 def _words(column: pa.Array) -> list[np.ndarray]:
-    """Hashes of the distinct words of each text, sorted."""
-    return [np.unique(b.words[s:e]) for b in blocks(column, NOT_ALPHANUMERIC)
+    """Hashes of the distinct words and stems of each text, sorted."""
+    return [np.unique(np.concatenate([w[s:e] for w in (b.words, *b.stems)])) for b in blocks(column, NOT_ALPHANUMERIC, STEMS)
             for s, e in zip(b.word_starts[:-1], b.word_starts[1:], strict=True)]
 
 
@@ -45,12 +48,13 @@ class ToxicityModel:
         out = np.zeros((len(column), len(self.words)), np.float32)
         likely = np.zeros(1 << 16, bool)
         likely[self.words >> np.uint64(48)] = True
-        for block in blocks(column, NOT_ALPHANUMERIC):
-            at = np.flatnonzero(likely[block.words >> np.uint64(48)])
-            place = np.minimum(np.searchsorted(self.words, block.words[at]), len(self.words) - 1)
-            hit = self.words[place] == block.words[at]
-            owner = np.searchsorted(block.word_starts, at[hit], "right") - 1
-            out[block.first + owner, place[hit]] = 1
+        for block in blocks(column, NOT_ALPHANUMERIC, STEMS):
+            for words in (block.words, *block.stems):
+                at = np.flatnonzero(likely[words >> np.uint64(48)])
+                place = np.minimum(np.searchsorted(self.words, words[at]), len(self.words) - 1)
+                hit = self.words[place] == words[at]
+                owner = np.searchsorted(block.word_starts, at[hit], "right") - 1
+                out[block.first + owner, place[hit]] = 1
         return out
 
     def scores(self, column: pa.Array) -> np.ndarray:
@@ -78,16 +82,16 @@ def fit_chain(words: list[np.ndarray], toxic: np.ndarray) -> ToxicityModel:
     hit = chosen[at] == place
     x[owner[hit], at[hit]] = 1
 
-    typical = [np.concatenate(_words(pa.array([seeds]))) for seeds in CATEGORIES.values()]
+    typical = [np.concatenate([b.words for b in blocks(pa.array([seeds]), NOT_ALPHANUMERIC)]) for seeds in CATEGORIES.values()]
     labels = [toxic * np.array([np.isin(seeds, w).any() for w in words]) for seeds in typical] + [toxic]
     fold = np.arange(len(words)) % FOLDS
     links = []
     for y in labels:
-        links.append(fit_logistic(x, y))
+        links.append(fit_logistic(x, y, SPARSITY, STEPS))
         unseen = np.zeros(len(x))
         for f in range(FOLDS):
             rest = fold != f
-            unseen[~rest] = sigmoid(predict(fit_logistic(x[rest], y[rest]), x[~rest])) if rest.any() else y.mean()
+            unseen[~rest] = sigmoid(predict(fit_logistic(x[rest], y[rest], SPARSITY, STEPS), x[~rest])) if rest.any() else y.mean()
         x = np.column_stack([x, unseen]).astype(np.float32)
     return ToxicityModel(distinct[chosen], links)
 

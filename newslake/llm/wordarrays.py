@@ -58,6 +58,7 @@ class Block:
     byte_starts: np.ndarray  # one more than documents
     words: np.ndarray
     word_starts: np.ndarray  # one more than documents
+    stems: list[np.ndarray]  # hashes of the words' first bytes, per asked length; shorter words are whole
 
     def __len__(self) -> int:
         return len(self.byte_starts) - 1
@@ -77,7 +78,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def blocks(column: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Iterator[Block]:
+def blocks(column: pa.Array, separators: np.ndarray = WHITE_SPACE, stems: tuple[int, ...] = ()) -> Iterator[Block]:
     """The documents of a column in blocks, every document whole and in order."""
     data, offsets = text_bytes(column)
     n, first = len(offsets) - 1, 0
@@ -86,14 +87,14 @@ def blocks(column: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Iterator[B
         last = min(n, max(first + 1, last))
         part = data[offsets[first]:offsets[last]]
         starts = offsets[first:last + 1] - offsets[first]
-        words, word_starts = _words(part, starts, separators)
-        yield Block(first, part, starts, words, word_starts)
+        (words, *stem_hashes), word_starts = _words(part, starts, separators, stems)
+        yield Block(first, part, starts, words, word_starts, stem_hashes)
         first = last
 
 
-def _words(data: np.ndarray, byte_starts: np.ndarray, separators: np.ndarray):
+def _words(data: np.ndarray, byte_starts: np.ndarray, separators: np.ndarray, stems: tuple[int, ...]):
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(byte_starts), np.int64)
+        return [np.zeros(0, np.uint64)] * (1 + len(stems)), np.zeros(len(byte_starts), np.int64)
     inside = ~separators[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -105,7 +106,8 @@ def _words(data: np.ndarray, byte_starts: np.ndarray, separators: np.ndarray):
     powers, inverse = _power_tables(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * powers[:len(data)], out=sums[1:])
-    return mix((sums[end] - sums[at]) * inverse[at]), np.searchsorted(at, byte_starts)
+    ends = [end, *(np.minimum(at + size, end) for size in stems)]
+    return [mix((sums[e] - sums[at]) * inverse[at]) for e in ends], np.searchsorted(at, byte_starts)
 
 
 _PLACE = _random.integers(1, 2**63, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
