@@ -188,7 +188,7 @@ def _regions(classes: DataFrame) -> DataFrame:
     return done.union(dealt.select("region", "node")).union(dealt.select("region", F.col("anchor").alias("node")).distinct())
 
 
-def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5, first_neighbours: int = 2) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs(doc_id, text)``.
 
     Two documents are linked when the shared part of their shingle sets is at least
@@ -196,7 +196,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
     links; ``kept`` marks the document that bears it. A null, empty or blank text has no
     shingles and is its own component. A text shorter than a shingle counts as one
     shingle. Rows without a ``doc_id`` get no component and are not kept. Other columns
-    are ignored.
+    are ignored. ``first_neighbours`` is how many matches a class proposes per region in the first pass;
+    each pass doubles it.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -215,7 +216,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
     share = percent / 100
     least = int(128 * max(0.0, share - 3.5 * (share * (1 - share) / HASHES) ** 0.5))
     tested = links = labels = None
-    most = 3
+    most = first_neighbours
     while True:
         rows = regions.withColumn("component", F.col("node")) if labels is None else (
             regions.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")))
@@ -232,7 +233,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
         tested = pairs if tested is None else tested.union(pairs)
         links = confirmed if links is None else links.union(confirmed)
         labels = components(links).checkpoint()
-        most *= 4
+        most *= 2
 
     joined = classes.select("node", "doc_id").join(labels, "node")
     names = joined.groupBy("component").agg(F.min("doc_id").alias("component_id"))
