@@ -96,7 +96,7 @@ def fit_chain(words: list[np.ndarray], toxic: np.ndarray) -> ToxicityModel:
     return ToxicityModel(distinct[chosen], links)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 10_000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 6_000) -> ToxicityModel:
     """Fit the chain on at most ``most`` labelled rows of ``docs(doc_id, text)``, chosen by a hash of their id.
 
     ``labels`` has ``doc_id`` and ``toxic`` (1 or 0). Other values and unknown documents are ignored; a repeated id
