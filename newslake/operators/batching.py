@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from newslake.functions.tokens import DEFAULT_ENCODING, count_tokens
+from newslake.functions.tokens import DEFAULT_ENCODING, count_tokens, resolve_encoding
 from newslake.session import bound_arrow_batches, checkpoint_root, spread
 
 DEFAULT_BUDGET = 50_000
@@ -40,6 +40,8 @@ def token_counts(articles: DataFrame, text_col: str = "content",
     """``articles`` plus the byte-pair token count of ``text_col`` (null counts as 0)."""
     from pyspark.sql.functions import pandas_udf
 
+    encoding = resolve_encoding(encoding)
+
     @pandas_udf("bigint")
     def _count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:

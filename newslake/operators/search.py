@@ -25,6 +25,8 @@ from newslake.schemas import VECTOR_DIM
 from newslake.session import bound_arrow_batches
 
 DEFAULT_K = 4
+#: Block counts of at most this many namespaces are sent to every task.
+BROADCAST_NAMESPACES = 10_000
 _HIT_SCHEMA = T.StructType([
     T.StructField("question_id", T.LongType()),
     T.StructField("id", T.StringType()),
@@ -46,22 +48,19 @@ def _block_topk(vec_pdf: pd.DataFrame, q_pdf: pd.DataFrame) -> pd.DataFrame:
     qids, ks = q_pdf["question_id"].to_numpy(), q_pdf["k"].to_numpy()
     out_q, out_id, out_s = [], [], []
     if len(ids):
-        S = np.round((Q @ V.T) / np.outer(np.where(qn > 0, qn, 1.0), vn), 12)
+        S = (Q @ V.T) / np.outer(np.where(qn > 0, qn, 1.0), vn)
         for row in range(len(qids)):
             if qn[row] == 0:
                 continue
             k = int(min(ks[row], len(ids)))
-            s = S[row]
-            if k < len(ids):
-                kth = np.partition(-s, k - 1)[k - 1]
-                cand = np.nonzero(-s <= kth)[0]
-            else:
-                cand = np.arange(len(ids))
-            order = np.lexsort((ids[cand], -s[cand]))[:k]
-            chosen = cand[order]
-            out_q.extend([qids[row]] * len(chosen))
-            out_id.extend(ids[chosen].tolist())
-            out_s.extend(s[chosen].tolist())
+            # The matrix product may differ in the last bits between blocks, so the best rows
+            # are scored again one by one; equal vectors then tie exactly.
+            cand = np.nonzero(S[row] >= np.partition(S[row], len(ids) - k)[len(ids) - k] - 1e-9)[0]
+            s = (V[cand] * Q[row]).sum(axis=1) / (qn[row] * vn[cand])
+            order = np.lexsort((ids[cand], -s))[:k]
+            out_q.extend([qids[row]] * len(order))
+            out_id.extend(ids[cand[order]].tolist())
+            out_s.extend(s[order].tolist())
     return pd.DataFrame({"question_id": pd.Series(out_q, dtype="int64"), "id": pd.Series(out_id, dtype="object"),
                          "score": pd.Series(out_s, dtype="float64")})
 
@@ -107,6 +106,9 @@ def knn_cosine(index: DataFrame, questions: DataFrame, dim: int = VECTOR_DIM,
              .select("namespace",
                      F.ceil(F.col("nv") / vector_block).cast("int").alias("vb"),
                      F.ceil(F.col("nq") / question_block).cast("int").alias("qb")))
+    known = sizes.limit(BROADCAST_NAMESPACES + 1).collect()
+    if len(known) <= BROADCAST_NAMESPACES:  # else a join by namespace
+        sizes = F.broadcast(index.sparkSession.createDataFrame(known, sizes.schema))
     vec_blocks = (vecs.join(sizes, "namespace")
                   .withColumn("vblock", F.pmod(F.xxhash64("id"), F.col("vb")).cast("int"))
                   .withColumn("qblock", F.explode(F.sequence(F.lit(0), F.col("qb") - 1)))
@@ -120,105 +122,23 @@ def knn_cosine(index: DataFrame, questions: DataFrame, dim: int = VECTOR_DIM,
 
 
 def ann_search(index: DataFrame, questions: DataFrame, dim: int = VECTOR_DIM,
-               default_k: int = DEFAULT_K, probes: int = 8, cell_block: int = 4096,
-               max_centres: int = 4096, min_scan: int = 50_000) -> DataFrame:
-    """Approximate cosine kNN with an inverted file of cells.
-
-    About ``sqrt(n)`` vectors per namespace, chosen by a hash of their id (capped at
-    ``max_centres`` in all), become cell centres. The centres are the only data sent to
-    every task, as one broadcast whose size the cap bounds. Every vector joins its most
-    similar centre's cell; a question is scored only against the vectors of its
-    ``probes`` most similar cells, widened until they hold at least ``k`` and
-    ``min_scan`` vectors: a question always gets ``min(k, candidates)`` rows, a
-    namespace smaller than ``min_scan`` is searched exactly, and on a large one the work
-    per question falls from ``n`` to about ``max(min_scan, probes * sqrt(n))``.
-    Returned scores are exact cosines of the returned ids. The per-cell sizes (one
-    number per centre) travel with the centres.
+               default_k: int = DEFAULT_K, candidates: int = 8) -> DataFrame:
+    """Approximate cosine kNN over compact codes, the same way at every size.
+
+    Each vector is coded with one byte per value (a quarter of its size). A blocked scan of
+    the codes finds ``candidates * k`` ids per question; only their original vectors are
+    fetched and ranked by exact cosine. A question gets ``min(k, usable vectors)`` rows.
     """
-    spark = index.sparkSession
-    counts = index.select("namespace", "id").groupBy("namespace").agg(F.count(F.lit(1)).alias("nv"))
-    if counts.filter(F.col("nv") > min_scan).limit(1).count() == 0:
-        # Every namespace would be scanned whole: the exact search is the same answer.
-        return knn_cosine(index, questions, dim, default_k)
     qs = search_queries(questions, dim, default_k)
-    vecs = index.filter(F.col("embedding").isNotNull()).select("namespace", "id", "embedding")
-    # Keep an id when its hash, as a fraction of the hash range, is below sqrt(n) / n.
-    frac = (F.xxhash64("id", F.lit("centre")).cast("double") + 9.223372036854776e18) / 1.8446744073709552e19
-    picked = (vecs.join(counts, "namespace")
-              .filter(frac < F.least(F.lit(1.0), F.sqrt("nv") / F.col("nv")))
-              .select("namespace", "id", "embedding"))
-    first = (vecs.groupBy("namespace").agg(F.min(F.struct("id", "embedding")).alias("c"))
-             .select("namespace", "c.id", "c.embedding"))
-    centres = picked.unionByName(first).dropDuplicates(["namespace", "id"])
-    rows = centres.orderBy("namespace", "id").limit(max_centres + 1).collect()
-    if len(rows) > max_centres:
-        raise ValueError(f"more than max_centres={max_centres} cell centres; raise the cap")
-    table = {}
-    for row in rows:
-        table.setdefault(row["namespace"], []).append(np.asarray(row["embedding"], dtype=np.float64))
-    unit = {ns: np.stack(cs) / np.maximum(np.linalg.norm(np.stack(cs), axis=1, keepdims=True), 1e-300)
-            for ns, cs in table.items()}
-    shared = spark.sparkContext.broadcast(unit)
-
-    schema_v = T.StructType([T.StructField("namespace", T.StringType()), T.StructField("id", T.StringType()),
-                             T.StructField("embedding", T.ArrayType(T.FloatType())),
-                             T.StructField("cell", T.IntegerType())])
-
-    def nearest(batches):
-        cs = shared.value
-        for pdf in batches:
-            cells = []
-            for ns, e in zip(pdf["namespace"], pdf["embedding"]):
-                v = np.asarray(e, dtype=np.float64)
-                # A zero vector never matches, so it joins no cell.
-                cells.append(int(np.argmax(cs[ns] @ v)) if np.any(v) else -1)
-            yield pdf.assign(cell=cells)
-
-    schema_q = T.StructType([T.StructField("question_id", T.LongType()),
-                             T.StructField("namespace", T.StringType()), T.StructField("k", T.IntegerType()),
-                             T.StructField("embedding", T.ArrayType(T.FloatType())),
-                             T.StructField("cells", T.ArrayType(T.IntegerType()))])
-
-    assigned = vecs.mapInPandas(nearest, schema_v).filter(F.col("cell") >= 0).persist()
-    cell_sizes = (assigned.groupBy("namespace", "cell").agg(F.count(F.lit(1)).alias("n"))
-                  .withColumn("sub", F.ceil(F.col("n") / cell_block).cast("int")))
-    sizes = {ns: np.zeros(len(c), dtype=np.int64) for ns, c in unit.items()}
-    for row in cell_sizes.collect():  # one row per centre, bounded by max_centres
-        sizes[row["namespace"]][row["cell"]] = row["n"]
-    shared_sizes = spark.sparkContext.broadcast(sizes)
-
-    def probe(batches):
-        cs, ns_sizes = shared.value, shared_sizes.value
-        for pdf in batches:
-            cells = []
-            for ns, k, e in zip(pdf["namespace"], pdf["k"], pdf["embedding"]):
-                if ns not in cs:
-                    cells.append([])
-                    continue
-                order = np.argsort(-(cs[ns] @ np.asarray(e, dtype=np.float64)), kind="stable")
-                taken, held, want = [], 0, max(int(k), min_scan)
-                for cell in order:
-                    if len(taken) >= probes and held >= want:
-                        break
-                    taken.append(int(cell))
-                    held += int(ns_sizes[ns][cell])
-                cells.append(taken)
-            yield pdf.assign(cells=cells)
-
-    vec_blocks = (assigned.join(cell_sizes, ["namespace", "cell"])
-                  .withColumn("vblock", (F.col("cell").cast("bigint") * 1_000_000
-                                         + F.pmod(F.xxhash64("id"), F.col("sub"))).cast("bigint"))
-                  .withColumn("qblock", F.lit(0))
-                  .select("namespace", "vblock", "qblock", "id", "embedding"))
-    probed = (qs.mapInPandas(probe, schema_q)
-              .select("question_id", "namespace", "k", "embedding", F.explode("cells").alias("cell")))
-    q_blocks = (probed.join(cell_sizes, ["namespace", "cell"])
-                .withColumn("s", F.explode(F.sequence(F.lit(0), F.col("sub") - 1)))
-                .withColumn("vblock", (F.col("cell").cast("bigint") * 1_000_000 + F.col("s")).cast("bigint"))
-                .withColumn("qblock", F.lit(0))
-                .select("namespace", "vblock", "qblock", "question_id", "k", "embedding"))
-    hits = _cogroup_topk(vec_blocks, q_blocks, ["namespace", "vblock", "qblock"])
-    return _rank(hits, qs.select("question_id", "k"))
+    largest = F.array_max(F.transform("embedding", F.abs))
+    codes = (index.withColumn("_largest", largest).filter(F.col("_largest") > 0)
+             .select("namespace", "id", F.transform(
+                 "embedding", lambda x: F.round(x / F.col("_largest") * 127).cast("tinyint")).alias("embedding")))
+    rough = knn_cosine(codes, qs.withColumn("k", F.col("k") * candidates), dim)
+    found = (rough.select("question_id", "id").join(qs.select("question_id", "namespace"), "question_id")
+             .join(index.select("namespace", "id", "embedding"), ["namespace", "id"])
+             .select("question_id", "id", "embedding"))
+    return _rank(_cogroup_topk(found, qs, ["question_id"]), qs.select("question_id", "k"))
 
 
 def best_articles(articles: DataFrame, ids: DataFrame | None = None) -> DataFrame:

@@ -73,7 +73,7 @@ class VectorIndex:
 
     def create_if_absent(self) -> None:
         if not self._snapshots():
-            self.spark.createDataFrame([], INDEX_SCHEMA).write.parquet(f"{self.root}/snapshot=0")
+            self.spark.createDataFrame([], INDEX_SCHEMA).write.mode("overwrite").parquet(f"{self.root}/snapshot=0")
 
     def current(self) -> DataFrame:
         snaps = self._snapshots()
@@ -90,7 +90,8 @@ class VectorIndex:
         self.create_if_absent()
         snaps = self._snapshots()
         merged, rejects = merge_vectors(self.current(), updates, self.dim)
-        merged.write.parquet(f"{self.root}/snapshot={snaps[-1] + 1}")
+        # A folder of that number can only be left from a write that was stopped.
+        merged.write.mode("overwrite").parquet(f"{self.root}/snapshot={snaps[-1] + 1}")
         rejects.write.mode("overwrite").parquet(f"{self.root}/rejects/snapshot={snaps[-1] + 1}")
         return self.spark.read.parquet(f"{self.root}/rejects/snapshot={snaps[-1] + 1}")
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from newslake.operators import layers, planning, series
 from newslake.schemas import DEFAULT_NAMESPACE
-from newslake.session import fresh_dir, ship_package
+from newslake.session import checkpoint_root, fresh_dir, ship_package
 from newslake.sources.catalog import Lake
 
 #: Parameters of the stock jobs.
@@ -134,6 +134,7 @@ def table_overwrite(spark, data_dir):
 def _daily(spark, data_dir):
     """The daily series, computed once and cut from its lineage (it is one row per day,
     and the statistics read it several times)."""
+    checkpoint_root(spark)
     return layers.news_per_day(bronze(spark, data_dir)).checkpoint(eager=True)
 
 

@@ -83,6 +83,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
+def finished(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Numbers of the sub-folders ``<prefix><number>`` whose write was completed."""
+    return sorted(int(name[len(prefix):]) for name in list_dirs(spark, path)
+                  if name.startswith(prefix) and path_exists(spark, f"{path}/{name}/_SUCCESS"))
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by a local session's Python workers.
 

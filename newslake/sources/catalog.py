@@ -9,6 +9,8 @@ writer per table is assumed.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,18 +18,37 @@ from newslake.schemas import BRONZE_COLUMNS
 from newslake.session import list_dirs, path_exists
 
 LAYERS = ("bronze", "silver", "gold", "platinum")
+#: Table property that names the lake of a catalog entry.
+OWNER = "newslake.root"
+log = logging.getLogger(__name__)
+
+_ACTOR = {
+    "code": "full code of {}", "name": "name of {} as reported", "countrycode": "country that {} belongs to",
+    "knowngroupcode": "known organisation of {}", "ethniccode": "ethnic group of {}",
+    "religion1code": "first religion of {}", "religion2code": "second religion of {}",
+    "type1code": "main role of {}", "type2code": "second role of {}", "type3code": "third role of {}",
+}
+_PLACE = {
+    "type": "how exactly {} is located", "fullname": "readable name of {}", "countrycode": "FIPS 10-4 country of {}, used by the region filter",
+    "adm1code": "first-level region of {}", "lat": "latitude of {} as text, cast for the map", "long": "longitude of {} as text, cast for the map",
+    "featureid": "gazetteer id of {}",
+}
 
-#: Column comments of the bronze table, from the feed's documentation.
+#: What each column of the bronze table holds and how the later layers use it.
 BRONZE_COMMENTS = {
-    "globaleventid": "Globally unique identifier of the event",
-    "sqldate": "Date the event took place, YYYYMMDD",
-    "actiongeo_countrycode": "FIPS 10-4 country code of the event location",
-    "actiongeo_lat": "Latitude of the event location",
-    "actiongeo_long": "Longitude of the event location",
-    "dateadded": "Date and time the event was added, YYYYMMDDHHMMSS",
-    "sourceurl": "URL of the news article that reported the event",
-    "_rescued_data": "Raw input that did not fit the schema",
-    "input_file_name": "Export file the row was read from",
+    "globaleventid": "id of the event, kept when a later file exports it again",
+    "sqldate": "day of the event, YYYYMMDD; may lie long before the file's day",
+    "monthyear": "month of the event, YYYYMM", "year": "year of the event", "fractiondate": "day of the event as a fraction of its year",
+    **{f"actor{n}{field}": text.format(f"the {who} actor") for n, who in ((1, "acting"), (2, "affected")) for field, text in _ACTOR.items()},
+    "isrootevent": "1 if the event leads its article", "eventcode": "kind of event, most exact code",
+    "eventbasecode": "kind of event, middle level", "eventrootcode": "kind of event, top level",
+    "quadclass": "1 or 2 cooperation, 3 or 4 conflict", "goldsteinscale": "expected effect on stability, -10 to 10",
+    "nummentions": "mentions found on the first day", "numsources": "sources found on the first day",
+    "numarticles": "articles found on the first day", "avgtone": "average tone of those articles",
+    **{f"{geo}_{field}": text.format(what) for geo, what in (("actor1geo", "the acting actor's place"), ("actor2geo", "the affected actor's place"),
+                                                              ("actiongeo", "the event's place")) for field, text in _PLACE.items()},
+    "dateadded": "when the event entered the feed", "sourceurl": "article of the event; its MD5 is the article id",
+    "_rescued_data": "fields of a malformed line, as JSON", "input_file_name": "export file of the row; its name gives the file's day",
 }
 
 
@@ -54,20 +75,41 @@ class Lake:
         if not self.register:
             return
         self._schema(layer)
-        self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
-        self.spark.sql(f"CREATE TABLE {layer}.{name} USING parquet LOCATION '{self.path(layer, name)}'")
+        if self._may_register(layer, name):
+            self.spark.sql(f"CREATE TABLE {layer}.{name} USING parquet LOCATION '{self.path(layer, name)}' "
+                           f"TBLPROPERTIES ('{OWNER}' = '{self.root}')")
+
+    def _owner(self, layer: str, name: str) -> str | None:
+        """The root of the lake that registered the table; None for any other table."""
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {layer}.{name}").collect()
+        return next((r["value"] for r in rows if r["key"] == OWNER), None)
+
+    def _may_register(self, layer: str, name: str) -> bool:
+        """Make room for a catalog entry; False where somebody else's table has the name.
+
+        Entries that a lake made point at files outside the catalog, so dropping one deletes
+        no data. Any other table stays as it is, and this lake's is reached by its path.
+        """
+        if not self.spark.catalog.tableExists(f"{layer}.{name}"):
+            return True
+        if self._owner(layer, name) is None:
+            log.warning("%s.%s exists and is not a lake table; it is left alone", layer, name)
+            return False
+        self.spark.sql(f"DROP TABLE {layer}.{name}")
+        return True
 
     def create_bronze(self) -> None:
         """Create the empty, commented bronze events table if it does not exist."""
         path = self.path("bronze", "events")
         if not path_exists(self.spark, path):
-            schema = ", ".join(f"`{c}` STRING" + (f" COMMENT '{BRONZE_COMMENTS[c]}'"
+            schema = ", ".join(f"`{c}` STRING" + (f" COMMENT '{BRONZE_COMMENTS[c].replace("'", chr(92) + "'")}'"
                                                   if c in BRONZE_COMMENTS else "")
                                for c in BRONZE_COLUMNS)
             self._schema("bronze")
-            self.spark.sql("DROP TABLE IF EXISTS bronze.events")
-            self.spark.sql(f"CREATE TABLE bronze.events ({schema}) USING parquet "
-                           f"COMMENT 'Raw daily event exports, one row per line' LOCATION '{path}'")
+            if self._may_register("bronze", "events"):
+                self.spark.sql(f"CREATE TABLE bronze.events ({schema}) USING parquet "
+                               f"COMMENT 'Raw daily event exports, one row per line' LOCATION '{path}' "
+                               f"TBLPROPERTIES ('{OWNER}' = '{self.root}')")
 
     def describe(self, layer: str, name: str) -> DataFrame:
         return self.spark.sql(f"DESCRIBE TABLE EXTENDED {layer}.{name}")
@@ -98,7 +140,7 @@ class Lake:
 
     def append(self, df: DataFrame, layer: str, name: str) -> None:
         """Add rows; a catalogued table keeps its definition (columns are matched by name)."""
-        if self.register and self.spark.catalog.tableExists(f"{layer}.{name}"):
+        if self.register and self.spark.catalog.tableExists(f"{layer}.{name}") and self._owner(layer, name) == self.root:
             columns = self.spark.table(f"{layer}.{name}").columns
             df.select(*columns).write.insertInto(f"{layer}.{name}")
             return

@@ -1,7 +1,7 @@
 """The crawl loop: lease pending URLs, fetch, extract and store, then acknowledge.
 
-Each round takes the next pending URLs in frontier order (by default all of them, in
-one parallel round; ``leases_per_round`` makes rounds smaller), cut into leases of ten
+Each round takes the next pending URLs in frontier order, at most ``leases_per_round``
+leases, cut into leases of ten
 (the queue's read size), fetches them through a transport, turns the answers into
 articles and writes them, and only then appends an outcome for every URL taken to the
 ledger. Both outputs are partitioned by round id and replaced as a whole, so a
@@ -19,9 +19,11 @@ from pyspark.sql import types as T
 from newslake.operators.crawl import frontier
 from newslake.operators.extract import judged_pages, page_parts
 from newslake.operators.ordering import chunk_of, with_positions
-from newslake.session import list_dirs
+from newslake.session import finished
 
 LEASE_SIZE = 10
+#: A restart repeats at most one round of this many leases.
+LEASES_PER_ROUND = 10_000
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("md5_id", T.StringType()), T.StructField("url", T.StringType()),
@@ -37,7 +39,7 @@ class CrawlLoop:
     """Articles and ledger of a crawl below one root folder."""
 
     def __init__(self, spark: SparkSession, root: str, transport, lease_size: int = LEASE_SIZE,
-                 leases_per_round: int | None = None):
+                 leases_per_round: int | None = LEASES_PER_ROUND):
         self.spark = spark
         self.root = root.rstrip("/")
         self.transport = transport
@@ -45,18 +47,22 @@ class CrawlLoop:
         self.leases_per_round = leases_per_round
 
     def _rounds(self, name: str) -> list[int]:
-        return sorted(int(d.split("=", 1)[1]) for d in list_dirs(self.spark, f"{self.root}/{name}")
-                      if d.startswith("round="))
+        return finished(self.spark, f"{self.root}/{name}", "round=")
+
+    def _read(self, name: str, schema: T.StructType) -> DataFrame:
+        rounds = self._rounds(name)
+        if not rounds:
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
+        return rows.filter(F.col("round").isin(rounds)) if len(rounds) <= rounds[-1] else rows.filter(F.col("round") <= rounds[-1])
 
     def ledger(self) -> DataFrame:
-        if not self._rounds("ledger"):
-            return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{self.root}/ledger")
+        """Outcomes of all completed rounds."""
+        return self._read("ledger", LEDGER_SCHEMA)
 
     def articles(self) -> DataFrame:
-        if not self._rounds("articles"):
-            return self.spark.createDataFrame([], ARTICLE_SCHEMA)
-        return self.spark.read.schema(ARTICLE_SCHEMA).parquet(f"{self.root}/articles")
+        """Articles of all completed rounds."""
+        return self._read("articles", ARTICLE_SCHEMA)
 
     def pending(self, queue: DataFrame, before: int | None = None) -> DataFrame:
         """Frontier items without an outcome in the ledger (of rounds before ``before``)."""
@@ -76,9 +82,8 @@ class CrawlLoop:
         n = taken.count()
         if n == 0:
             return 0
-        got = self.transport.fetch(taken.select("url").distinct())
-        pages = (got.select("url", F.when(F.col("status_code").isNotNull(),
-                                          F.decode("body", "UTF-8")).alias("html"))
+        got = self.transport.fetch(taken.select("url").distinct()).checkpoint(eager=True)  # each URL is requested once
+        pages = (got.select("url", F.decode("body", "UTF-8").alias("html"))
                  .join(taken.select("url", "md5_id", "lease", "pos"), "url")
                  .withColumn("fetch_id", F.col("pos")))
         judged = judged_pages(page_parts(pages))
@@ -132,7 +137,7 @@ class CrawlLoop:
 
 
 def crawl_cycle(spark: SparkSession, queue: DataFrame, transport, root: str,
-                leases_per_round: int | None = None) -> DataFrame:
+                leases_per_round: int | None = LEASES_PER_ROUND) -> DataFrame:
     """Crawl the pending frontier of ``queue``; the ledger: ``md5_id, url, outcome``."""
     loop = CrawlLoop(spark, root, transport, leases_per_round=leases_per_round)
     return loop.run(queue).select("md5_id", "url", "outcome")

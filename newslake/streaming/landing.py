@@ -20,7 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newslake.sources.archives import unzip_archives
-from newslake.session import list_dirs
+from newslake.session import finished
+
+#: Keys that would leave the folder they are stored in.
+OUTSIDE = r"^[/\\]|(^|[/\\])\.\.([/\\]|$)"
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("target_key", T.StringType()),
@@ -71,16 +74,12 @@ class ArchiveLanding:
         self.root = root.rstrip("/")
         self.landing = f"{self.root}/landed"
 
-    def _latest(self, name: str) -> int | None:
-        done = [int(d.split("=", 1)[1]) for d in list_dirs(self.spark, f"{self.root}/{name}")
-                if d.startswith("batch=")]
-        return max(done) if done else None
-
-    def ledger(self) -> DataFrame:
-        b = self._latest("ledger")
-        if b is None:
+    def ledger(self, before: int | None = None) -> DataFrame:
+        """The newest completed snapshot (of batches before ``before``)."""
+        done = [b for b in finished(self.spark, f"{self.root}/ledger", "batch=") if before is None or b < before]
+        if not done:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{self.root}/ledger/batch={b}")
+        return self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{self.root}/ledger/batch={done[-1]}")
 
     def errors(self) -> DataFrame:
         return self.spark.read.schema(ERROR_SCHEMA).parquet(f"{self.root}/errors")
@@ -89,11 +88,12 @@ class ArchiveLanding:
         files = batch.select(_relative_key("path", self.raw).alias("object_key"),
                              F.col("modificationTime").alias("arrived_at"), "content")
         members = unzip_archives(files).join(files.select("object_key", "arrived_at"), "object_key")
-        members = members.persist()
+        outside = F.col("target_key").rlike(OUTSIDE)
+        members = members.withColumn("error", F.when(outside, "path outside the landing folder").otherwise(F.col("error"))).persist()
         (members.filter(F.col("error").isNotNull()).select("object_key", "error", "arrived_at")
          .write.mode("overwrite").parquet(f"{self.root}/errors/batch={batch_id}"))
         fresh = members.filter(F.col("error").isNull())
-        before = self.ledger().withColumn("content", F.lit(None).cast("binary")).withColumn("_new", F.lit(False))
+        before = self.ledger(before=batch_id).withColumn("content", F.lit(None).cast("binary")).withColumn("_new", F.lit(False))
         candidates = fresh.select("target_key", "object_key", "size", "arrived_at", "content",
                                   F.lit(True).alias("_new")).unionByName(before)
         w = Window.partitionBy("target_key").orderBy(F.col("arrived_at").desc(), F.col("object_key").desc())

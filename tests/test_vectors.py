@@ -72,7 +72,7 @@ def test_ann_recall(spark):
     for r in search.knn_cosine(idx, qs, dim=4).collect():
         exact.setdefault(r["question_id"], set()).add(r["id"])
     approx = {}
-    for r in search.ann_search(idx, qs, dim=4, min_scan=0).collect():
+    for r in search.ann_search(idx, qs, dim=4).collect():
         approx.setdefault(r["question_id"], set()).add(r["id"])
     recall = sum(len(approx.get(q, set()) & ids) / len(ids) for q, ids in exact.items()) / len(exact)
     assert recall >= 0.9
@@ -104,27 +104,27 @@ def test_stats_on_data(spark, data_root):
     assert all(r["dimension"] == 1536 for r in stats)
 
 
-def test_ann_returns_k_rows_even_when_near_cells_are_small(spark):
+def test_ann_returns_k_rows_from_tight_clusters(spark):
     import random
     rnd = random.Random(11)
-    # Many tight clusters: each cell holds few vectors, so one probe cannot supply k.
+    # Many tight clusters, each with fewer vectors than k.
     rows = []
     for c in range(30):
         centre = [rnd.gauss(0, 1) for _ in range(4)]
         rows += [(f"c{c:02d}v{j}", [x + rnd.gauss(0, 0.01) for x in centre]) for j in range(2)]
     idx = _index(spark, rows + [("zero", [0, 0, 0, 0])])
     qs = _questions(spark, [(q, 12, [rnd.gauss(0, 1) for _ in range(4)]) for q in range(5)])
-    got = search.ann_search(idx, qs, dim=4, probes=1, min_scan=0).groupBy("question_id").count().collect()
+    got = search.ann_search(idx, qs, dim=4).groupBy("question_id").count().collect()
     assert sorted(r["count"] for r in got) == [12] * 5
 
 
-def test_ann_is_exact_below_min_scan(spark):
+def test_ann_is_exact_on_a_small_index(spark):
     import random
     rnd = random.Random(13)
     idx = _index(spark, [(f"v{i:03d}", [rnd.gauss(0, 1) for _ in range(4)]) for i in range(200)])
     qs = _questions(spark, [(q, 6, [rnd.gauss(0, 1) for _ in range(4)]) for q in range(10)])
     exact = search.knn_cosine(idx, qs, dim=4).orderBy("question_id", "rank").collect()
-    approx = search.ann_search(idx, qs, dim=4, probes=1).orderBy("question_id", "rank").collect()
+    approx = search.ann_search(idx, qs, dim=4).orderBy("question_id", "rank").collect()
     assert exact == approx
 
 
@@ -150,3 +150,15 @@ def test_upsert_keeps_rejects_beside_the_snapshot(spark, scratch):
     rejects = index.upsert(ups).collect()
     assert [(r["id"], r["reason"]) for r in rejects] == [("b", "embedding length 1, expected 4")]
     assert [r["id"] for r in index.current().collect()] == ["a"]
+
+
+def test_upsert_continues_after_a_stopped_write(spark, scratch):
+    ups = spark.createDataFrame([("ns1", "a", _vec([1]), 1, TS)],
+                                "namespace string, id string, embedding array<float>, version long, updated_at timestamp")
+    index = vectors.VectorIndex(spark, scratch, dim=4)
+    index.upsert(ups)
+    # A stopped write leaves a folder without _SUCCESS.
+    spark.createDataFrame([], vectors.INDEX_SCHEMA).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{scratch}/snapshot=2")
+    index.upsert(ups.withColumn("id", F.lit("b")))
+    assert sorted(r["id"] for r in index.current().collect()) == ["a", "b"]
