@@ -188,6 +188,12 @@ def _regions(classes: DataFrame) -> DataFrame:
     return done.union(dealt.select("region", "node")).union(dealt.select("region", F.col("anchor").alias("node")).distinct())
 
 
+def _once(regions: DataFrame) -> DataFrame:
+    """Regions without those that hold the same classes as another, which would propose the same pairs."""
+    members = regions.groupBy("region").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("all"), F.min("node").alias("least"))
+    return regions.join(members.groupBy("n", "all", "least").agg(F.min("region").alias("region")), "region", "left_semi")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5, first_neighbours: int = 2) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs(doc_id, text)``.
 
@@ -207,7 +213,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
     classes = (described.where("node is not null and doc_id is not null")
                .groupBy("node").agg(F.min(F.struct("doc_id", "regions", "marks")).alias("least"))
                .select("node", "least.*").checkpoint())
-    regions = _regions(classes).join(classes.select("node", "marks"), "node").checkpoint()
+    regions = _once(_regions(classes)).join(classes.select("node", "marks"), "node").checkpoint()
     nodes = regions.select("node").distinct()
     texts = docs.join(classes.join(nodes, "node", "left_semi").select("doc_id"), "doc_id", "left_semi")
     sets = (texts.mapInArrow(_full_sets(shingle_words), "node long, shingles binary")
