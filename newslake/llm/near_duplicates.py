@@ -5,7 +5,8 @@ large groups of exact copies become one row. Each class gets sixteen sorted orde
 signature (the trees of the forest). A region is a run of one order that shares the first
 four values; regions that are still large are followed deeper, value by value, until they
 fit a bounded size. Within a region every class proposes the neighbours that agree with it
-best, and a link counts only after the full shingle sets confirm it.
+best, and a link counts only after the full shingle sets confirm it. Two classes that share
+regions of several trees are compared in the first of them only.
 
 Proposals are repeated between the components found so far, with more neighbours each
 time, until a pass confirms no new link. Work per class and region is bounded, so a group
@@ -91,12 +92,13 @@ def _full_sets(size: int):
     return run
 
 
-def _by_region(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Nodes, components and signature bytes of each region; rows arrive sorted by region."""
+def _by_region(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Trees, nodes, components, signature bytes and depths of each region; rows arrive sorted by region."""
     kept: list[tuple[np.ndarray, ...]] = []
     for batch in batches:
         marks = np.frombuffer(b"".join(batch.column("marks").to_pylist()), np.uint8).reshape(-1, HASHES)
-        region, node, component = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("region", "node", "component"))
+        depths = batch.column("depths").flatten().to_numpy(zero_copy_only=False).reshape(-1, TREES)
+        region, tree, node, component = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("region", "tree", "node", "component"))
         cuts = np.flatnonzero(region[1:] != region[:-1]) + 1
         for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(region)], strict=True):
             if a == b:
@@ -104,21 +106,34 @@ def _by_region(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray,
             if kept and kept[0][0][0] != region[a]:
                 yield tuple(np.concatenate(x) for x in list(zip(*kept, strict=True))[1:])
                 kept = []
-            kept.append((region[a:b], node[a:b], component[a:b], marks[a:b]))
+            kept.append((region[a:b], tree[a:b], node[a:b], component[a:b], marks[a:b], depths[a:b]))
     if kept:
         yield tuple(np.concatenate(x) for x in list(zip(*kept, strict=True))[1:])
 
 
-def _neighbours(node: np.ndarray, component: np.ndarray, marks: np.ndarray, least: int, most: int):
-    """Index pairs of one region: for each row its best matches in other components, and the hub."""
-    if len(node) == 2:
-        near = component[0] != component[1] and np.count_nonzero(marks[0] == marks[1]) >= least
+def _earlier(marks: np.ndarray, depths: np.ndarray, tree: int) -> np.ndarray:
+    """The region of every row in each tree before ``tree``, as the values it shares there; 0 for none."""
+    shared = (np.uint64(1) << (np.uint64(8) * np.minimum(depths[:, :tree], 7).astype(np.uint64))) - np.uint64(1)
+    shared[depths[:, :tree] == VALUES] = ~np.uint64(0)
+    return np.ascontiguousarray(marks).view("<u8")[:, :tree] & shared
+
+
+def _neighbours(component: np.ndarray, marks: np.ndarray, earlier: np.ndarray, least: int, most: int):
+    """Index pairs of one region: for each row its best matches in other components, and the hub.
+
+    Rows that also share an earlier region were compared there.
+    """
+    n = len(component)
+    if n == 2:
+        near = (component[0] != component[1] and np.count_nonzero(marks[0] == marks[1]) >= least
+                and not np.any((earlier[0] == earlier[1]) & (earlier[0] != 0)))
         return (np.array([0]), np.array([1])) if near else (np.zeros(0, int), np.zeros(0, int))
-    n = len(node)
     same = np.zeros((n, n), np.int32)
     step = max(1, 4_000_000 // (n * HASHES))
     for a in range(0, n, step):
         same[a:a + step] = np.count_nonzero(marks[a:a + step, None] == marks[None], axis=2)
+        part = earlier[a:a + step, None]
+        same[a:a + step][np.any((part == earlier[None]) & (part != 0), axis=2)] = 0
     same[(same < least) | (component[:, None] == component[None])] = 0
     hub = int(np.argmax(np.count_nonzero(same, axis=0)))
     to_hub = np.flatnonzero(same[:, hub])
@@ -132,10 +147,10 @@ def _neighbours(node: np.ndarray, component: np.ndarray, marks: np.ndarray, leas
 def _propose(least: int, most: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[np.ndarray] = []
-        for node, component, marks in _by_region(batches):
+        for tree, node, component, marks, depths in _by_region(batches):
             order = np.argsort(node)
-            node = node[order]
-            i, j = _neighbours(node, component[order], marks[order], least, most)
+            node, marks = node[order], marks[order]
+            i, j = _neighbours(component[order], marks, _earlier(marks, depths[order], int(tree[0])), least, most)
             if len(i):
                 found.append(np.stack([np.minimum(node[i], node[j]), np.maximum(node[i], node[j])]))
             if sum(x.shape[1] for x in found) > 50_000:
@@ -165,17 +180,18 @@ def _confirm(percent: int):
 
 
 def _regions(classes: DataFrame) -> DataFrame:
-    """``(region, node)`` of all regions with two classes or more and at most ``REGION_SIZE``.
+    """``(region, node, tree, depth)`` of all regions with two classes or more and at most ``REGION_SIZE``.
 
-    A larger region continues with the next value of its tree. Where the tree ends, the
-    classes agree in all of its values; they are dealt into parts that share one class.
+    ``depth`` is how many values of the tree the region shares. A larger region continues with the next
+    value. Where the tree ends, the classes agree in all of its values; they are dealt into parts that
+    share one class, and as they do not all meet, their depth is 0.
     """
     rows = classes.select("node", "marks", F.posexplode("regions").alias("tree", "region"))
     done = None
     for depth in range(DEPTH, VALUES + 1):
         sizes = rows.groupBy("region").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("anchor")).where("size > 1")
         sized = rows.select("node", "region", "tree").join(sizes, "region").checkpoint()
-        fits = sized.where(F.col("size") <= REGION_SIZE).select("region", "node")
+        fits = sized.where(F.col("size") <= REGION_SIZE).select("region", "node", "tree", F.lit(depth).alias("depth"))
         done = fits if done is None else done.union(fits)
         large = sized.where(F.col("size") > REGION_SIZE)
         if large.isEmpty():
@@ -184,14 +200,10 @@ def _regions(classes: DataFrame) -> DataFrame:
             rows = (large.join(classes.select("node", "marks"), "node")
                     .select("node", "marks", "tree", F.xxhash64("region", F.expr(f"substring(marks, tree * {VALUES} + {depth + 1}, 1)")).alias("region")))
     parts = F.ceil(F.col("size") / (REGION_SIZE // 2)).cast("int")
-    dealt = large.where("node <> anchor").select(F.xxhash64("region", F.pmod(F.xxhash64("node"), parts)).alias("region"), "node", "anchor")
-    return done.union(dealt.select("region", "node")).union(dealt.select("region", F.col("anchor").alias("node")).distinct())
-
-
-def _once(regions: DataFrame) -> DataFrame:
-    """Regions without those that hold the same classes as another, which would propose the same pairs."""
-    members = regions.groupBy("region").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("all"), F.min("node").alias("least"))
-    return regions.join(members.groupBy("n", "all", "least").agg(F.min("region").alias("region")), "region", "left_semi")
+    dealt = large.where("node <> anchor").select(
+        F.xxhash64("region", F.pmod(F.xxhash64("node"), parts)).alias("region"), "node", "anchor", "tree", F.lit(0).alias("depth"))
+    return (done.union(dealt.select("region", "node", "tree", "depth"))
+            .union(dealt.select("region", F.col("anchor").alias("node"), "tree", "depth").distinct()))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5, first_neighbours: int = 2) -> DataFrame:
@@ -213,9 +225,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
     classes = (described.where("node is not null and doc_id is not null")
                .groupBy("node").agg(F.min(F.struct("doc_id", "regions", "marks")).alias("least"))
                .select("node", "least.*").checkpoint())
-    regions = _once(_regions(classes)).join(classes.select("node", "marks"), "node").checkpoint()
-    nodes = regions.select("node").distinct()
-    texts = docs.join(classes.join(nodes, "node", "left_semi").select("doc_id"), "doc_id", "left_semi")
+    regions = _regions(classes)
+    depths = F.array(*(F.coalesce(F.max(F.when(F.col("tree") == t, F.col("depth"))), F.lit(0)).cast("byte") for t in range(TREES)))
+    members = regions.groupBy("node").agg(depths.alias("depths")).join(classes.select("node", "doc_id", "marks"), "node").checkpoint()
+    regions = regions.select("region", "tree", "node").join(members.drop("doc_id"), "node").checkpoint()
+    texts = docs.join(members.select("doc_id"), "doc_id", "left_semi")
     sets = (texts.mapInArrow(_full_sets(shingle_words), "node long, shingles binary")
             .groupBy("node").agg(F.min("shingles").alias("shingles")).checkpoint())
 
@@ -226,7 +240,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
     while True:
         rows = regions.withColumn("component", F.col("node")) if labels is None else (
             regions.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")))
-        pairs = (rows.select("region", "node", "component", "marks").repartition("region").sortWithinPartitions("region")
+        pairs = (rows.select("region", "tree", "node", "component", "marks", "depths").repartition("region").sortWithinPartitions("region")
                  .mapInArrow(_propose(least, most), "a long, b long").distinct())
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newslake.llm import licenses, main_text, quality, toxicity
+from newslake.llm import near_duplicates as near_duplicates_module
 from newslake.llm.exact_search import exact_top_k
 from newslake.llm.graph_search import nearest_neighbours
 from newslake.llm.mixing import mix_sources, source_targets
@@ -44,7 +45,7 @@ def _shingles(text):
     return {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
 
 
-def test_near_duplicates_match_all_pairs(spark, texts):
+def _components(texts):
     sets = [_shingles(t) for t in texts]
     root = list(range(len(sets)))
     for _ in sets:
@@ -53,13 +54,26 @@ def test_near_duplicates_match_all_pairs(spark, texts):
                 if a and 100 * len(a & sets[j]) >= 85 * len(a | sets[j]):
                     root[i] = root[j] = min(root[i], root[j])
         if all(root[r] == r for r in root):
-            break
+            return sets, root
+
+
+def test_near_duplicates_match_all_pairs(spark, texts):
+    sets, root = _components(texts)
     got = {r.doc_id: r for r in near_duplicates(_docs(spark, texts).withColumn("node", F.lit(1)), 85).collect()}
     assert [got[i].component_id for i in range(len(sets))] == root
     assert [got[i].n_shingles for i in range(len(sets))] == [len(s) for s in sets]
     assert all(r.kept == (r.doc_id == r.component_id) for r in got.values())
 
 
+def test_near_duplicates_in_regions_above_the_size_limit(spark, texts, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "REGION_SIZE", 12)
+    words = random.Random(4).choices(WORDS, k=300)
+    copies = [" ".join([*words[:i], "changed", *words[i + 1:]]) for i in range(0, 300, 5)]
+    docs = texts[:140] + copies
+    got = {r.doc_id: r.component_id for r in near_duplicates(_docs(spark, docs), 85).collect()}
+    assert [got[i] for i in range(len(docs))] == _components(docs)[1]
+
+
 def test_near_duplicates_of_odd_rows(spark):
     rows = spark.createDataFrame([(None, "a b c"), (4, "a b c"), (4, "a b c"), (9, "A b c")], "doc_id long, text string")
     got = near_duplicates(rows).collect()
