@@ -132,7 +132,7 @@ def _chain(budget: int):
     return run
 
 
-def _assign(budget: int, carry: list[str]):
+def _assign(budget: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_local")
         t = pdf["tokens"].to_numpy(dtype=np.int64)
@@ -152,9 +152,7 @@ def _assign(budget: int, carry: list[str]):
             j = int(nxt[j])
             if j < n:
                 starts[j] = 1
-        out = pdf[carry + ["tokens", "_mid"]].copy()
-        out["batch_id"] = batch + np.cumsum(starts)
-        return out
+        return pd.DataFrame({"_mid": pdf["_mid"], "batch_id": batch + np.cumsum(starts)})
     return run
 
 
@@ -185,13 +183,11 @@ def token_batches(records: DataFrame, order: list, budget: int = DEFAULT_BUDGET,
                  .applyInPandas(_summarize(budget), _SUMMARY_SCHEMA))
     entries = (summaries.withColumn("_all", F.lit(0)).groupBy("_all")
                .applyInPandas(_chain(budget), _ENTRY_SCHEMA))
-    out_schema = T.StructType([staged.schema[c] for c in carry] + [
-        T.StructField("tokens", T.LongType()), T.StructField("_mid", T.LongType()),
-        T.StructField("batch_id", T.LongType())])
-    assigned = (staged.join(F.broadcast(entries), "_part", "inner")
-                .groupBy("_part")
-                .applyInPandas(_assign(budget, carry), out_schema))
-    return assigned.withColumnRenamed("_mid", "seq").checkpoint(eager=True)
+    # Only positions and token counts are grouped; texts and other columns are joined back.
+    numbered = (staged.select("_part", "_local", "_mid", "tokens").join(F.broadcast(entries), "_part", "inner")
+                .groupBy("_part").applyInPandas(_assign(budget), "_mid long, batch_id long"))
+    return (staged.join(numbered, "_mid")
+            .select(*carry, "tokens", F.col("_mid").alias("seq"), "batch_id").checkpoint(eager=True))
 
 
 def batch_token_totals(batches: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ answers each with the top news cards found that way.
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -20,19 +22,27 @@ from newslake.operators import batching, search, vectors
 from newslake.schemas import DEFAULT_NAMESPACE, VECTOR_DIM
 
 
-def _embed_batches(embedder, dim: int):
+#: How often a batch is sent to the embedder before it counts as failed, and the first pause in seconds.
+EMBED_TRIES, EMBED_PAUSE = 3, 1.0
+
+
+def _embed_batches(embedder, dim: int, pause: float = EMBED_PAUSE):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         texts = pdf["content"].fillna("").tolist()
-        try:
-            vecs = [np.asarray(v, dtype=np.float32) for v in embedder(texts)]
-            if len(vecs) != len(texts) or any(len(v) != dim for v in vecs):
-                raise ValueError("embedder returned a wrong count or dimension")
-            return pd.DataFrame({"batch_id": pdf["batch_id"], "md5_id": pdf["md5_id"],
-                                 "embedding": vecs, "error": [None] * len(texts)})
-        except Exception as exc:
-            return pd.DataFrame({"batch_id": pdf["batch_id"], "md5_id": pdf["md5_id"],
-                                 "embedding": [None] * len(texts),
-                                 "error": [f"{type(exc).__name__}: {exc}"] * len(texts)})
+        vecs, error = [None] * len(texts), None
+        for attempt in range(EMBED_TRIES):
+            if attempt:
+                time.sleep(pause * 2 ** (attempt - 1))
+            try:
+                found = [np.asarray(v, dtype=np.float32) for v in embedder(texts)]
+                if len(found) != len(texts) or any(len(v) != dim for v in found):
+                    raise ValueError("embedder returned a wrong count or dimension")
+                vecs, error = found, None
+                break
+            except Exception as exc:
+                error = f"{type(exc).__name__}: {exc}"
+        return pd.DataFrame({"batch_id": pdf["batch_id"], "md5_id": pdf["md5_id"], "embedding": vecs,
+                             "error": [error] * len(texts)})
     return run
 
 
@@ -43,7 +53,7 @@ def vector_index_build(articles: DataFrame, index: vectors.VectorIndex, embedder
 
     Articles need an id and non-empty text. With no ``embedder`` the default feature
     hashing is applied as Spark expressions; a caller's embedder (texts to vectors)
-    runs once per batch, so a failure is confined to its batch.
+    runs per batch, up to three times, so a failure is confined to its batch.
     """
     valid = (articles.filter(F.col("md5_id").isNotNull() & F.col("content").isNotNull()
                              & (F.col("content") != ""))

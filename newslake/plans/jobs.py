@@ -185,7 +185,10 @@ def manifest_range(spark, data_dir):
 
 
 def backfill_plan(spark, data_dir):
-    return planning.backfill_plan(table(spark, data_dir, "listing_pages"), BACKFILL_START, BACKFILL_END)
+    """The plan; its download requests are written as JSON Lines below the checkpoint folder."""
+    plan = planning.backfill_plan(table(spark, data_dir, "listing_pages"), BACKFILL_START, BACKFILL_END)
+    planning.backfill_requests(plan).write.json(fresh_dir(spark, "backfill-requests"))
+    return plan
 
 
 def work_chunks(spark, data_dir):

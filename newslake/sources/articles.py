@@ -40,13 +40,13 @@ def keyed_json_export(articles: DataFrame, path: str, prefix_len: int = 2,
 
     Finding an id reads only its folder. Rows are range-partitioned by ``md5_id`` (and a
     hash of the rest, so a much-repeated id spreads over several tasks) which keeps the
-    number of files per folder small and the write parallel.
+    number of files per folder small and the write parallel. Without ``partitions`` the
+    session's shuffle settings decide the number of tasks.
     """
-    n = partitions or articles.sparkSession.sparkContext.defaultParallelism
-    spread = F.xxhash64(*ARTICLE_COLUMNS)
+    keys = ["md5_id", F.xxhash64(*ARTICLE_COLUMNS)]
     (articles.select(*ARTICLE_COLUMNS)
      .withColumn(KEY_PREFIX, F.substring("md5_id", 1, prefix_len))
-     .repartitionByRange(n, "md5_id", spread)
+     .repartitionByRange(*([partitions] if partitions else []), *keys)
      .write.mode("overwrite").partitionBy(KEY_PREFIX).json(path))
 
 
@@ -108,10 +108,9 @@ def batch_json_export(batched: DataFrame, path: str, partitions: int | None = No
     records into the files as they arrive, so no batch is ever held whole in memory.
     Returns ``batch_id, file_name, records``; files lie directly in ``path``.
     """
-    n = partitions or batched.sparkSession.sparkContext.defaultParallelism
     bound_arrow_batches(batched.sparkSession)
     ordered = (batched.select("batch_id", "seq", *ARTICLE_COLUMNS)
-               .repartition(n, "batch_id").sortWithinPartitions("batch_id", "seq"))
+               .repartition(*([partitions] if partitions else []), "batch_id").sortWithinPartitions("batch_id", "seq"))
     return ordered.mapInPandas(_batch_files(path), "batch_id long, file_name string, records long")
 
 

@@ -61,3 +61,8 @@ def test_frontier_numbering_has_no_global_window(tables):
     # The only window is the running sum over one count per partition.
     assert p.count("Window [") == 1
     assert "HashAggregate(keys=[_part" in p[p.index("Window ["):]
+
+
+def test_run_statistics_read_pages_once_without_a_join(tables):
+    p = plan(crawl.crawl_run_stats(crawl.crawl_outcomes(tables["fetched_pages"])))
+    assert p.count("FileScan") == 1 and "Join" not in p

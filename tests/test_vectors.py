@@ -1,9 +1,11 @@
 import datetime
 import os
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from newslake.operators import search, vectors
+from newslake.plans import indexing
 
 TS = datetime.datetime(2024, 1, 1)
 
@@ -162,3 +164,20 @@ def test_upsert_continues_after_a_stopped_write(spark, scratch):
         "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{scratch}/snapshot=2")
     index.upsert(ups.withColumn("id", F.lit("b")))
     assert sorted(r["id"] for r in index.current().collect()) == ["a", "b"]
+
+
+def test_embedding_is_tried_three_times():
+    calls = []
+
+    def embedder(texts, failures):
+        calls.append(len(texts))
+        if len(calls) <= failures:
+            raise OSError("busy")
+        return [[1.0, 0.0]] * len(texts)
+
+    batch = pd.DataFrame({"batch_id": [1, 1], "md5_id": ["a", "b"], "content": ["x", None]})
+    done = indexing._embed_batches(lambda t: embedder(t, 2), 2, pause=0)(batch)
+    assert len(calls) == 3 and done["error"].isna().all() and len(done["embedding"][1]) == 2
+    calls.clear()
+    failed = indexing._embed_batches(lambda t: embedder(t, 3), 2, pause=0)(batch)
+    assert len(calls) == 3 and set(failed["error"]) == {"OSError: busy"} and failed["embedding"].isna().all()
