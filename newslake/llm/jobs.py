@@ -39,7 +39,7 @@ def vector_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _vocabulary() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

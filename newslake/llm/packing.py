@@ -9,9 +9,8 @@ sequences whose lengths are powers of two, which need no padding.
 
 from __future__ import annotations
 
-import base64
 import functools
-import os
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -22,40 +21,35 @@ from pyspark.sql import functions as F
 
 from newslake.session import bound_arrow_batches
 
-#: How the public byte-level vocabularies split a text before merging bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Byte-level vocabularies never merge over these places: before a single space between two words.
+WORD_STARTS = re.compile(r"(?<=\S)(?= \S)")
 POOL_TOKENS = 4_000_000
-CACHED_WORDS = 400_000
+#: Words that a task remembers, and the longest of them.
+CACHED_WORDS, CACHED_LENGTH = 400_000, 32
 
 
 @functools.cache
 def token_encoder(path: str) -> Callable[[str], np.ndarray]:
-    """Text to token ids under the rank file ``path`` (at most 65,536 ids).
+    """Text to token ids under the byte-level ``tokenizers`` file ``path`` (at most 65,536 ids).
 
-    The split pattern always cuts before a single space between two words, so words are
-    encoded alone and remembered. Texts with other white space beside a space are encoded
-    whole.
+    Words are encoded one by one and remembered, which gives the ids of the whole text. A special
+    token's name in a text is ordinary text.
     """
-    import tiktoken
+    from tokenizers import Tokenizer
 
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encode = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
     known: dict[str, bytes] = {}
 
-    def piece(word: str) -> bytes:
-        if len(known) >= CACHED_WORDS:
-            known.clear()
-        ids = known[word] = np.array(encode(word), np.uint16).tobytes()
+    def encode(word: str) -> bytes:
+        ids = np.array(tokenizer.encode(word, add_special_tokens=False).ids, np.uint16).tobytes()
+        if len(word) <= CACHED_LENGTH:
+            if len(known) >= CACHED_WORDS:
+                known.clear()
+            known[word] = ids
         return ids
 
-    def ids(text: str) -> np.ndarray:
-        first, *words = text.split(" ")
-        if all(words) and first and not first[-1].isspace() and not any(w[0].isspace() or w[-1].isspace() for w in words if not w.isalnum()):
-            found = [known.get(w) or piece(w) for w in map(" ".__add__, words)]
-            return np.frombuffer(np.array(encode(first), np.uint16).tobytes() + b"".join(found), np.uint16)
-        return np.array(encode(text), np.uint16)
-    return ids
+    return lambda text: np.frombuffer(b"".join([known.get(w) or encode(w) for w in WORD_STARTS.split(text)]), np.uint16)
 
 
 def assign(lengths: np.ndarray, length: int) -> tuple[list[tuple[int, int, int, int, int]], list[tuple[int, int, int]]]:
@@ -154,7 +148,7 @@ def _pack(path: str, length: int, end: int):
 def pack_documents(docs: DataFrame, vocabulary: str, length: int = 2048, end: int = 1) -> DataFrame:
     """Pieces of ``docs(doc_id, text)`` in sequences of at most ``length`` tokens.
 
-    ``vocabulary`` is a byte-pair rank file that every executor can read; each document is
+    ``vocabulary`` is a ``tokenizers`` file that every executor can read; each document is
     its ids followed by ``end``, so a null or empty text is that one id. Returns one row per
     piece: ``doc_id``, ``start`` (ids of its document before it), ``length``, ``ids`` (little-endian
     unsigned 32-bit values), ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence. Every

@@ -173,7 +173,7 @@ def test_packing_is_a_round_trip(spark, texts):
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     odd = [*texts, "two  spaces \n and more ", " lead", "it's 12 o'clock!\n\n\nx"]
     pieces, sequences = collections.defaultdict(dict), collections.defaultdict(list)
-    for r in pack_documents(_docs(spark, odd), os.path.join(folder, "byte_bpe_50k.tiktoken")).collect():
+    for r in pack_documents(_docs(spark, odd), os.path.join(folder, "byte_bpe_50k.json")).collect():
         assert r.length == len(r.ids) // 4 and zlib.crc32(r.ids)
         pieces[r.doc_id][r.start] = r.ids
         sequences[r.sequence_id].append((r.offset, r.length))
