@@ -117,6 +117,27 @@ def articles_missing_vectors(articles: DataFrame, index: DataFrame,
     return with_text.join(indexed, "md5_id", "left_anti")
 
 
+def vector_text_states(index: DataFrame, articles: DataFrame) -> DataFrame:
+    """``namespace, id, state`` of every vector: did its article's text change after it was embedded?
+
+    ``index`` has ``namespace``, ``id`` and ``updated_at``. The latest text up to ``updated_at`` is compared with the
+    latest of all: ``changed``, ``unchanged``, or ``unknown`` without a text up to then.
+    """
+    texts = (articles.filter(F.col("content") != "").groupBy(F.col("md5_id").alias("id"), "scraped_at")
+             .agg(F.max("content").alias("content")))
+    text = F.struct("scraped_at", "content")
+    compared = (index.select("namespace", "id", "updated_at").join(texts, "id", "left").groupBy("namespace", "id")
+                .agg(F.max(text).alias("now"), F.max(F.when(F.col("scraped_at") <= F.col("updated_at"), text)).alias("embedded")))
+    return compared.select("namespace", "id", F.when(F.col("embedded").isNull(), "unknown")
+                           .when(F.col("embedded.content") == F.col("now.content"), "unchanged").otherwise("changed").alias("state"))
+
+
+def vector_index_drift(states: DataFrame) -> DataFrame:
+    """Vectors per namespace, and how many of them have a changed, unchanged or unknown text."""
+    return states.groupBy("namespace").agg(
+        F.count(F.lit(1)).alias("vectors"), *[F.count_if(F.col("state") == s).alias(s) for s in ("changed", "unchanged", "unknown")])
+
+
 # --- embeddings ------------------------------------------------------------------------
 
 #: Word pattern of the default embedder: runs of letters and digits.
@@ -192,3 +213,26 @@ SELECT DISTINCT md5_id FROM scraped_articles a
 WHERE content IS NOT NULL AND content <> ''
   AND NOT EXISTS (SELECT 1 FROM ({VECTOR_UPSERT_SQL}) v WHERE v.namespace = 'ns1' AND v.id = a.md5_id)
 """
+
+VECTOR_INDEX_DRIFT_SQL = """
+WITH vectors AS (
+  SELECT namespace, id, updated_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY namespace, id
+                                 ORDER BY version DESC, updated_at DESC, embedding DESC) AS r
+    FROM article_vectors
+    WHERE namespace IS NOT NULL AND id IS NOT NULL AND embedding IS NOT NULL AND len(embedding) = 1536)
+  WHERE r = 1),
+texts AS (
+  SELECT namespace, id, scraped_at <= updated_at AS before,
+         row_number() OVER (PARTITION BY namespace, id, scraped_at <= updated_at ORDER BY scraped_at DESC, content DESC) AS r,
+         content
+  FROM vectors JOIN scraped_articles ON md5_id = id WHERE content <> ''),
+latest AS (
+  SELECT namespace, id, max(content) FILTER (before) AS embedded, max(content) FILTER (NOT before) AS later
+  FROM texts WHERE r = 1 GROUP BY ALL)
+SELECT namespace, count(*) AS vectors,
+       count(*) FILTER (embedded IS NOT NULL AND later IS NOT NULL AND later <> embedded) AS changed,
+       count(*) FILTER (embedded IS NOT NULL AND (later IS NULL OR later = embedded)) AS unchanged,
+       count(*) FILTER (embedded IS NULL) AS unknown
+FROM vectors LEFT JOIN latest USING (namespace, id) GROUP BY namespace
+"""

@@ -247,6 +247,11 @@ def crawl_run_stats(spark, data_dir):
     return crawl.crawl_run_stats(crawl.crawl_outcomes(_pages(spark, data_dir)))
 
 
+def crawl_ledger_history(spark, data_dir):
+    from newslake.operators import crawl
+    return crawl.crawl_ledger_history(crawl.crawl_outcomes(_pages(spark, data_dir)))
+
+
 def pending_urls(spark, data_dir):
     from newslake.operators import crawl
     return crawl.pending_urls(table(spark, data_dir, "url_queue"),
@@ -330,6 +335,17 @@ def articles_missing_vectors(spark, data_dir):
     return vectors.articles_missing_vectors(_articles(spark, data_dir), _index(spark, data_dir))
 
 
+def vector_index_drift(spark, data_dir):
+    """Counts per namespace; the changed vectors are listed as Parquet below the checkpoint folder."""
+    from newslake.operators import vectors
+    index, _ = vectors.merge_vectors(None, table(spark, data_dir, "article_vectors"))
+    folder = fresh_dir(spark, "vector-drift")
+    vectors.vector_text_states(index, _articles(spark, data_dir)).write.parquet(f"{folder}/states")
+    states = spark.read.parquet(f"{folder}/states")
+    states.filter("state = 'changed'").select("namespace", "id").orderBy("namespace", "id").write.parquet(f"{folder}/changed")
+    return vectors.vector_index_drift(states)
+
+
 def knn_cosine(spark, data_dir):
     from newslake.operators import search
     return search.knn_cosine(_index(spark, data_dir), table(spark, data_dir, "questions"))
