@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from newslake.session import bound_arrow_batches
 
-#: Byte-level vocabularies never merge over these places: before a single space between two words.
-WORD_STARTS = re.compile(r"(?<=\S)(?= \S)")
+#: Byte-level vocabularies never merge over these places: from a character to white space, from a letter to punctuation.
+CUTS = re.compile(r"(?<=\S)(?=[ \t\r\n])|(?<=[A-Za-z])(?=[!-/:-@\[-`{-~])")
 POOL_TOKENS = 4_000_000
 #: Words that a task remembers, and the longest of them.
 CACHED_WORDS, CACHED_LENGTH = 400_000, 32
@@ -49,7 +49,7 @@ def token_encoder(path: str) -> Callable[[str], np.ndarray]:
             known[word] = ids
         return ids
 
-    return lambda text: np.frombuffer(b"".join([known.get(w) or encode(w) for w in WORD_STARTS.split(text)]), np.uint16)
+    return lambda text: np.frombuffer(b"".join([known.get(w) or encode(w) for w in CUTS.split(text)]), np.uint16)
 
 
 def assign(lengths: np.ndarray, length: int) -> tuple[list[tuple[int, int, int, int, int]], list[tuple[int, int, int]]]:
