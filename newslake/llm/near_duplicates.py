@@ -3,10 +3,11 @@
 A document is its set of word shingles. Documents with equal sets form one class first, so
 large groups of exact copies become one row. Each class gets sixteen sorted orders of its
 signature (the trees of the forest). A region is a run of one order that shares the first
-four values; regions that are still large are followed deeper, value by value, until they
-fit a bounded size. Within a region every class proposes the neighbours that agree with it
-best, and a link counts only after the full shingle sets confirm it. Two classes that share
-regions of several trees are compared in the first of them only.
+four values; regions that are still large are followed deeper, value by value and on through
+the values of the other trees, until they fit a bounded size. Within a region every class
+proposes the neighbours that agree with it best, and a link counts only after the full shingle
+sets confirm it. Two classes that share regions of several trees are compared in the first of
+them only.
 
 Proposals are repeated between the components found so far, with more neighbours each
 time, until a pass confirms no new link. Work per class and region is bounded, so a group
@@ -28,11 +29,16 @@ from newslake.session import bound_arrow_batches, checkpoint_root
 
 TREES, VALUES, DEPTH = 16, 8, 4
 HASHES = TREES * VALUES
+#: How many further values a large region is followed at a time.
+STEP = 12
 #: Most classes that one region compares at once.
 REGION_SIZE = 2000
 _seeds = np.random.default_rng(7)
 _XOR = _seeds.integers(0, 2**63, HASHES, dtype=np.uint64)
 _TIMES = _seeds.integers(0, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Each tree's order of all values: first its own, then those of the others in an order of its own.
+_ORDERS = np.stack([np.append(np.arange(t * VALUES, (t + 1) * VALUES), _seeds.permutation(np.delete(np.arange(HASHES), np.s_[t * VALUES:(t + 1) * VALUES])))
+                    for t in range(TREES)])
 
 
 def _sets(block: Block, size: int) -> list[np.ndarray]:
@@ -115,7 +121,15 @@ def _earlier(marks: np.ndarray, depths: np.ndarray, tree: int) -> np.ndarray:
     """The region of every row in each tree before ``tree``, as the values it shares there; 0 for none."""
     shared = (np.uint64(1) << (np.uint64(8) * np.minimum(depths[:, :tree], 7).astype(np.uint64))) - np.uint64(1)
     shared[depths[:, :tree] == VALUES] = ~np.uint64(0)
-    return np.ascontiguousarray(marks).view("<u8")[:, :tree] & shared
+    found = np.ascontiguousarray(marks).view("<u8")[:, :tree] & shared
+    for t in range(tree):
+        for depth in np.unique(depths[depths[:, t] > VALUES, t]):
+            rows = np.flatnonzero(depths[:, t] == depth)
+            key = np.zeros(len(rows), np.uint64)
+            for place in _ORDERS[t, :depth]:
+                key = mix(key ^ marks[rows, place]) + np.uint64(1)
+            found[rows, t] = key
+    return found
 
 
 def _neighbours(component: np.ndarray, marks: np.ndarray, earlier: np.ndarray, least: int, most: int):
@@ -179,31 +193,46 @@ def _confirm(percent: int):
     return run
 
 
+def _dealt(large: DataFrame) -> DataFrame:
+    """Each large region in parts that share one class, dealt differently in each tree.
+
+    So all meet that class. As they do not all meet each other, the depth is 0.
+    """
+    anchors = large.groupBy("region").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("anchor"))
+    parts = F.ceil(F.col("size") / (REGION_SIZE // 2)).cast("int")
+    dealt = large.join(anchors, "region").where("node <> anchor").select(
+        F.xxhash64("region", F.pmod(F.xxhash64("node", "tree"), parts)).alias("region"), "node", "anchor", "tree", F.lit(0).alias("depth"))
+    return (dealt.select("region", "node", "tree", "depth")
+            .union(dealt.select("region", F.col("anchor").alias("node"), "tree", "depth").distinct()))
+
+
 def _regions(classes: DataFrame) -> DataFrame:
-    """``(region, node, tree, depth)`` of all regions with two classes or more and at most ``REGION_SIZE``.
+    """``(region, node, tree, depth)`` of all regions with two classes or more and at most about ``REGION_SIZE``.
 
-    ``depth`` is how many values of the tree the region shares. A larger region continues with the next
-    value. Where the tree ends, the classes agree in all of its values; they are dealt into parts that
-    share one class, and as they do not all meet, their depth is 0.
+    ``depth`` is how many values of the tree's order the region shares. A larger region is split by the
+    next values, for each class up to the first depth that fits. A class whose next value is its own would
+    then meet nobody, so large regions are also dealt into parts.
     """
-    rows = classes.select("node", "marks", F.posexplode("regions").alias("tree", "region"))
-    done = None
-    for depth in range(DEPTH, VALUES + 1):
-        sizes = rows.groupBy("region").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("anchor")).where("size > 1")
-        sized = rows.select("node", "region", "tree").join(sizes, "region").checkpoint()
-        fits = sized.where(F.col("size") <= REGION_SIZE).select("region", "node", "tree", F.lit(depth).alias("depth"))
-        done = fits if done is None else done.union(fits)
-        large = sized.where(F.col("size") > REGION_SIZE)
+    rows = classes.select("node", F.posexplode("regions").alias("tree", "region"))
+    sizes = rows.groupBy("region").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    sized = rows.join(sizes, "region").checkpoint()
+    done = sized.where(F.col("size") <= REGION_SIZE).select("region", "node", "tree", F.lit(DEPTH).alias("depth"))
+    large = sized.where(F.col("size") > REGION_SIZE).select("node", "tree", "region")
+    for depth in range(DEPTH, HASHES - STEP + 1, STEP):
         if large.isEmpty():
             return done
-        if depth < VALUES:
-            rows = (large.join(classes.select("node", "marks"), "node")
-                    .select("node", "marks", "tree", F.xxhash64("region", F.expr(f"substring(marks, tree * {VALUES} + {depth + 1}, 1)")).alias("region")))
-    parts = F.ceil(F.col("size") / (REGION_SIZE // 2)).cast("int")
-    dealt = large.where("node <> anchor").select(
-        F.xxhash64("region", F.pmod(F.xxhash64("node"), parts)).alias("region"), "node", "anchor", "tree", F.lit(0).alias("depth"))
-    return (done.union(dealt.select("region", "node", "tree", "depth"))
-            .union(dealt.select("region", F.col("anchor").alias("node"), "tree", "depth").distinct()))
+        done = done.union(_dealt(large))
+        places = F.array(*(F.lit((order[depth:depth + STEP] + 1).tolist()) for order in _ORDERS))[F.col("tree")]
+        values = F.transform(places, lambda place: F.substring(F.col("marks"), place, F.lit(1)))
+        deeper = (large.join(classes.select("node", "marks"), "node").select("node", "tree", "region", values.alias("values"))
+                  .select("node", "tree", F.posexplode(F.array(*(F.xxhash64("region", F.slice("values", 1, n + 1)) for n in range(STEP)))).alias("step", "region")))
+        sizes = deeper.groupBy("region").agg(F.count(F.lit(1)).alias("size"))
+        split = (deeper.join(sizes, "region").groupBy("node", "tree")
+                 .agg(F.min(F.when(F.col("size") <= REGION_SIZE, F.struct("step", "region", "size"))).alias("fits"),
+                      F.max(F.struct("step", "region")).alias("last")).checkpoint())
+        done = done.union(split.where("fits.size > 1").select("fits.region", "node", "tree", F.col("fits.step") + depth + 1))
+        large = split.where("fits is null").select("node", "tree", "last.region")
+    return done.union(_dealt(large))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5, first_neighbours: int = 2) -> DataFrame:

@@ -74,6 +74,22 @@ def test_near_duplicates_in_regions_above_the_size_limit(spark, texts, monkeypat
     assert [got[i] for i in range(len(docs))] == _components(docs)[1]
 
 
+def test_pairs_in_a_large_family_below_the_threshold_share_a_region(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "REGION_SIZE", 12)
+    rnd = random.Random(8)
+    slots = [[" ".join(rnd.choices(WORDS, k=12)) for _ in range(2)] for _ in range(40)]
+    family = [[rnd.random() < 0.05 for _ in slots] for _ in range(600)]
+    family += [[not picks[0], not picks[1], *picks[2:]] for picks in family[:60]]
+    docs = _docs(spark, [" ".join(slot[pick] for slot, pick in zip(slots, picks, strict=True)) for picks in family])
+    classes = docs.select("doc_id", "text").mapInArrow(
+        near_duplicates_module._describe(5), "doc_id long, n_shingles long, node long, regions array<long>, marks binary").checkpoint()
+    distinct = classes.dropDuplicates(["node"])
+    regions = collections.defaultdict(set)
+    for r in near_duplicates_module._regions(distinct).join(classes, "node").select("doc_id", "region").collect():
+        regions[r.doc_id].add(r.region)
+    assert [i for i in range(60) if not regions[i] & regions[600 + i]] == []
+
+
 def test_near_duplicates_of_odd_rows(spark):
     rows = spark.createDataFrame([(None, "a b c"), (4, "a b c"), (4, "a b c"), (9, "A b c")], "doc_id long, text string")
     got = near_duplicates(rows).collect()
