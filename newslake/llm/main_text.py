@@ -31,12 +31,12 @@ ao com da das do dos e em mais não na nas o os ou um uma
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>|[^<]+|<""", re.S)
 ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 #: Elements whose content is not markup and never text of the page.
-RAW = frozenset("script style noscript template textarea title iframe svg math select option object".split())
+RAW = frozenset("script style noscript template textarea title iframe svg math object".split())
 #: Elements that end a block but hold no others open: their end tags are often missing.
 BREAKS = frozenset("p li h1 h2 h3 h4 h5 h6 hr dt dd tr pre blockquote address figcaption caption option".split())
-CONTAINERS = frozenset("html body div section article main nav header footer aside form menu ul ol dl table tbody thead tfoot figure details dialog fieldset center".split())
+CONTAINERS = frozenset("html body div section article main nav header footer aside form menu ul ol dl table tbody thead tfoot figure details dialog fieldset center select datalist".split())
 CELLS = frozenset("br td th".split())
-FURNITURE = frozenset("nav footer aside form menu dialog fieldset".split())
+FURNITURE = frozenset("nav footer aside form menu dialog fieldset select datalist".split())
 ROLES = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|byline|comments?|contentinfo|cookies?|consent|disclaimer|disqus|footer|header|masthead|menu|
     modal|nav|navbar|navigation|newsletter|notices?|pagination|paywall|popup|promo\w*|recommend\w*|related|replies|respond|search|share|sharing|sidebar|skip|
     social|sponsor\w*|subscribe|subscription|tags|toolbar|widget)(?:$|[\s_-])""", re.I | re.X)
