@@ -37,9 +37,13 @@ BREAKS = frozenset("p li h1 h2 h3 h4 h5 h6 hr dt dd tr pre blockquote address fi
 CONTAINERS = frozenset("html body div section article main nav header footer aside form menu ul ol dl table tbody thead tfoot figure details dialog fieldset center select datalist".split())
 CELLS = frozenset("br td th".split())
 FURNITURE = frozenset("nav footer aside form menu dialog fieldset select datalist".split())
-ROLES = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|byline|comments?|contentinfo|cookies?|consent|disclaimer|disqus|footer|header|masthead|menu|
+MENUS = frozenset("nav header footer menu".split())
+_ROLE = r"""(?:ads?|advert\w*|banner|breadcrumbs?|byline|comments?|contentinfo|cookies?|consent|disclaimer|disqus|footer|header|masthead|menu|
     modal|nav|navbar|navigation|newsletter|notices?|pagination|paywall|popup|promo\w*|recommend\w*|related|replies|respond|search|share|sharing|sidebar|skip|
-    social|sponsor\w*|subscribe|subscription|tags|toolbar|widget)(?:$|[\s_-])""", re.I | re.X)
+    social|sponsor\w*|subscribe|subscription|tags|toolbar|widget)"""
+_BESIDE = r"(?:site|page|main|post|entry|article|top|bottom|left|right|primary|secondary|area|bar|box|buttons?|form|icons?|inline|links?|list|posts|section|signup|slot|unit|\d+)"
+#: Classes, ids and roles made up of words for furniture only: "has-sidebar" marks what stands beside a sidebar.
+ROLES = re.compile(rf"(?:^|\s)(?:{_BESIDE}[_-]+)*{_ROLE}(?:[_-]+(?:{_ROLE}|{_BESIDE}))*(?:$|\s)", re.I | re.X)
 
 LONG, SHORT = 140, 60
 LINKED, STOPPED = 0.5, 0.2
@@ -49,7 +53,7 @@ LINKED, STOPPED = 0.5, 0.2
 class TextBlock:
     text: str
     linked: float  # part of the characters that lie in links
-    article: bool
+    article: int  # 0 outside articles, else 1 and one more for each piece of furniture around the article
 
 
 def text_blocks(page: str) -> list[TextBlock]:
@@ -58,14 +62,14 @@ def text_blocks(page: str) -> list[TextBlock]:
     parts: list[str] = []
     in_links = 0
     link = False
-    open_: list[tuple[str, bool, bool]] = []  # element, whether it is furniture, whether it is article text
+    open_: list[tuple[str, bool, int]] = []  # element, whether it is furniture, its text's ``article``
     at = 0
 
     def close() -> None:
         nonlocal in_links, parts
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append(TextBlock(text, min(1.0, in_links / len(text)), bool(open_) and open_[-1][2]))
+            blocks.append(TextBlock(text, min(1.0, in_links / len(text)), open_[-1][2] if open_ else 0))
         parts, in_links = [], 0
 
     while match := TOKEN.match(page, at):
@@ -98,15 +102,16 @@ def text_blocks(page: str) -> list[TextBlock]:
                 if name in names:
                     del open_[len(names) - 1 - names[::-1].index(name):]
                 continue
-            article = bool(open_) and open_[-1][2]
+            article = open_[-1][2] if open_ else 0
             own = " ".join(v.strip("\"'") for _, v in ATTRIBUTE.findall(attributes))
             if name in ("article", "main"):
                 # An article within a menu or header means that an end tag is missing.
-                hidden = any(h and o not in ("nav", "header", "footer", "menu") for o, h, _ in open_)
-                article = not hidden
+                # Within other furniture it counts where the page has no better one.
+                within = [h and o not in MENUS for o, h, _ in open_]
+                hidden, article = False, 1 + sum(h and not before for before, h in zip([False, *within], within, strict=False))
             elif name not in ("html", "body"):
                 hidden = hidden or name in FURNITURE or name == "header" and not article or bool(ROLES.search(own))
-            open_.append((name, hidden, article and not hidden))
+            open_.append((name, hidden, 0 if hidden else article))
     close()
     return blocks
 
@@ -114,8 +119,8 @@ def text_blocks(page: str) -> list[TextBlock]:
 def main_text(page: str | None) -> str:
     """The article of one page, its blocks joined by empty lines; empty if there is none."""
     blocks = text_blocks(page or "")
-    if any(b.article for b in blocks):
-        blocks = [b for b in blocks if b.article]
+    best = min((b.article for b in blocks if b.article), default=0)
+    blocks = [b for b in blocks if b.article == best]
     labels: list[bool | None] = []
     for block in blocks:
         words = block.text.lower().split()

@@ -10,3 +10,11 @@ def test_options_without_end_tags_hide_only_their_list():
     assert main_text(page) == LONG
     assert main_text(f"<article><select><option>One</select><p>{LONG}</p></article>") == LONG
     assert main_text(f"<div><select><option>One</div><article><p>{LONG}</article>") == LONG
+
+
+def test_wrappers_named_after_furniture_keep_their_article():
+    for name in ("content-sidebar-wrap", "has-sidebar", "with-header", "sidebar"):
+        assert main_text(f'<div class="{name}"><main><p>{LONG}</main></div>') == LONG
+        assert main_text(f'<div class="{name}"><main><p>{LONG}<div id="comments"><article>Nice!</article></div></main></div>') == LONG
+    assert main_text(f'<div class="has-sidebar"><p>{LONG * 2}</p></div>') == LONG * 2
+    assert main_text(f'<article><p>{LONG}<div class="share-buttons">Share</div></article><div class="related-posts"><article>Other</article></div>') == LONG
