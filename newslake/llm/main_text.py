@@ -3,7 +3,8 @@
 A page becomes a list of text blocks. Structure removes what is never article text: menus,
 footers, forms, scripts, adverts, notices, comment sections. The first pass decides the other
 blocks by link density, length and the density of stop words. Blocks too short to judge
-then take the label of the nearest decided neighbour.
+then take the label of the nearest decided neighbour. Where no block is good by these rules,
+link density and length alone decide.
 """
 
 from __future__ import annotations
@@ -121,18 +122,29 @@ def main_text(page: str | None) -> str:
     blocks = text_blocks(page or "")
     best = min((b.article for b in blocks if b.article), default=0)
     blocks = [b for b in blocks if b.article == best]
+    words = [[w.strip(".,;:!?\"'()") for w in block.text.lower().split()] for block in blocks]
+    stops = [sum(w in STOP_WORDS for w in own) for own in words]
+    plain = [i for i, block in enumerate(blocks) if block.linked <= LINKED]
+    # Whether the page is in a language that the stop words cover.
+    known = sum(stops[i] for i in plain) >= STOPPED / 2 * sum(len(words[i]) for i in plain)
     labels: list[bool | None] = []
-    for block in blocks:
-        words = block.text.lower().split()
-        stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
+    for block, own, n in zip(blocks, words, stops, strict=True):
         if block.linked > LINKED:
             labels.append(None if block.article and len(block.text) < SHORT else False)
-        elif block.article or len(block.text) >= LONG and stops >= STOPPED:
+        elif block.article or len(block.text) >= LONG and n >= STOPPED * len(own):
             labels.append(True)
         elif len(block.text) < LONG:
             labels.append(None)
         else:
-            labels.append(stops >= STOPPED / 2)
+            labels.append(not known or n >= STOPPED / 2 * len(own))
+    if not any(labels):
+        # A page of short paragraphs: links and length alone decide.
+        for least in (SHORT, 1):
+            good = [i for i in plain if len(blocks[i].text) >= least]
+            if good:
+                for i in good:
+                    labels[i] = True
+                break
     decided = [i for i, label in enumerate(labels) if label is not None]
     before = after = 0
     kept = []

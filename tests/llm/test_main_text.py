@@ -18,3 +18,12 @@ def test_wrappers_named_after_furniture_keep_their_article():
         assert main_text(f'<div class="{name}"><main><p>{LONG}<div id="comments"><article>Nice!</article></div></main></div>') == LONG
     assert main_text(f'<div class="has-sidebar"><p>{LONG * 2}</p></div>') == LONG * 2
     assert main_text(f'<article><p>{LONG}<div class="share-buttons">Share</div></article><div class="related-posts"><article>Other</article></div>') == LONG
+
+
+def test_pages_of_short_paragraphs_or_other_languages_have_a_text():
+    menu = "<div><a href=a>Home</a> <a href=b>News of the day and more</a></div>"
+    short = ["The river rose in the night, and the people went to the hills.", "They took their animals.", "The water fell after two days, and they came home to the town."]
+    russian = ["Ночью река поднялась, и жители города ушли в горы вместе со своими животными, как делали и в прежние годы. " * 2, "Вода спала."]
+    chinese = ["夜里河水上涨，镇上的人们带着牲畜上山去了。", "两天后水退了。"]
+    for paragraphs in (short, russian, chinese):
+        assert main_text(menu + "".join(f"<p>{p}</p>" for p in paragraphs)) == "\n\n".join(p.strip() for p in paragraphs)
