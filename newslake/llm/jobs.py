@@ -7,8 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newslake.llm.bytepairs import decode_texts, encode_texts
 from newslake.llm.exact_search import exact_top_k
+from newslake.llm.filter_audit import audit_filters
 from newslake.llm.graph_search import nearest_neighbours
+from newslake.llm.infilling import fill_in_middle, original_text
 from newslake.llm.licenses import scan_licenses
 from newslake.llm.main_text import extract_main_text
 from newslake.llm.mixing import mix_sources
@@ -83,3 +86,22 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     scored = score_toxicity(docs, fit_toxicity(docs, _table(spark, data_dir, "labels")))
     return scored.select("doc_id", "toxicity.*").withColumn("rejected", F.col("toxic") >= 0.5)
+
+
+def filled_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for infilling, with checksums of the result and of the text rebuilt from it."""
+    return fill_in_middle(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(original_text(), 256).alias("restored_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five corpus filters remove in each order of applying them, per source."""
+    return audit_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checksums of every document's token ids and of the text decoded from them."""
+    encoded = encode_texts(_table(spark, data_dir, "documents"), _vocabulary()).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), "ids")
+    return decode_texts(encoded, _vocabulary()).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))

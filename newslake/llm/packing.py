@@ -9,9 +9,7 @@ sequences whose lengths are powers of two, which need no padding.
 
 from __future__ import annotations
 
-import functools
-import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,37 +17,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newslake.llm.bytepairs import vocabulary
 from newslake.session import bound_arrow_batches
 
-#: Byte-level vocabularies never merge over these places: from a character to white space, from a letter to punctuation.
-CUTS = re.compile(r"(?<=\S)(?=[ \t\r\n])|(?<=[A-Za-z])(?=[!-/:-@\[-`{-~])")
 POOL_TOKENS = 4_000_000
-#: Words that a task remembers, and the longest of them.
-CACHED_WORDS, CACHED_LENGTH = 400_000, 32
-
-
-@functools.cache
-def token_encoder(path: str) -> Callable[[str], np.ndarray]:
-    """Text to token ids under the byte-level ``tokenizers`` file ``path`` (at most 65,536 ids).
-
-    Words are encoded one by one and remembered, which gives the ids of the whole text. A special
-    token's name in a text is ordinary text.
-    """
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    known: dict[str, bytes] = {}
-
-    def encode(word: str) -> bytes:
-        ids = np.array(tokenizer.encode(word, add_special_tokens=False).ids, np.uint16).tobytes()
-        if len(word) <= CACHED_LENGTH:
-            if len(known) >= CACHED_WORDS:
-                known.clear()
-            known[word] = ids
-        return ids
-
-    return lambda text: np.frombuffer(b"".join([known.get(w) or encode(w) for w in CUTS.split(text)]), np.uint16)
 
 
 def assign(lengths: np.ndarray, length: int) -> tuple[list[tuple[int, int, int, int, int]], list[tuple[int, int, int]]]:
@@ -97,7 +68,7 @@ def assign(lengths: np.ndarray, length: int) -> tuple[list[tuple[int, int, int,
 
 def _pack(path: str, length: int, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = token_encoder(path)
+        words = vocabulary(path)
         base = TaskContext.get().partitionId() << 36
         made = 0
         pool: list[tuple[int | None, int, int, np.ndarray]] = []  # doc_id, ids before, ids of the document, ids
@@ -109,7 +80,7 @@ def _pack(path: str, length: int, end: int):
                     "doc_id": pa.array([p[0] for p in part], pa.int64()),
                     "start": pa.array([p[1] + p[4] for p in part], pa.int64()),
                     "length": pa.array([p[5] for p in part], pa.int64()),
-                    "ids": pa.array([p[3][p[4]:p[4] + p[5]].astype("<u4").tobytes() for p in part], pa.binary()),
+                    "ids": pa.array([p[3][p[4]:p[4] + p[5]].tobytes() for p in part], pa.binary()),
                     "doc_tokens": pa.array([p[2] for p in part], pa.int64()),
                     "sequence_id": pa.array([base + made + p[6] for p in part], pa.int64()),
                     "offset": pa.array([p[7] for p in part], pa.int64())})
@@ -123,8 +94,9 @@ def _pack(path: str, length: int, end: int):
 
         tokens = 0
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = np.append(encode(text.as_py() or ""), np.uint16(end))
+            encoded, starts = words.encode(batch.column("text"))
+            for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), starts[:-1].tolist(), starts[1:].tolist(), strict=True):
+                ids = np.append(encoded[a:b], np.uint32(end))
                 pool.append((doc_id, 0, len(ids), ids))
                 tokens += len(ids)
                 if tokens >= POOL_TOKENS:
@@ -145,10 +117,10 @@ def _pack(path: str, length: int, end: int):
     return run
 
 
-def pack_documents(docs: DataFrame, vocabulary: str, length: int = 2048, end: int = 1) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary_path: str, length: int = 2048, end: int = 1) -> DataFrame:
     """Pieces of ``docs(doc_id, text)`` in sequences of at most ``length`` tokens.
 
-    ``vocabulary`` is a ``tokenizers`` file that every executor can read; each document is
+    ``vocabulary_path`` is a byte-level ``tokenizers`` file that every executor can read; each document is
     its ids followed by ``end``, so a null or empty text is that one id. Returns one row per
     piece: ``doc_id``, ``start`` (ids of its document before it), ``length``, ``ids`` (little-endian
     unsigned 32-bit values), ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence. Every
@@ -157,5 +129,5 @@ def pack_documents(docs: DataFrame, vocabulary: str, length: int = 2048, end: in
     """
     bound_arrow_batches(docs.sparkSession, 16 << 20)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        _pack(vocabulary, length, end),
+        _pack(vocabulary_path, length, end),
         "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
