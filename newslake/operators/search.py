@@ -121,6 +121,17 @@ def knn_cosine(index: DataFrame, questions: DataFrame, dim: int = VECTOR_DIM,
     return _rank(hits, qs.select("question_id", "k"))
 
 
+def byte_codes(embedding: str) -> F.Column:
+    """Each value as a signed byte relative to the vector's largest; null for zero vectors.
+
+    The largest value enters as the only element of an array, so it is found once per vector and not
+    once per value.
+    """
+    largest = F.array(F.nullif(F.array_max(F.transform(embedding, F.abs)), F.lit(0.0).cast("float")))
+    return F.get(F.transform(largest, lambda m: F.when(m.isNotNull(), F.transform(
+        embedding, lambda x: F.round(x / m * 127).cast("tinyint")))), F.lit(0))
+
+
 def ann_search(index: DataFrame, questions: DataFrame, dim: int = VECTOR_DIM,
                default_k: int = DEFAULT_K, candidates: int = 8) -> DataFrame:
     """Approximate cosine kNN over compact codes, the same way at every size.
@@ -130,10 +141,7 @@ def ann_search(index: DataFrame, questions: DataFrame, dim: int = VECTOR_DIM,
     fetched and ranked by exact cosine. A question gets ``min(k, usable vectors)`` rows.
     """
     qs = search_queries(questions, dim, default_k)
-    largest = F.array_max(F.transform("embedding", F.abs))
-    codes = (index.withColumn("_largest", largest).filter(F.col("_largest") > 0)
-             .select("namespace", "id", F.transform(
-                 "embedding", lambda x: F.round(x / F.col("_largest") * 127).cast("tinyint")).alias("embedding")))
+    codes = index.select("namespace", "id", byte_codes("embedding").alias("embedding")).filter(F.col("embedding").isNotNull())
     rough = knn_cosine(codes, qs.withColumn("k", F.col("k") * candidates), dim)
     found = (rough.select("question_id", "id").join(qs.select("question_id", "namespace"), "question_id")
              .join(index.select("namespace", "id", "embedding"), ["namespace", "id"])
