@@ -101,6 +101,27 @@ def silver_refresh(spark, data_dir):
     return run(_lake(spark), bronze(spark, data_dir))
 
 
+def current_events(spark, data_dir):
+    """Refresh the silver event table and return it."""
+    from newslake.plans.refresh import events_refresh
+    return events_refresh(_lake(spark), bronze(spark, data_dir))
+
+
+def country_briefing(spark, data_dir):
+    from newslake.operators import events
+    return events.country_briefing(current_events(spark, data_dir), _articles(spark, data_dir))
+
+
+def conflict_warnings(spark, data_dir):
+    from newslake.operators import events
+    return events.conflict_warnings(current_events(spark, data_dir))
+
+
+def question_events(spark, data_dir):
+    from newslake.operators import events
+    return events.question_events(knn_cosine(spark, data_dir), current_events(spark, data_dir))
+
+
 def gold_refresh(spark, data_dir):
     from newslake.plans.refresh import gold_refresh as run, silver_refresh as silver
     lake = _lake(spark)

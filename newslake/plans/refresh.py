@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newslake.operators import layers
+from newslake.operators import events, layers
 from newslake.sources.catalog import Lake
 
 
@@ -30,6 +30,12 @@ def silver_refresh(lake: Lake, bronze: DataFrame) -> DataFrame:
     return counts
 
 
+def events_refresh(lake: Lake, bronze: DataFrame) -> DataFrame:
+    """Write ``silver.events``, each event once with typed columns, and its rejects, whole, to ``silver.rejected_events``."""
+    lake.overwrite(events.rejected_events(bronze), "silver", "rejected_events")
+    return lake.overwrite(events.current_events(bronze), "silver", "events")
+
+
 def gold_refresh(lake: Lake, bronze: DataFrame) -> DataFrame:
     """Write ``gold.events`` from bronze and the published ``silver.unique_urls``."""
     urls = lake.load("silver", "unique_urls")

@@ -9,17 +9,31 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 #: The 58 columns of the daily event export, in file order.
-FEED_COLUMNS = (
-    ["globaleventid", "sqldate", "monthyear", "year", "fractiondate"]
-    + [f"{actor}{field}" for actor in ("actor1", "actor2") for field in (
-        "code", "name", "countrycode", "knowngroupcode", "ethniccode",
-        "religion1code", "religion2code", "type1code", "type2code", "type3code")]
-    + ["isrootevent", "eventcode", "eventbasecode", "eventrootcode", "quadclass",
-       "goldsteinscale", "nummentions", "numsources", "numarticles", "avgtone"]
-    + [f"{geo}_{field}" for geo in ("actor1geo", "actor2geo", "actiongeo") for field in (
-        "type", "fullname", "countrycode", "adm1code", "lat", "long", "featureid")]
-    + ["dateadded", "sourceurl"]
-)
+FEED_COLUMNS = [
+    "globaleventid", "sqldate", "monthyear", "year", "fractiondate",
+    "actor1code", "actor1name", "actor1countrycode", "actor1knowngroupcode", "actor1ethniccode",
+    "actor1religion1code", "actor1religion2code", "actor1type1code", "actor1type2code", "actor1type3code",
+    "actor2code", "actor2name", "actor2countrycode", "actor2knowngroupcode", "actor2ethniccode",
+    "actor2religion1code", "actor2religion2code", "actor2type1code", "actor2type2code", "actor2type3code",
+    "isrootevent", "eventcode", "eventbasecode", "eventrootcode", "quadclass",
+    "goldsteinscale", "nummentions", "numsources", "numarticles", "avgtone",
+    "actor1geo_type", "actor1geo_fullname", "actor1geo_countrycode", "actor1geo_adm1code",
+    "actor1geo_lat", "actor1geo_long", "actor1geo_featureid",
+    "actor2geo_type", "actor2geo_fullname", "actor2geo_countrycode", "actor2geo_adm1code",
+    "actor2geo_lat", "actor2geo_long", "actor2geo_featureid",
+    "actiongeo_type", "actiongeo_fullname", "actiongeo_countrycode", "actiongeo_adm1code",
+    "actiongeo_lat", "actiongeo_long", "actiongeo_featureid",
+    "dateadded", "sourceurl",
+]
+
+#: Feed columns that the silver event table holds as numbers or times; all others stay text.
+TYPED_COLUMNS = {
+    "globaleventid": "bigint", "sqldate": "date", "monthyear": "int", "year": "int", "fractiondate": "double",
+    "isrootevent": "int", "quadclass": "int", "goldsteinscale": "double", "nummentions": "int", "numsources": "int",
+    "numarticles": "int", "avgtone": "double", "actor1geo_type": "int", "actor1geo_lat": "double", "actor1geo_long": "double",
+    "actor2geo_type": "int", "actor2geo_lat": "double", "actor2geo_long": "double", "actiongeo_type": "int",
+    "actiongeo_lat": "double", "actiongeo_long": "double", "dateadded": "timestamp",
+}
 
 RESCUE_COLUMN = "_rescued_data"
 FILE_COLUMN = "input_file_name"
