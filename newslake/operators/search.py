@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newslake.functions.text import cut_text
+from newslake.operators.vectors import byte_codes
 from newslake.schemas import VECTOR_DIM
 from newslake.session import bound_arrow_batches
 
@@ -121,27 +122,17 @@ def knn_cosine(index: DataFrame, questions: DataFrame, dim: int = VECTOR_DIM,
     return _rank(hits, qs.select("question_id", "k"))
 
 
-def byte_codes(embedding: str) -> F.Column:
-    """Each value as a signed byte relative to the vector's largest; null for zero vectors.
-
-    The largest value enters as the only element of an array, so it is found once per vector and not
-    once per value.
-    """
-    largest = F.array(F.nullif(F.array_max(F.transform(embedding, F.abs)), F.lit(0.0).cast("float")))
-    return F.get(F.transform(largest, lambda m: F.when(m.isNotNull(), F.transform(
-        embedding, lambda x: F.round(x / m * 127).cast("tinyint")))), F.lit(0))
-
-
 def ann_search(index: DataFrame, questions: DataFrame, dim: int = VECTOR_DIM,
                default_k: int = DEFAULT_K, candidates: int = 8) -> DataFrame:
     """Approximate cosine kNN over compact codes, the same way at every size.
 
-    Each vector is coded with one byte per value (a quarter of its size). A blocked scan of
-    the codes finds ``candidates * k`` ids per question; only their original vectors are
-    fetched and ranked by exact cosine. A question gets ``min(k, usable vectors)`` rows.
+    A blocked scan of one-byte codes (a quarter of the vectors' size) finds ``candidates * k`` ids per
+    question; only their original vectors are fetched and ranked by exact cosine. A stored index has the
+    codes as ``codes``; for any other table they are computed first. A question gets ``min(k, usable vectors)`` rows.
     """
     qs = search_queries(questions, dim, default_k)
-    codes = index.select("namespace", "id", byte_codes("embedding").alias("embedding")).filter(F.col("embedding").isNotNull())
+    codes = F.col("codes") if "codes" in index.columns else byte_codes("embedding")
+    codes = index.select("namespace", "id", codes.alias("embedding")).filter(F.col("embedding").isNotNull())
     rough = knn_cosine(codes, qs.withColumn("k", F.col("k") * candidates), dim)
     found = (rough.select("question_id", "id").join(qs.select("question_id", "namespace"), "question_id")
              .join(index.select("namespace", "id", "embedding"), ["namespace", "id"])

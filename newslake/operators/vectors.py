@@ -1,9 +1,10 @@
-"""The vector index: validated upserts into snapshots, statistics and embeddings.
+"""The vector index: validated upserts into buckets, statistics and embeddings.
 
-The index is a Parquet table ``namespace, id, embedding, version, updated_at`` stored
-as numbered snapshots under one root. An upsert reads the current snapshot, keeps the
-winning row per ``(namespace, id)`` and writes the next snapshot, so the snapshot
-being read is never overwritten; readers always open the highest complete one.
+The index holds ``namespace, id, embedding, codes, version, updated_at``; ``codes`` are the
+embedding's values as single bytes, for approximate search. Vectors lie in a fixed number of
+buckets by a hash of their namespace and id. An upsert rewrites only the buckets that its
+updates fall into and then publishes a new manifest, which names the files of every bucket. Files
+that a manifest names never change, so readers always see one complete snapshot.
 """
 
 from __future__ import annotations
@@ -15,15 +16,29 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newslake.schemas import DEFAULT_NAMESPACE, VECTOR_DIM
-from newslake.session import list_dirs, path_exists
+from newslake.session import finished
 
 INDEX_SCHEMA = T.StructType([
     T.StructField("namespace", T.StringType()),
     T.StructField("id", T.StringType()),
     T.StructField("embedding", T.ArrayType(T.FloatType())),
+    T.StructField("codes", T.ArrayType(T.ByteType())),
     T.StructField("version", T.LongType()),
     T.StructField("updated_at", T.TimestampType()),
 ])
+#: Buckets of a new index. About a gigabyte each is a good size: 100 million vectors take some 600.
+BUCKETS = 32
+
+
+def byte_codes(embedding: str) -> F.Column:
+    """Each value as a signed byte relative to the vector's largest; null for zero vectors.
+
+    The largest value enters as the only element of an array, so it is found once per vector and not
+    once per value.
+    """
+    largest = F.array(F.nullif(F.array_max(F.transform(embedding, F.abs)), F.lit(0.0).cast("float")))
+    return F.get(F.transform(largest, lambda m: F.when(m.isNotNull(), F.transform(
+        embedding, lambda x: F.round(x / m * 127).cast("tinyint")))), F.lit(0))
 
 
 def reject_reason(dim: int = VECTOR_DIM) -> F.Column:
@@ -56,44 +71,50 @@ def merge_vectors(current: DataFrame | None, updates: DataFrame, dim: int = VECT
 
 
 class VectorIndex:
-    """Snapshots ``<root>/snapshot=<n>`` of the index; the highest one is current."""
+    """The buckets and manifests of one index below ``root``; the highest manifest is current."""
 
-    def __init__(self, spark: SparkSession, root: str, dim: int = VECTOR_DIM):
+    def __init__(self, spark: SparkSession, root: str, dim: int = VECTOR_DIM, buckets: int = BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.dim = dim
-
-    def _snapshots(self) -> list[int]:
-        out = []
-        for name in list_dirs(self.spark, self.root):
-            if name.startswith("snapshot=") and path_exists(
-                    self.spark, f"{self.root}/{name}/_SUCCESS"):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
-
-    def create_if_absent(self) -> None:
-        if not self._snapshots():
-            self.spark.createDataFrame([], INDEX_SCHEMA).write.mode("overwrite").parquet(f"{self.root}/snapshot=0")
+        self._new_buckets = buckets
+
+    def _manifest(self) -> tuple[int, int, dict[int, int]]:
+        """Number of the current snapshot, number of buckets, and the snapshot that wrote each filled bucket."""
+        snapshots = finished(self.spark, f"{self.root}/manifest", "snapshot=")
+        if not snapshots:
+            return 0, self._new_buckets, {}
+        rows = self.spark.read.parquet(f"{self.root}/manifest/snapshot={snapshots[-1]}").collect()  # one row per bucket
+        return snapshots[-1], len(rows), {r.bucket: r.written for r in rows if r.written is not None}
+
+    def _read(self, written: dict[int, int]) -> DataFrame:
+        if not written:
+            return self.spark.createDataFrame([], INDEX_SCHEMA)
+        return self.spark.read.schema(INDEX_SCHEMA).parquet(*(f"{self.root}/vectors/snapshot={n}/bucket={b}" for b, n in sorted(written.items())))
 
     def current(self) -> DataFrame:
-        snaps = self._snapshots()
-        if not snaps:
-            return self.spark.createDataFrame([], INDEX_SCHEMA)
-        return self.spark.read.schema(INDEX_SCHEMA).parquet(f"{self.root}/snapshot={snaps[-1]}")
+        return self._read(self._manifest()[2])
 
     def upsert(self, updates: DataFrame) -> DataFrame:
-        """Merge ``updates`` into a new snapshot; returns the rejected rows.
+        """Merge ``updates`` into the buckets they fall into; returns the rejected rows.
 
-        The rejects of snapshot ``n`` are kept at ``<root>/rejects/snapshot=<n>`` with
-        their reason.
+        The rejects of snapshot ``n`` are kept at ``<root>/rejects/snapshot=<n>`` with their reason. An upsert that is stopped
+        leaves no manifest and is overwritten by the next one.
         """
-        self.create_if_absent()
-        snaps = self._snapshots()
-        merged, rejects = merge_vectors(self.current(), updates, self.dim)
-        # A folder of that number can only be left from a write that was stopped.
-        merged.write.mode("overwrite").parquet(f"{self.root}/snapshot={snaps[-1] + 1}")
-        rejects.write.mode("overwrite").parquet(f"{self.root}/rejects/snapshot={snaps[-1] + 1}")
-        return self.spark.read.parquet(f"{self.root}/rejects/snapshot={snaps[-1] + 1}")
+        last, buckets, written = self._manifest()
+        new = last + 1
+        bucket = F.pmod(F.xxhash64("namespace", "id"), F.lit(buckets)).cast("int")
+        valid = updates.filter(reject_reason(self.dim).isNull())
+        touched = [r.bucket for r in valid.select(bucket.alias("bucket")).distinct().collect()]
+        merged, rejects = merge_vectors(self._read({b: n for b, n in written.items() if b in touched}), updates, self.dim)
+        (merged.withColumns({"codes": byte_codes("embedding"), "bucket": bucket}).hint("rebalance", "bucket")
+         .write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/vectors/snapshot={new}"))
+        rejects.write.mode("overwrite").parquet(f"{self.root}/rejects/snapshot={new}")
+        written |= dict.fromkeys(touched, new)
+        rows = [(b, written.get(b)) for b in range(buckets)]
+        (self.spark.createDataFrame(rows, "bucket int, written long").coalesce(1)
+         .write.mode("overwrite").parquet(f"{self.root}/manifest/snapshot={new}"))
+        return self.spark.read.parquet(f"{self.root}/rejects/snapshot={new}")
 
 
 def vector_upsert(updates: DataFrame, dim: int = VECTOR_DIM) -> DataFrame:
@@ -236,3 +257,25 @@ SELECT namespace, count(*) AS vectors,
        count(*) FILTER (embedded IS NULL) AS unknown
 FROM vectors LEFT JOIN latest USING (namespace, id) GROUP BY namespace
 """
+
+VECTOR_INDEX_REFRESH_SQL = """
+WITH vectors AS (
+  SELECT id, version, updated_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY namespace, id
+                                 ORDER BY version DESC, updated_at DESC, embedding DESC) AS r
+    FROM article_vectors
+    WHERE namespace = 'ns1' AND id IS NOT NULL AND embedding IS NOT NULL AND len(embedding) = 1536)
+  WHERE r = 1),
+texts AS (
+  SELECT md5_id AS id, content, version, updated_at,
+         row_number() OVER (PARTITION BY md5_id ORDER BY scraped_at DESC, content DESC) AS latest,
+         CASE WHEN scraped_at <= updated_at THEN
+           row_number() OVER (PARTITION BY md5_id, scraped_at <= updated_at ORDER BY scraped_at DESC, content DESC) END AS embedded
+  FROM scraped_articles LEFT JOIN vectors ON id = md5_id WHERE content <> ''),
+states AS (
+  SELECT id, any_value(version) AS version, max(content) FILTER (latest = 1) AS now, max(content) FILTER (embedded = 1) AS embedded
+  FROM texts GROUP BY id)
+SELECT id, CASE WHEN version IS NULL THEN 'added' WHEN now = embedded THEN 'kept' ELSE 'replaced' END AS action,
+       CASE WHEN version IS NULL THEN 1 WHEN now = embedded THEN version ELSE version + 1 END AS version
+FROM states
+"""

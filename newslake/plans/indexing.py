@@ -26,7 +26,9 @@ from newslake.schemas import DEFAULT_NAMESPACE, VECTOR_DIM
 EMBED_TRIES, EMBED_PAUSE = 3, 1.0
 
 
-def _embed_batches(embedder, dim: int, pause: float = EMBED_PAUSE):
+def _embed_batches(embedder, dim: int, pause: float | None = None):
+    pause = EMBED_PAUSE if pause is None else pause
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         texts = pdf["content"].fillna("").tolist()
         vecs, error = [None] * len(texts), None
@@ -41,40 +43,31 @@ def _embed_batches(embedder, dim: int, pause: float = EMBED_PAUSE):
                 break
             except Exception as exc:
                 error = f"{type(exc).__name__}: {exc}"
-        return pd.DataFrame({"batch_id": pdf["batch_id"], "md5_id": pdf["md5_id"], "embedding": vecs,
+        return pd.DataFrame({"batch_id": pdf["batch_id"], "md5_id": pdf["md5_id"], "version": pdf["version"], "embedding": vecs,
                              "error": [error] * len(texts)})
     return run
 
 
-def vector_index_build(articles: DataFrame, index: vectors.VectorIndex, embedder=None,
-                       budget: int = batching.DEFAULT_BUDGET, namespace: str = DEFAULT_NAMESPACE,
-                       version: int = 1, dim: int = VECTOR_DIM) -> DataFrame:
-    """Embed and upsert articles batch by batch; one report row per batch.
+def _with_text() -> F.Column:
+    return F.col("md5_id").isNotNull() & F.col("content").isNotNull() & (F.col("content") != "")
 
-    Articles need an id and non-empty text. With no ``embedder`` the default feature
-    hashing is applied as Spark expressions; a caller's embedder (texts to vectors)
-    runs per batch, up to three times, so a failure is confined to its batch.
-    """
-    valid = (articles.filter(F.col("md5_id").isNotNull() & F.col("content").isNotNull()
-                             & (F.col("content") != ""))
-             .withColumn("source_file", F.coalesce(F.col("source_file") if "source_file" in articles.columns
-                                                   else F.lit(None).cast("string"), F.lit(""))))
-    counted = batching.token_counts(valid)
-    packed = batching.token_batches(counted, batching.article_order(), budget,
-                                    carry=["md5_id", "content"])
+
+def _embed_and_upsert(articles: DataFrame, index: vectors.VectorIndex, embedder, budget: int, namespace: str, dim: int) -> DataFrame:
+    """Embed ``articles`` (with a ``version`` each) batch by batch and upsert what succeeds; a report row per batch."""
+    articles = articles.withColumn("source_file", F.coalesce(F.col("source_file") if "source_file" in articles.columns
+                                                             else F.lit(None).cast("string"), F.lit("")))
+    packed = batching.token_batches(batching.token_counts(articles), batching.article_order(), budget, carry=["md5_id", "content", "version"])
     if embedder is None:
         embedded = (vectors.embed_documents(packed, "content", dim)
-                    .select("batch_id", "md5_id", "embedding", F.lit(None).cast("string").alias("error")))
+                    .select("batch_id", "md5_id", "version", "embedding", F.lit(None).cast("string").alias("error")))
     else:
-        schema = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("md5_id", T.StringType()),
-                               T.StructField("embedding", T.ArrayType(T.FloatType())),
-                               T.StructField("error", T.StringType())])
+        schema = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("md5_id", T.StringType()), T.StructField("version", T.LongType()),
+                               T.StructField("embedding", T.ArrayType(T.FloatType())), T.StructField("error", T.StringType())])
         embedded = packed.groupBy("batch_id").applyInPandas(_embed_batches(embedder, dim), schema)
     embedded = embedded.checkpoint(eager=True)
     bad = embedded.filter(F.col("error").isNotNull()).select("batch_id").distinct()
     updates = (embedded.join(bad, "batch_id", "left_anti")
-               .select(F.lit(namespace).alias("namespace"), F.col("md5_id").alias("id"), "embedding",
-                       F.lit(version).cast("bigint").alias("version"),
+               .select(F.lit(namespace).alias("namespace"), F.col("md5_id").alias("id"), "embedding", "version",
                        F.current_timestamp().alias("updated_at")))
     rejects = index.upsert(updates)
     rejected = rejects.groupBy(F.col("id").alias("md5_id")).agg(F.first("reason").alias("reason"))
@@ -90,6 +83,43 @@ def vector_index_build(articles: DataFrame, index: vectors.VectorIndex, embedder
                          .alias("status"), "rejected", "error")
 
 
+def vector_index_build(articles: DataFrame, index: vectors.VectorIndex, embedder=None,
+                       budget: int = batching.DEFAULT_BUDGET, namespace: str = DEFAULT_NAMESPACE,
+                       version: int = 1, dim: int = VECTOR_DIM) -> DataFrame:
+    """Embed and upsert articles batch by batch; one report row per batch.
+
+    Articles need an id and non-empty text. With no ``embedder`` the default feature
+    hashing is applied as Spark expressions; a caller's embedder (texts to vectors)
+    runs per batch, up to three times, so a failure is confined to its batch.
+    """
+    versioned = articles.filter(_with_text()).withColumn("version", F.lit(version).cast("bigint"))
+    return _embed_and_upsert(versioned, index, embedder, budget, namespace, dim)
+
+
+def vector_index_refresh(articles: DataFrame, index: vectors.VectorIndex, embedder=None, budget: int = batching.DEFAULT_BUDGET,
+                         namespace: str = DEFAULT_NAMESPACE, dim: int = VECTOR_DIM) -> tuple[DataFrame, DataFrame]:
+    """Embed the articles whose text is new or has changed, and leave all other vectors alone.
+
+    Returns what happens to each article with a text (``id, action, version``) and a report row per batch. The
+    action is ``added`` without a vector so far, ``replaced`` where the latest text up to the vector's
+    ``updated_at`` is not the latest of all, else ``kept``. An article of a batch that failed three times keeps its old
+    state in the index, so the next run takes it again. ``articles`` has ``md5_id, content, scraped_at``.
+    """
+    held = index.current().filter(F.col("namespace") == namespace).select(F.col("id").alias("md5_id"), F.col("version").alias("held"), "updated_at")
+    text = F.struct("scraped_at", "content")
+    latest = (articles.filter(_with_text()).select("md5_id", "scraped_at", "content").join(held, "md5_id", "left").groupBy("md5_id")
+              .agg(F.max(text).alias("now"), F.max(F.when(F.col("scraped_at") <= F.col("updated_at"), text)).alias("embedded"),
+                   F.max("held").alias("held"), F.count("updated_at").alias("vectors")))
+    action = (F.when(F.col("vectors") == 0, "added").when(F.col("embedded.content") == F.col("now.content"), "kept").otherwise("replaced"))
+    # Stored before the index changes, so that the answer does not follow the change.
+    planned = (latest.withColumn("action", action)
+               .select("md5_id", "action", F.when(F.col("action") == "kept", F.col("held")).otherwise(F.coalesce("held", F.lit(0)) + 1).alias("version"),
+                       "now.scraped_at", F.when(F.col("action") != "kept", F.col("now.content")).alias("content")).checkpoint())
+    changed = planned.filter("action <> 'kept'").withColumn("title", F.lit(None).cast("string"))
+    report = _embed_and_upsert(changed, index, embedder, budget, namespace, dim)
+    return planned.select(F.col("md5_id").alias("id"), "action", "version"), report
+
+
 def semantic_search(questions: DataFrame, index: DataFrame, articles: DataFrame, k: int = 4,
                     text_col: str = "question", namespace: str = DEFAULT_NAMESPACE,
                     dim: int = VECTOR_DIM, embedder=None) -> DataFrame:

@@ -333,8 +333,12 @@ def article_cards(spark, data_dir):
 # --- vectors and search ------------------------------------------------------------------
 
 def _index(spark, data_dir):
-    from newslake.operators import vectors
-    return vectors.vector_upsert(table(spark, data_dir, "article_vectors"))
+    """The stored vector index of ``article_vectors``; the first job that needs it makes it."""
+    from newslake.operators.vectors import VectorIndex
+    from newslake.plans.published import published, source
+    updates = table(spark, data_dir, "article_vectors")
+    folder = published(spark, "vectors", [source(data_dir, "article_vectors")], lambda made: VectorIndex(spark, made).upsert(updates))
+    return VectorIndex(spark, folder).current()
 
 
 def vector_upsert(spark, data_dir):
@@ -359,7 +363,7 @@ def articles_missing_vectors(spark, data_dir):
 def vector_index_drift(spark, data_dir):
     """Counts per namespace; the changed vectors are listed as Parquet below the checkpoint folder."""
     from newslake.operators import vectors
-    index, _ = vectors.merge_vectors(None, table(spark, data_dir, "article_vectors"))
+    index = _index(spark, data_dir)
     folder = fresh_dir(spark, "vector-drift")
     vectors.vector_text_states(index, _articles(spark, data_dir)).write.parquet(f"{folder}/states")
     states = spark.read.parquet(f"{folder}/states")
@@ -417,12 +421,19 @@ def embed_documents(spark, data_dir):
 
 
 def _article_index(spark, data_dir):
-    """Vectors of the stored articles, embedded with the default embedder."""
+    """The stored index of the articles' texts under the default embedder, made by the first search."""
     from newslake.operators import vectors
-    docs = (_articles(spark, data_dir).filter(F.col("content").isNotNull() & (F.col("content") != ""))
-            .groupBy("md5_id").agg(F.min("content").alias("content")))
-    return (vectors.embed_documents(docs)
-            .select(F.lit(DEFAULT_NAMESPACE).alias("namespace"), F.col("md5_id").alias("id"), "embedding"))
+    from newslake.plans.published import published, source
+
+    def build(folder):
+        docs = (_articles(spark, data_dir).filter(F.col("content").isNotNull() & (F.col("content") != ""))
+                .groupBy("md5_id").agg(F.min("content").alias("content")))
+        embedded = (vectors.embed_documents(docs)
+                    .select(F.lit(DEFAULT_NAMESPACE).alias("namespace"), F.col("md5_id").alias("id"), "embedding", F.lit(1).cast("long").alias("version")))
+        vectors.VectorIndex(spark, folder).upsert(embedded.checkpoint())
+
+    folder = published(spark, "article-texts", [source(data_dir, "scraped_articles")], build)
+    return vectors.VectorIndex(spark, folder).current()
 
 
 def topic_retrieval(spark, data_dir):
@@ -436,6 +447,18 @@ def semantic_search(spark, data_dir):
     return run(table(spark, data_dir, "questions"), _article_index(spark, data_dir), _articles(spark, data_dir))
 
 
+def vector_index_refresh(spark, data_dir):
+    """Bring the index of ``article_vectors`` up to date with the articles; the batch report is stored beside it."""
+    from newslake.operators.vectors import VectorIndex
+    from newslake.plans.indexing import vector_index_refresh as run
+    folder = fresh_dir(spark, "index")
+    index = VectorIndex(spark, folder)
+    index.upsert(table(spark, data_dir, "article_vectors"))
+    actions, report = run(_articles(spark, data_dir), index)
+    report.write.parquet(f"{folder}/report")
+    return actions
+
+
 def vector_index_build(spark, data_dir):
     from newslake.operators.vectors import VectorIndex
     from newslake.plans.indexing import vector_index_build as run

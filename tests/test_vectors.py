@@ -159,9 +159,10 @@ def test_upsert_continues_after_a_stopped_write(spark, scratch):
                                 "namespace string, id string, embedding array<float>, version long, updated_at timestamp")
     index = vectors.VectorIndex(spark, scratch, dim=4)
     index.upsert(ups)
-    # A stopped write leaves a folder without _SUCCESS.
-    spark.createDataFrame([], vectors.INDEX_SCHEMA).write.option(
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{scratch}/snapshot=2")
+    # A stopped upsert leaves vectors, and at worst a manifest without _SUCCESS.
+    for folder in ("vectors/snapshot=2/bucket=0", "manifest/snapshot=2"):
+        spark.createDataFrame([(0, 2)], "bucket int, written long").write.option(
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{scratch}/{folder}")
     index.upsert(ups.withColumn("id", F.lit("b")))
     assert sorted(r["id"] for r in index.current().collect()) == ["a", "b"]
 
@@ -175,9 +176,84 @@ def test_embedding_is_tried_three_times():
             raise OSError("busy")
         return [[1.0, 0.0]] * len(texts)
 
-    batch = pd.DataFrame({"batch_id": [1, 1], "md5_id": ["a", "b"], "content": ["x", None]})
+    batch = pd.DataFrame({"batch_id": [1, 1], "md5_id": ["a", "b"], "version": [1, 1], "content": ["x", None]})
     done = indexing._embed_batches(lambda t: embedder(t, 2), 2, pause=0)(batch)
     assert len(calls) == 3 and done["error"].isna().all() and len(done["embedding"][1]) == 2
     calls.clear()
     failed = indexing._embed_batches(lambda t: embedder(t, 3), 2, pause=0)(batch)
     assert len(calls) == 3 and set(failed["error"]) == {"OSError: busy"} and failed["embedding"].isna().all()
+
+
+UPDATES = "namespace string, id string, embedding array<float>, version long, updated_at timestamp"
+
+
+def _files(root):
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(root.removeprefix("file:")) for f in names if f.endswith(".parquet")}
+
+
+def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, scratch):
+    index = vectors.VectorIndex(spark, scratch, dim=4, buckets=8)
+    index.upsert(spark.createDataFrame([("ns1", f"v{i}", _vec([i + 1, -2]), 1, TS) for i in range(100)], UPDATES))
+    before = _files(f"{scratch}/vectors")
+    index.upsert(spark.createDataFrame([("ns1", "v7", _vec([9]), 2, TS)], UPDATES))
+    after = _files(f"{scratch}/vectors")
+    assert before.items() <= after.items()
+    assert len({os.path.dirname(f) for f in after.keys() - before.keys()}) == 1
+    rows = {r.id: r for r in vectors.VectorIndex(spark, scratch, dim=4).current().collect()}
+    assert len(rows) == 100 and rows["v7"].version == 2 and rows["v7"].codes == [127, 0, 0, 0] and rows["v0"].codes == [64, -127, 0, 0]
+
+
+def test_stored_codes_are_searched_as_they_are(spark, scratch):
+    index = vectors.VectorIndex(spark, scratch, dim=4)
+    index.upsert(spark.createDataFrame([("ns1", f"v{i}", _vec([i, 50 - i]), 1, TS) for i in range(50)] + [("ns1", "zero", _vec([0]), 1, TS)], UPDATES))
+    found = search.ann_search(index.current(), _questions(spark, [(1, 3, [0, 1])]), dim=4)
+    assert "array_max" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert [r.id for r in found.orderBy("rank").collect()] == ["v0", "v1", "v2"]
+
+
+def test_refresh_embeds_only_new_and_changed_texts(spark, scratch):
+    at = lambda day: datetime.datetime(2024, 1, day)
+    index = vectors.VectorIndex(spark, scratch, dim=4)
+    index.upsert(spark.createDataFrame([("ns1", "same", _vec([1]), 3, at(5)), ("ns1", "changed", _vec([1]), 3, at(5)), ("ns1", "later", _vec([1]), 1, at(1)),
+                                        ("ns1", "gone", _vec([1]), 1, at(5)), ("ns2", "new", _vec([1]), 1, at(5))], UPDATES))
+    # Articles made up for the test.
+    articles = spark.createDataFrame([("same", "a", at(1)), ("same", "b", at(2)), ("same", "b", at(9)), ("changed", "a", at(1)), ("changed", "b", at(8)),
+                                      ("later", "a", at(3)), ("new", "n", at(3)), ("new", "n", at(3)), ("bad", "refused", at(3)), ("none", None, at(3)), ("none", "", at(4))],
+                                     "md5_id string, content string, scraped_at timestamp")
+    seen = spark.sparkContext.accumulator(0)
+
+    def embedder(texts):
+        seen.add(len(texts))
+        if "refused" in texts:
+            raise OSError("busy")
+        return [[2.0, 0.0, 0.0, 0.0]] * len(texts)
+
+    indexing.EMBED_PAUSE, pause = 0.01, indexing.EMBED_PAUSE
+    try:
+        run = lambda model: indexing.vector_index_refresh(articles, index, model, budget=1, dim=4)
+        actions, report = run(embedder)
+        expected = {"same": ("kept", 3), "changed": ("replaced", 4), "later": ("replaced", 2), "new": ("added", 1), "bad": ("added", 1)}
+        assert {r.id: (r.action, r.version) for r in actions.collect()} == expected
+        assert sorted((r.status, r.error) for r in report.collect()) == [("failed", "OSError: busy")] + [("upserted", None)] * 3
+        assert seen.value == 3 + 3
+        rows = {(r.namespace, r.id): (r.version, r.embedding[0]) for r in index.current().collect()}
+        assert rows == {("ns1", "same"): (3, 1), ("ns1", "changed"): (4, 2), ("ns1", "later"): (2, 2), ("ns1", "gone"): (1, 1), ("ns2", "new"): (1, 1), ("ns1", "new"): (1, 2)}
+        assert {r.id for r in run(lambda texts: [[1.0] * 4] * len(texts))[0].filter("action <> 'kept'").collect()} == {"bad"}
+        assert {r.action for r in run(embedder)[0].collect()} == {"kept"}
+    finally:
+        indexing.EMBED_PAUSE = pause
+
+
+def test_published_results_follow_their_sources(spark, scratch):
+    from newslake.plans.published import published
+    made = []
+
+    def build(folder):
+        made.append(folder)
+        spark.read.parquet(f"{scratch}/t").write.parquet(f"{folder}/copy")
+
+    for n in (3, 3, 4):
+        if not made or n == 4:
+            spark.range(n).write.mode("overwrite").parquet(f"{scratch}/t")
+        assert spark.read.parquet(published(spark, "copy", [f"{scratch}/t"], build) + "/copy").count() == n
+    assert len(made) == 2
