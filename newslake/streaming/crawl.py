@@ -1,13 +1,12 @@
 """The crawl loop: lease pending URLs, fetch, extract and store, then acknowledge.
 
-Each round takes the next pending URLs in frontier order, at most ``leases_per_round``
-leases, cut into leases of ten
-(the queue's read size), fetches them through a transport, turns the answers into
-articles and writes them, and only then appends an outcome for every URL taken to the
-ledger. Both outputs are partitioned by round id and replaced as a whole, so a
-replayed or restarted round rewrites the same rows instead of adding new ones; the
-pending set is computed against the ledger's finished rounds only, so a restarted
-round sees the same input. Rounds repeat until nothing is pending.
+A run numbers the pending URLs once, in frontier order, and stores them by round: at most
+``leases_per_round`` leases of ten (the queue's read size). Each round reads its own URLs
+only, fetches them through a transport, turns the answers into articles and writes them,
+and only then appends an outcome for every URL taken to the ledger. Both outputs are
+partitioned by round and replaced as a whole, so a restarted round rewrites the same rows
+instead of adding new ones. A restarted run goes on with the rounds that are still open
+and then looks for URLs that were queued since.
 """
 
 from __future__ import annotations
@@ -16,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from newslake.functions.columns import SOUTH_AMERICA_FIPS, md5_id
 from newslake.operators.crawl import frontier
 from newslake.operators.extract import judged_pages, page_parts
+from newslake.operators.layers import region_filter
 from newslake.operators.ordering import chunk_of, with_positions
-from newslake.session import finished
+from newslake.session import finished, list_dirs
 
 LEASE_SIZE = 10
 #: A restart repeats at most one round of this many leases.
@@ -71,14 +72,33 @@ class CrawlLoop:
             done = done.filter(F.col("round") < before)
         return frontier(queue).join(done.select("md5_id"), "md5_id", "left_anti")
 
+    def _frontier(self, pending: DataFrame) -> DataFrame:
+        return with_positions(pending, ["md5_id", "url"], name="pos").withColumn("lease", chunk_of("pos", self.lease_size))
+
+    def _plan_rounds(self, queue: DataFrame, first: int) -> None:
+        """Store the pending URLs of ``queue`` by the round that will take them, from round ``first`` on."""
+        rows = self._frontier(self.pending(queue))
+        number = chunk_of("pos", self.lease_size * self.leases_per_round) if self.leases_per_round else F.lit(0)
+        (rows.withColumn("round", number + first).write.mode("overwrite").partitionBy("round")
+         .parquet(f"{self.root}/frontier/start={first}"))
+
+    def _open_rounds(self) -> dict[int, str]:
+        """Rounds of the last plan that the ledger lacks, and where their URLs are stored."""
+        plans = finished(self.spark, f"{self.root}/frontier", "start=")
+        if not plans:
+            return {}
+        folder, done = f"{self.root}/frontier/start={plans[-1]}", set(self._rounds("ledger"))
+        planned = sorted(int(name.removeprefix("round=")) for name in list_dirs(self.spark, folder) if name.startswith("round="))
+        return {r: f"{folder}/round={r}" for r in planned if r not in done}
+
     def run_round(self, queue: DataFrame, round_id: int) -> int:
-        """Crawl one round; returns the number of URLs taken."""
+        """Crawl what is pending of ``queue`` as one round; returns the number of URLs taken."""
         pending = self.pending(queue, before=round_id)
         if self.leases_per_round:
             pending = pending.orderBy("md5_id", "url").limit(self.lease_size * self.leases_per_round)
-        taken = (with_positions(pending, ["md5_id", "url"], name="pos")
-                 .withColumn("lease", chunk_of("pos", self.lease_size))
-                 .checkpoint(eager=True))
+        return self._crawl(self._frontier(pending).checkpoint(eager=True), round_id)
+
+    def _crawl(self, taken: DataFrame, round_id: int) -> int:
         n = taken.count()
         if n == 0:
             return 0
@@ -106,16 +126,19 @@ class CrawlLoop:
 
     def run(self, queue: DataFrame, max_rounds: int | None = None) -> DataFrame:
         """Crawl until nothing is pending (or ``max_rounds``); return the ledger."""
-        done = self._rounds("ledger")
-        round_id = (done[-1] + 1) if done else 0
         rounds = 0
-        while max_rounds is None or rounds < max_rounds:
-            if self.run_round(queue, round_id) == 0:
-                break
-            round_id += 1
-            rounds += 1
-        return self.ledger()
-
+        while True:
+            waiting = self._open_rounds()
+            if not waiting:
+                self._plan_rounds(queue, max(self._rounds("ledger"), default=-1) + 1)
+                waiting = self._open_rounds()
+            if not waiting:
+                return self.ledger()
+            for round_id, folder in waiting.items():
+                if rounds == max_rounds:
+                    return self.ledger()
+                self._crawl(self.spark.read.parquet(folder), round_id)
+                rounds += 1
 
     def stream(self, queue_path: str, queue_schema, checkpoint: str, timeout_s: float | None = None,
                max_files_per_trigger: int | None = None) -> DataFrame:
@@ -141,3 +164,36 @@ def crawl_cycle(spark: SparkSession, queue: DataFrame, transport, root: str,
     """Crawl the pending frontier of ``queue``; the ledger: ``md5_id, url, outcome``."""
     loop = CrawlLoop(spark, root, transport, leases_per_round=leases_per_round)
     return loop.run(queue).select("md5_id", "url", "outcome")
+
+
+def queue_new_urls(urls: DataFrame, queue: DataFrame, root: str) -> DataFrame:
+    """Add to the queue what it never held; returns all work items added below ``root`` so far.
+
+    ``urls`` and ``queue`` have ``url``, compared exactly. Each call stores its new items as one batch, so a
+    URL is queued once however often it comes, and a call that is stopped adds nothing.
+    """
+    spark = urls.sparkSession
+    batches = finished(spark, root, "batch=")
+    known = queue.select("url")
+    if batches:
+        known = known.union(spark.read.parquet(*(f"{root}/batch={b}" for b in batches)).select("url"))
+    number = batches[-1] + 1 if batches else 0
+    (urls.select("url").distinct().join(known, "url", "left_anti")
+     .select(md5_id("url").alias("md5_id"), "url", F.current_timestamp().alias("enqueued_at"))
+     .write.mode("overwrite").parquet(f"{root}/batch={number}"))
+    return spark.read.parquet(*(f"{root}/batch={b}" for b in [*batches, number]))
+
+
+def crawl_new_citations(spark: SparkSession, events: DataFrame, queue: DataFrame, transport, root: str, codes=SOUTH_AMERICA_FIPS,
+                        leases_per_round: int | None = LEASES_PER_ROUND) -> DataFrame:
+    """Queue the web addresses that the region's events cite and ``queue`` never held, crawl them and store the articles.
+
+    One row per new citation: ``md5_id, url, outcome, title, content``; title and content are null unless the
+    outcome is ``saved``. Queue, articles and ledger are kept below ``root``: running again on the same events
+    queues, fetches and stores nothing more.
+    """
+    cited = region_filter(events, codes).filter(F.col("sourceurl").rlike(r"\A(?i:https?)://")).select(F.col("sourceurl").alias("url"))
+    items = queue_new_urls(cited, queue, f"{root}/queue")
+    loop = CrawlLoop(spark, f"{root}/crawl", transport, leases_per_round=leases_per_round)
+    return (loop.run(items).select("md5_id", "url", "outcome")
+            .join(loop.articles().select("md5_id", "title", "content"), "md5_id", "left"))

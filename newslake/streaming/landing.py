@@ -11,7 +11,6 @@ rewrites the same files and the same snapshot.
 
 from __future__ import annotations
 
-import os
 import re
 
 import pandas as pd
@@ -19,11 +18,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from newslake.sources.archives import unzip_archives
 from newslake.session import finished
-
-#: Keys that would leave the folder they are stored in.
-OUTSIDE = r"^[/\\]|(^|[/\\])\.\.([/\\]|$)"
+from newslake.sources.archives import unzip_archives
+from newslake.sources.files import OUTSIDE, file_writer
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("target_key", T.StringType()),
@@ -53,14 +50,10 @@ def _relative_key(path_col: str, root: str) -> F.Column:
 def _write_members(landing: str):
     """Executor-side writer of member bytes; works for any pyarrow file system URI."""
     def run(batches):
-        from pyarrow import fs as pafs
-        filesystem, base = pafs.FileSystem.from_uri(landing)
+        put = file_writer(landing)
         for pdf in batches:
             for key, body in zip(pdf["target_key"], pdf["content"]):
-                path = f"{base.rstrip('/')}/{key}"
-                filesystem.create_dir(os.path.dirname(path), recursive=True)
-                with filesystem.open_output_stream(path) as out:
-                    out.write(bytes(body))
+                put(key, bytes(body))
             yield pd.DataFrame({"target_key": pdf["target_key"]})
     return run
 
@@ -93,19 +86,20 @@ class ArchiveLanding:
         (members.filter(F.col("error").isNotNull()).select("object_key", "error", "arrived_at")
          .write.mode("overwrite").parquet(f"{self.root}/errors/batch={batch_id}"))
         fresh = members.filter(F.col("error").isNull())
-        before = self.ledger(before=batch_id).withColumn("content", F.lit(None).cast("binary")).withColumn("_new", F.lit(False))
-        candidates = fresh.select("target_key", "object_key", "size", "arrived_at", "content",
-                                  F.lit(True).alias("_new")).unionByName(before)
-        w = Window.partitionBy("target_key").orderBy(F.col("arrived_at").desc(), F.col("object_key").desc())
-        winners = candidates.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
-        winners = winners.persist()
-        (winners.filter("_new").select("target_key", "content")
+        # Winners are chosen without their bytes, which are joined back for the new ones only. Members of one
+        # archive that land at the same key are told apart by their number.
+        fresh = fresh.withColumn("_member", F.monotonically_increasing_id()).persist()
+        columns = ["target_key", "object_key", "size", "arrived_at"]
+        before = self.ledger(before=batch_id).select(*columns, F.lit(None).cast("long").alias("_member"))
+        w = Window.partitionBy("target_key").orderBy(F.col("arrived_at").desc(), F.col("object_key").desc(), F.col("_member").desc_nulls_last())
+        winners = fresh.select(*columns, "_member").unionByName(before).withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).persist()
+        (fresh.join(winners.select("_member"), "_member", "left_semi").select("target_key", "content")
          .mapInPandas(_write_members(self.landing), "target_key string").write.format("noop")
          .mode("overwrite").save())
         (winners.select("target_key", "object_key", "size", "arrived_at")
          .write.mode("overwrite").parquet(f"{self.root}/ledger/batch={batch_id}"))
-        winners.unpersist()
-        members.unpersist()
+        for table in (winners, fresh, members):
+            table.unpersist()
 
     def run(self, checkpoint: str, max_files_per_trigger: int | None = 64,
             timeout_s: float | None = None) -> DataFrame:
