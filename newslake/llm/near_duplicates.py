@@ -10,8 +10,8 @@ sets confirm it. Two classes that share regions of several trees are compared in
 them only.
 
 Proposals are repeated between the components found so far, with more neighbours each
-time, until a pass confirms no new link. Work per class and region is bounded, so a group
-of thousands of similar texts is joined by a sparse graph, never by all of its pairs.
+time, until every match between two components has been tested. A group of thousands of linked
+texts is therefore joined by a sparse graph, never by all of its pairs.
 """
 
 from __future__ import annotations
@@ -28,7 +28,9 @@ from newslake.llm.wordarrays import Block, blocks, mix, shingles
 from newslake.session import bound_arrow_batches, checkpoint_root
 
 TREES, VALUES, DEPTH = 16, 8, 4
-HASHES = TREES * VALUES
+#: Values of the trees, and of all: the others only sharpen the estimate of how similar two sets are.
+IN_TREES = TREES * VALUES
+HASHES = 2 * IN_TREES
 #: How many further values a large region is followed at a time.
 STEP = 12
 #: Most classes that one region compares at once.
@@ -37,7 +39,7 @@ _seeds = np.random.default_rng(7)
 _XOR = _seeds.integers(0, 2**63, HASHES, dtype=np.uint64)
 _TIMES = _seeds.integers(0, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: Each tree's order of all values: first its own, then those of the others in an order of its own.
-_ORDERS = np.stack([np.append(np.arange(t * VALUES, (t + 1) * VALUES), _seeds.permutation(np.delete(np.arange(HASHES), np.s_[t * VALUES:(t + 1) * VALUES])))
+_ORDERS = np.stack([np.append(np.arange(t * VALUES, (t + 1) * VALUES), _seeds.permutation(np.delete(np.arange(IN_TREES), np.s_[t * VALUES:(t + 1) * VALUES])))
                     for t in range(TREES)])
 
 
@@ -74,7 +76,7 @@ def _describe(size: int):
                 sets = _sets(block, size)
                 full = [s for s in sets if len(s)]
                 values = _signatures(full) if full else np.empty((0, HASHES), np.uint64)
-                trees = values.reshape(-1, TREES, VALUES)[:, :, :DEPTH]
+                trees = values[:, :IN_TREES].reshape(-1, TREES, VALUES)[:, :, :DEPTH]
                 regions = np.full(trees.shape[:2], 0, np.uint64) + np.arange(TREES, dtype=np.uint64)
                 for depth in range(DEPTH):
                     regions = mix(regions ^ trees[:, :, depth]) + np.uint64(depth)
@@ -99,12 +101,12 @@ def _full_sets(size: int):
 
 
 def _by_region(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Trees, nodes, components, signature bytes and depths of each region; rows arrive sorted by region."""
+    """Trees, nodes, components, set sizes, signature bytes and depths of each region; rows arrive sorted by region."""
     kept: list[tuple[np.ndarray, ...]] = []
     for batch in batches:
         marks = np.frombuffer(b"".join(batch.column("marks").to_pylist()), np.uint8).reshape(-1, HASHES)
         depths = batch.column("depths").flatten().to_numpy(zero_copy_only=False).reshape(-1, TREES)
-        region, tree, node, component = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("region", "tree", "node", "component"))
+        region, tree, node, component, sizes = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("region", "tree", "node", "component", "n_shingles"))
         cuts = np.flatnonzero(region[1:] != region[:-1]) + 1
         for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(region)], strict=True):
             if a == b:
@@ -112,7 +114,7 @@ def _by_region(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray,
             if kept and kept[0][0][0] != region[a]:
                 yield tuple(np.concatenate(x) for x in list(zip(*kept, strict=True))[1:])
                 kept = []
-            kept.append((region[a:b], tree[a:b], node[a:b], component[a:b], marks[a:b], depths[a:b]))
+            kept.append((region[a:b], tree[a:b], node[a:b], component[a:b], sizes[a:b], marks[a:b], depths[a:b]))
     if kept:
         yield tuple(np.concatenate(x) for x in list(zip(*kept, strict=True))[1:])
 
@@ -121,7 +123,7 @@ def _earlier(marks: np.ndarray, depths: np.ndarray, tree: int) -> np.ndarray:
     """The region of every row in each tree before ``tree``, as the values it shares there; 0 for none."""
     shared = (np.uint64(1) << (np.uint64(8) * np.minimum(depths[:, :tree], 7).astype(np.uint64))) - np.uint64(1)
     shared[depths[:, :tree] == VALUES] = ~np.uint64(0)
-    found = np.ascontiguousarray(marks).view("<u8")[:, :tree] & shared
+    found = np.ascontiguousarray(marks[:, :IN_TREES]).view("<u8")[:, :tree] & shared
     for t in range(tree):
         for depth in np.unique(depths[depths[:, t] > VALUES, t]):
             rows = np.flatnonzero(depths[:, t] == depth)
@@ -132,41 +134,49 @@ def _earlier(marks: np.ndarray, depths: np.ndarray, tree: int) -> np.ndarray:
     return found
 
 
-def _neighbours(component: np.ndarray, marks: np.ndarray, earlier: np.ndarray, least: int, most: int):
+def _neighbours(component: np.ndarray, sizes: np.ndarray, marks: np.ndarray, earlier: np.ndarray, least: int, percent: int, most: int):
     """Index pairs of one region: for each row its best matches in other components, and the hub.
 
-    Rows that also share an earlier region were compared there.
+    Rows that also share an earlier region were compared there, and sets of too different sizes cannot be
+    linked. The last value tells whether a row has more matches than ``most``.
     """
     n = len(component)
-    if n == 2:
-        near = (component[0] != component[1] and np.count_nonzero(marks[0] == marks[1]) >= least
+    if n == 2:  # most regions
+        near = (component[0] != component[1] and np.count_nonzero(marks[0] == marks[1]) >= least and 100 * sizes.min() >= percent * sizes.max()
                 and not np.any((earlier[0] == earlier[1]) & (earlier[0] != 0)))
-        return (np.array([0]), np.array([1])) if near else (np.zeros(0, int), np.zeros(0, int))
+        return (np.array([0]), np.array([1]), False) if near else (np.zeros(0, int), np.zeros(0, int), False)
     same = np.zeros((n, n), np.int32)
     step = max(1, 4_000_000 // (n * HASHES))
     for a in range(0, n, step):
         same[a:a + step] = np.count_nonzero(marks[a:a + step, None] == marks[None], axis=2)
         part = earlier[a:a + step, None]
         same[a:a + step][np.any((part == earlier[None]) & (part != 0), axis=2)] = 0
-    same[(same < least) | (component[:, None] == component[None])] = 0
-    hub = int(np.argmax(np.count_nonzero(same, axis=0)))
+        same[a:a + step][100 * sizes[a:a + step, None] < percent * sizes[None]] = 0
+    same[(same < least) | (same.T == 0) | (component[:, None] == component[None])] = 0
+    matches = np.count_nonzero(same, axis=0)
+    hub = int(np.argmax(matches))
     to_hub = np.flatnonzero(same[:, hub])
     order = same * n + np.arange(n - 1, -1, -1, dtype=np.int32)  # ties go to the smaller node
     best = np.argpartition(-order, min(most, n - 1), axis=1)[:, :most] if most < n else np.tile(np.arange(n), (n, 1))
     rows = np.repeat(np.arange(n), best.shape[1])
     linked = same[rows, best.ravel()] > 0
-    return np.concatenate([to_hub, rows[linked]]), np.concatenate([np.full(len(to_hub), hub), best.ravel()[linked]])
+    return np.concatenate([to_hub, rows[linked]]), np.concatenate([np.full(len(to_hub), hub), best.ravel()[linked]]), bool(matches.max() > most)
 
 
-def _propose(least: int, most: int):
+def _propose(least: int, percent: int, most: int):
+    """Pairs ``a < b`` to compare; a pair of a node with itself says that its region has further ones."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[np.ndarray] = []
-        for tree, node, component, marks, depths in _by_region(batches):
+        for tree, node, component, sizes, marks, depths in _by_region(batches):
+            if (component == component[0]).all():
+                continue
             order = np.argsort(node)
             node, marks = node[order], marks[order]
-            i, j = _neighbours(component[order], marks, _earlier(marks, depths[order], int(tree[0])), least, most)
+            i, j, more = _neighbours(component[order], sizes[order], marks, _earlier(marks, depths[order], int(tree[0])), least, percent, most)
             if len(i):
                 found.append(np.stack([np.minimum(node[i], node[j]), np.maximum(node[i], node[j])]))
+            if more:
+                found.append(np.stack([node[:1], node[:1]]))
             if sum(x.shape[1] for x in found) > 50_000:
                 yield _pairs(found)
                 found = []
@@ -218,7 +228,7 @@ def _regions(classes: DataFrame) -> DataFrame:
     sized = rows.join(sizes, "region").checkpoint()
     done = sized.where(F.col("size") <= REGION_SIZE).select("region", "node", "tree", F.lit(DEPTH).alias("depth"))
     large = sized.where(F.col("size") > REGION_SIZE).select("node", "tree", "region")
-    for depth in range(DEPTH, HASHES - STEP + 1, STEP):
+    for depth in range(DEPTH, IN_TREES - STEP + 1, STEP):
         if large.isEmpty():
             return done
         done = done.union(_dealt(large))
@@ -235,6 +245,14 @@ def _regions(classes: DataFrame) -> DataFrame:
     return done.union(_dealt(large))
 
 
+def _full_sets_of(nodes: DataFrame, members: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """``node, shingles`` of the given classes, dealt by ``node`` once: later joins move the pairs, not the sets."""
+    texts = docs.join(members.join(nodes, "node", "left_semi").select("doc_id"), "doc_id", "left_semi")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (texts.mapInArrow(_full_sets(size), "node long, shingles binary").repartition(parts, "node")
+            .groupBy("node").agg(F.min("shingles").alias("shingles")).checkpoint())
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5, first_neighbours: int = 2) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs(doc_id, text)``.
 
@@ -244,7 +262,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
     shingles and is its own component. A text shorter than a shingle counts as one
     shingle. Rows without a ``doc_id`` get no component and are not kept. Other columns
     are ignored. ``first_neighbours`` is how many matches a class proposes per region in the first pass;
-    each pass doubles it.
+    each pass takes eight times as many.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -252,37 +270,37 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     described = docs.mapInArrow(_describe(shingle_words), "doc_id long, n_shingles long, node long, regions array<long>, marks binary").checkpoint()
     classes = (described.where("node is not null and doc_id is not null")
-               .groupBy("node").agg(F.min(F.struct("doc_id", "regions", "marks")).alias("least"))
+               .groupBy("node").agg(F.min(F.struct("doc_id", "n_shingles", "regions", "marks")).alias("least"))
                .select("node", "least.*").checkpoint())
     regions = _regions(classes)
     depths = F.array(*(F.coalesce(F.max(F.when(F.col("tree") == t, F.col("depth"))), F.lit(0)).cast("byte") for t in range(TREES)))
-    members = regions.groupBy("node").agg(depths.alias("depths")).join(classes.select("node", "doc_id", "marks"), "node").checkpoint()
+    members = regions.groupBy("node").agg(depths.alias("depths")).join(classes.select("node", "doc_id", "n_shingles", "marks"), "node").checkpoint()
     regions = regions.select("region", "tree", "node").join(members.drop("doc_id"), "node").checkpoint()
-    texts = docs.join(members.select("doc_id"), "doc_id", "left_semi")
-    sets = (texts.mapInArrow(_full_sets(shingle_words), "node long, shingles binary")
-            .groupBy("node").agg(F.min("shingles").alias("shingles")).checkpoint())
-
     share = percent / 100
-    least = int(128 * max(0.0, share - 3.5 * (share * (1 - share) / HASHES) ** 0.5))
-    tested = links = labels = None
+    # 4.2 standard deviations: an estimate falls short of a real link about once in 75,000 links at the threshold.
+    least = int(HASHES * max(0.0, share - 4.2 * (share * (1 - share) / HASHES) ** 0.5))
+    tested = links = labels = sets = None
     most = first_neighbours
     while True:
         rows = regions.withColumn("component", F.col("node")) if labels is None else (
             regions.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")))
-        pairs = (rows.select("region", "tree", "node", "component", "marks", "depths").repartition("region").sortWithinPartitions("region")
-                 .mapInArrow(_propose(least, most), "a long, b long").distinct())
+        pairs = (rows.select("region", "tree", "node", "component", "n_shingles", "marks", "depths").repartition("region").sortWithinPartitions("region")
+                 .mapInArrow(_propose(least, percent, most), "a long, b long").distinct())
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = pairs.checkpoint()
+        proposed = pairs.checkpoint()
+        more, pairs = not proposed.where("a = b").isEmpty(), proposed.where("a < b")
+        if sets is None:  # whoever has a match proposes one in the first pass, so no other sets are ever needed
+            sets = _full_sets_of(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), members, docs, shingle_words)
         confirmed = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
                      .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
                      .mapInArrow(_confirm(percent), "a long, b long").checkpoint())
-        if labels is not None and confirmed.isEmpty():
+        if not more and confirmed.isEmpty():
             break
         tested = pairs if tested is None else tested.union(pairs)
         links = confirmed if links is None else links.union(confirmed)
         labels = components(links).checkpoint()
-        most *= 2
+        most *= 8
 
     joined = classes.select("node", "doc_id").join(labels, "node")
     names = joined.groupBy("component").agg(F.min("doc_id").alias("component_id"))
