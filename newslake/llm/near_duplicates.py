@@ -30,17 +30,19 @@ from newslake.session import bound_arrow_batches, checkpoint_root
 TREES, VALUES, DEPTH = 16, 8, 4
 #: Values of the trees, and of all: the others only sharpen the estimate of how similar two sets are.
 IN_TREES = TREES * VALUES
-HASHES = 2 * IN_TREES
+HASHES = 4 * IN_TREES
 #: How many further values a large region is followed at a time.
 STEP = 12
 #: Most classes that one region compares at once.
 REGION_SIZE = 2000
 _seeds = np.random.default_rng(7)
-_XOR = _seeds.integers(0, 2**63, HASHES, dtype=np.uint64)
-_TIMES = _seeds.integers(0, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_XOR = _seeds.integers(0, 2**63, IN_TREES, dtype=np.uint64)
+_TIMES = _seeds.integers(0, 2**63, IN_TREES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: Each tree's order of all values: first its own, then those of the others in an order of its own.
 _ORDERS = np.stack([np.append(np.arange(t * VALUES, (t + 1) * VALUES), _seeds.permutation(np.delete(np.arange(IN_TREES), np.s_[t * VALUES:(t + 1) * VALUES])))
                     for t in range(TREES)])
+_XOR = np.append(_XOR, _seeds.integers(0, 2**63, HASHES - IN_TREES, dtype=np.uint64))
+_TIMES = np.append(_TIMES, _seeds.integers(0, 2**63, HASHES - IN_TREES, dtype=np.uint64) * np.uint64(2) + np.uint64(1))
 
 
 def _sets(block: Block, size: int) -> list[np.ndarray]:
@@ -101,7 +103,7 @@ def _full_sets(size: int):
 
 
 def _by_region(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Trees, nodes, components, set sizes, signature bytes and depths of each region; rows arrive sorted by region."""
+    """Regions, trees, nodes, components, set sizes, signature bytes and depths of each region; rows arrive sorted by region."""
     kept: list[tuple[np.ndarray, ...]] = []
     for batch in batches:
         marks = np.frombuffer(b"".join(batch.column("marks").to_pylist()), np.uint8).reshape(-1, HASHES)
@@ -112,11 +114,11 @@ def _by_region(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray,
             if a == b:
                 continue
             if kept and kept[0][0][0] != region[a]:
-                yield tuple(np.concatenate(x) for x in list(zip(*kept, strict=True))[1:])
+                yield tuple(np.concatenate(x) for x in zip(*kept, strict=True))
                 kept = []
             kept.append((region[a:b], tree[a:b], node[a:b], component[a:b], sizes[a:b], marks[a:b], depths[a:b]))
     if kept:
-        yield tuple(np.concatenate(x) for x in list(zip(*kept, strict=True))[1:])
+        yield tuple(np.concatenate(x) for x in zip(*kept, strict=True))
 
 
 def _earlier(marks: np.ndarray, depths: np.ndarray, tree: int) -> np.ndarray:
@@ -164,10 +166,11 @@ def _neighbours(component: np.ndarray, sizes: np.ndarray, marks: np.ndarray, ear
 
 
 def _propose(least: int, percent: int, most: int):
-    """Pairs ``a < b`` to compare; a pair of a node with itself says that its region has further ones."""
+    """Pairs ``a < b`` to compare; a region ``a`` without ``b`` has further ones."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[np.ndarray] = []
-        for tree, node, component, sizes, marks, depths in _by_region(batches):
+        unfinished: list[int] = []
+        for region, tree, node, component, sizes, marks, depths in _by_region(batches):
             if (component == component[0]).all():
                 continue
             order = np.argsort(node)
@@ -176,12 +179,13 @@ def _propose(least: int, percent: int, most: int):
             if len(i):
                 found.append(np.stack([np.minimum(node[i], node[j]), np.maximum(node[i], node[j])]))
             if more:
-                found.append(np.stack([node[:1], node[:1]]))
+                unfinished.append(int(region[0]))
             if sum(x.shape[1] for x in found) > 50_000:
                 yield _pairs(found)
                 found = []
         if found:
             yield _pairs(found)
+        yield pa.RecordBatch.from_pydict({"a": pa.array(unfinished, pa.int64()), "b": pa.nulls(len(unfinished), pa.int64())})
     return run
 
 
@@ -279,27 +283,31 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
     share = percent / 100
     # 4.2 standard deviations: an estimate falls short of a real link about once in 75,000 links at the threshold.
     least = int(HASHES * max(0.0, share - 4.2 * (share * (1 - share) / HASHES) ** 0.5))
-    tested = links = labels = sets = None
+    tested = links = sets = None
+    rows = regions.withColumn("component", F.col("node"))
     most = first_neighbours
     while True:
-        rows = regions.withColumn("component", F.col("node")) if labels is None else (
-            regions.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")))
-        pairs = (rows.select("region", "tree", "node", "component", "n_shingles", "marks", "depths").repartition("region").sortWithinPartitions("region")
-                 .mapInArrow(_propose(least, percent, most), "a long, b long").distinct())
+        # Dealt by a hash of the region: Spark leaves out a repartition by the key of an earlier join, and adaptive execution
+        # may then read that join's rows where they lie, which tears regions apart.
+        found = (rows.select("region", "tree", "node", "component", "n_shingles", "marks", "depths")
+                 .repartition(F.xxhash64("region")).sortWithinPartitions("region")
+                 .mapInArrow(_propose(least, percent, most), "a long, b long").distinct().checkpoint())
+        pairs = found.where("b is not null")
         if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        proposed = pairs.checkpoint()
-        more, pairs = not proposed.where("a = b").isEmpty(), proposed.where("a < b")
+            pairs = pairs.join(tested, ["a", "b"], "left_anti").checkpoint()
         if sets is None:  # whoever has a match proposes one in the first pass, so no other sets are ever needed
             sets = _full_sets_of(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), members, docs, shingle_words)
         confirmed = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
                      .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
                      .mapInArrow(_confirm(percent), "a long, b long").checkpoint())
-        if not more and confirmed.isEmpty():
-            break
         tested = pairs if tested is None else tested.union(pairs)
         links = confirmed if links is None else links.union(confirmed)
         labels = components(links).checkpoint()
+        unfinished = found.where("b is null").select(F.col("a").alias("region"))
+        if unfinished.isEmpty():
+            break
+        rows = (regions.join(unfinished, "region", "left_semi").join(labels, "node", "left")
+                .withColumn("component", F.coalesce("component", "node")))
         most *= 8
 
     joined = classes.select("node", "doc_id").join(labels, "node")
