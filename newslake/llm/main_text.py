@@ -39,12 +39,14 @@ CONTAINERS = frozenset("html body div section article main nav header footer asi
 CELLS = frozenset("br td th".split())
 FURNITURE = frozenset("nav footer aside form menu dialog fieldset select datalist".split())
 MENUS = frozenset("nav header footer menu".split())
-_ROLE = r"""(?:ads?|advert\w*|banner|breadcrumbs?|byline|comments?|contentinfo|cookies?|consent|disclaimer|disqus|footer|header|masthead|menu|
-    modal|nav|navbar|navigation|newsletter|notices?|pagination|paywall|popup|promo\w*|recommend\w*|related|replies|respond|search|share|sharing|sidebar|skip|
+_ROLE = r"""(?:ads?|adsbygoogle|advert\w*|banner|breadcrumbs?|byline|comments?|comment-?list|contentinfo|cookies?|consent|disclaimer|disqus|footer|header|masthead|menu|
+    modal|nav|navbar|navigation|newsletter|notices?|pagination|paywall|popup|promo\w*|recommend\w*|related|replies|respond|responses?|search|share|sharing|sidebar|skip|
     social|sponsor\w*|subscribe|subscription|tags|toolbar|widget)"""
-_BESIDE = r"(?:site|page|main|post|entry|article|top|bottom|left|right|primary|secondary|area|bar|box|buttons?|form|icons?|inline|links?|list|posts|section|signup|slot|unit|\d+)"
-#: Classes, ids and roles made up of words for furniture only: "has-sidebar" marks what stands beside a sidebar.
-ROLES = re.compile(rf"(?:^|\s)(?:{_BESIDE}[_-]+)*{_ROLE}(?:[_-]+(?:{_ROLE}|{_BESIDE}))*(?:$|\s)", re.I | re.X)
+_BESIDE = r"(?:reader|user|site|page|main|post|entry|article|top|bottom|left|right|primary|secondary|area|bar|box|buttons?|form|icons?|inline|links?|list|posts|section|signup|slot|unit|\d+)"
+_WITHIN = r"(?:container|wrapper|wrap|block|body|content|inner|item|thread|holder|text)"
+#: Classes, ids and roles that name furniture and at most its place before and its parts after: "sidebar-content" is a
+#: piece of a sidebar, while "content-sidebar-wrap" and "has-sidebar" hold what stands beside one.
+ROLES = re.compile(rf"(?:^|\s)(?:{_BESIDE}[_-]+)*{_ROLE}(?:[_-]+(?:{_ROLE}|{_BESIDE}|{_WITHIN}))*(?:$|\s)", re.I | re.X)
 
 LONG, SHORT = 140, 60
 LINKED, STOPPED = 0.5, 0.2
@@ -131,10 +133,10 @@ def main_text(page: str | None) -> str:
     for block, own, n in zip(blocks, words, stops, strict=True):
         if block.linked > LINKED:
             labels.append(None if block.article and len(block.text) < SHORT else False)
-        elif block.article or len(block.text) >= LONG and n >= STOPPED * len(own):
+        elif len(block.text) >= LONG and n >= STOPPED * len(own):
             labels.append(True)
-        elif len(block.text) < LONG:
-            labels.append(None)
+        elif len(block.text) < LONG or block.article:
+            labels.append(None)  # in an article, few stop words alone speak against nothing
         else:
             labels.append(not known or n >= STOPPED / 2 * len(own))
     if not any(labels):

@@ -123,11 +123,11 @@ def _sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     return known.union(others).groupBy("doc_id").agg(F.max("label").alias("label"))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, most: int = 10_000) -> QualityModel:
+def fit_quality(docs: DataFrame, labels: DataFrame, most: int = 10_000) -> QualityModel | None:
     """Co-train on at most ``most`` labelled and ``most`` unlabelled rows of ``docs``.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad). Labels of unknown documents and other values
-    are ignored; a repeated id counts once.
+    are ignored; a repeated id counts once. Without any labelled document there is no model.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -139,8 +139,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most: int = 10_000) -> Quali
     chosen = docs.join(F.broadcast(_sample(docs, labels, most)), "doc_id")  # at most twice ``most`` small rows
     rows = chosen.mapInArrow(run, "doc_id long, label int, row array<float>").groupBy("doc_id").agg(F.max("label").alias("label"), F.min("row").alias("row"))
     table = rows.toArrow().sort_by("doc_id")
-    if not len(table):
-        raise ValueError("quality needs labelled documents")
+    if not np.any(table.column("label").to_numpy() >= 0):
+        return None
     x = np.stack(table.column("row").to_numpy())
     return co_train(x[:, :N_KINDS + 5], x[:, N_KINDS + 5:], table.column("label").to_numpy())
 
@@ -149,14 +149,19 @@ def _columns() -> list[Column]:
     return [F.col(c).cast(t).alias(c) for c, t in (("doc_id", "long"), ("text", "string"), ("source", "string"), ("lang", "string"), ("n_chars", "long"))]
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
+def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     """``docs`` plus ``quality``: the probabilities ``by_text``, ``by_metadata`` and ``combined``.
 
     Every row is scored; nulls count as empty texts and as values of their own. A column named ``quality`` is replaced.
+    Without a model every probability is one half.
     """
+    views = ("by_text", "by_metadata", "combined")
+    if model is None:
+        return docs.withColumn("quality", F.struct(*(F.lit(0.5).alias(v) for v in views)))
+
     def run(text: pa.Array, source: pa.Array, lang: pa.Array, n_chars: pa.Array) -> pa.Array:
         scores = model.scores(text_view(text), metadata_view(source, lang, n_chars))
-        return pa.StructArray.from_arrays([pa.array(s) for s in scores.T], ["by_text", "by_metadata", "combined"])
+        return pa.StructArray.from_arrays([pa.array(s) for s in scores.T], list(views))
 
     bound_arrow_batches(docs.sparkSession, 16 << 20)
     score = F.arrow_udf(run, "by_text double, by_metadata double, combined double").asNondeterministic()  # evaluated once

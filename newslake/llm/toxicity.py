@@ -96,11 +96,11 @@ def fit_chain(words: list[np.ndarray], toxic: np.ndarray) -> ToxicityModel:
     return ToxicityModel(distinct[chosen], links)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 6_000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 6_000) -> ToxicityModel | None:
     """Fit the chain on at most ``most`` labelled rows of ``docs(doc_id, text)``, chosen by a hash of their id.
 
     ``labels`` has ``doc_id`` and ``toxic`` (1 or 0). Other values and unknown documents are ignored; a repeated id
-    counts once.
+    counts once. Without any labelled document there is no model.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -115,16 +115,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 6_000) -> Toxic
             .groupBy("doc_id").agg(F.max("toxic").alias("toxic"), F.min("words").alias("words")))
     table = rows.toArrow().sort_by("doc_id")
     if not len(table):
-        raise ValueError("toxicity needs labelled documents")
+        return None
     return fit_chain([np.frombuffer(w, np.uint64) for w in table.column("words").to_pylist()], table.column("toxic").to_numpy().astype(float))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     """``docs`` plus ``toxicity``: a probability for each category and for ``toxic``.
 
     Every row is scored over its whole text; a null or empty text holds no words. A column named ``toxicity``
-    is replaced.
+    is replaced. Without a model every probability is 0.
     """
+    if model is None:
+        return docs.withColumn("toxicity", F.struct(*(F.lit(0.0).alias(c) for c in LINKS)))
+
     def run(text: pa.Array) -> pa.Array:
         return pa.StructArray.from_arrays([pa.array(s.astype(float)) for s in model.scores(text).T], list(LINKS))
 

@@ -27,3 +27,18 @@ def test_pages_of_short_paragraphs_or_other_languages_have_a_text():
     chinese = ["夜里河水上涨，镇上的人们带着牲畜上山去了。", "两天后水退了。"]
     for paragraphs in (short, russian, chinese):
         assert main_text(menu + "".join(f"<p>{p}</p>" for p in paragraphs)) == "\n\n".join(p.strip() for p in paragraphs)
+
+
+def test_furniture_within_an_article_is_left_out_by_what_its_class_names():
+    page = '<article><p>{0}</p><div class="{1}"><p>Beside it. {0}</p></div><p>{0}</p></article>'
+    for name in ("ad-container", "ad-wrapper", "ad_block", "adsbygoogle", "reader-comments", "user-comments", "commentlist", "comment-body",
+                 "comments-container", "sidebar-content", "cookie-consent-wrapper", "responses"):
+        assert main_text(page.format(LONG, name)) == f"{LONG}\n\n{LONG}", name
+    for name in ("has-sidebar", "content-sidebar-wrap", "entry-content", "post-body", "with-header"):
+        assert main_text(page.format(LONG, name)) == f"{LONG}\n\nBeside it. {LONG}\n\n{LONG}", name
+
+
+def test_the_block_rules_decide_within_an_article():
+    links = "".join(f'<a href="{i}">Another story of the day, number {i}, and more of it</a> ' for i in range(6))
+    page = f"<article><h1>Head</h1><p>{LONG * 2}</p><p>Short.</p><div>{links}</div><div>More of the day</div><div>{links}</div></article>"
+    assert main_text(page) == f"Head\n\n{LONG * 2}\n\nShort."
