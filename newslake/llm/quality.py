@@ -91,7 +91,9 @@ def co_train(text: np.ndarray, metadata: np.ndarray, labels: np.ndarray, rounds:
     labelled = np.flatnonzero(labels >= 0)
     if not len(labelled):
         raise ValueError("quality needs labelled documents")
-    held, train = labelled[::4], np.setdiff1d(labelled, labelled[::4])
+    # A quarter of each class is held back for calibration, so that a rare class is never missing there.
+    held = np.sort(np.concatenate([np.flatnonzero(labels == value)[::4] for value in (0, 1)]))
+    train = np.setdiff1d(labelled, held)
     train = train if len(train) else held
     views = (text, metadata)
     known = [np.where(np.isin(np.arange(len(labels)), train), labels, -1) for _ in views]
