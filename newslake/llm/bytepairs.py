@@ -25,7 +25,7 @@ from newslake.llm.wordarrays import text_bytes
 from newslake.session import bound_arrow_batches
 
 #: Fragments that a task remembers, and the longest of them in bytes.
-KNOWN_FRAGMENTS, KNOWN_LENGTH = 1_000_000, 32
+KNOWN_FRAGMENTS, KNOWN_LENGTH = 500_000, 32
 #: White space outside ASCII, as UTF-8.
 WIDE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
 
@@ -154,7 +154,7 @@ def encode_texts(docs: DataFrame, path: str) -> DataFrame:
             lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids.view(np.int32)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "ids"])
 
-    bound_arrow_batches(docs.sparkSession, 16 << 20)
+    bound_arrow_batches(docs.sparkSession, 4 << 20)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(run, "doc_id long, ids array<int>")
 
 
@@ -173,6 +173,6 @@ def decode_texts(encoded: DataFrame, path: str) -> DataFrame:
             texts = words.decode(ids.flatten().fill_null(-1).to_numpy(zero_copy_only=False), starts)
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), texts], [*kept, "text"])
 
-    bound_arrow_batches(encoded.sparkSession, 16 << 20)
+    bound_arrow_batches(encoded.sparkSession, 4 << 20)
     schema = T.StructType([*(encoded.schema[c] for c in kept), T.StructField("text", T.StringType())])
     return encoded.select(*kept, "ids").mapInArrow(run, schema)
