@@ -283,7 +283,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
     share = percent / 100
     # 4.2 standard deviations: an estimate falls short of a real link about once in 75,000 links at the threshold.
     least = int(HASHES * max(0.0, share - 4.2 * (share * (1 - share) / HASHES) ** 0.5))
-    tested = links = sets = None
+    tested = links = labels = sets = None
     rows = regions.withColumn("component", F.col("node"))
     most = first_neighbours
     while True:
@@ -301,8 +301,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
                      .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
                      .mapInArrow(_confirm(percent), "a long, b long").checkpoint())
         tested = pairs if tested is None else tested.union(pairs)
-        links = confirmed if links is None else links.union(confirmed)
-        labels = components(links).checkpoint()
+        if labels is None or not confirmed.isEmpty():
+            links = confirmed if links is None else links.union(confirmed)
+            labels = components(links).checkpoint()
         unfinished = found.where("b is null").select(F.col("a").alias("region"))
         if unfinished.isEmpty():
             break
