@@ -279,17 +279,17 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
     regions = _regions(classes)
     depths = F.array(*(F.coalesce(F.max(F.when(F.col("tree") == t, F.col("depth"))), F.lit(0)).cast("byte") for t in range(TREES)))
     members = regions.groupBy("node").agg(depths.alias("depths")).join(classes.select("node", "doc_id", "n_shingles", "marks"), "node").checkpoint()
-    regions = regions.select("region", "tree", "node").join(members.drop("doc_id"), "node").checkpoint()
+    regions = regions.select("region", "tree", "node").checkpoint()
     share = percent / 100
     # 4.2 standard deviations: an estimate falls short of a real link about once in 75,000 links at the threshold.
     least = int(HASHES * max(0.0, share - 4.2 * (share * (1 - share) / HASHES) ** 0.5))
     tested = links = labels = sets = None
-    rows = regions.withColumn("component", F.col("node"))
+    rows = regions.withColumn("component", F.col("node"))  # signatures join each pass anew: later passes need few of them
     most = first_neighbours
     while True:
         # Dealt by a hash of the region: Spark leaves out a repartition by the key of an earlier join, and adaptive execution
         # may then read that join's rows where they lie, which tears regions apart.
-        found = (rows.select("region", "tree", "node", "component", "n_shingles", "marks", "depths")
+        found = (rows.join(members, "node").select("region", "tree", "node", "component", "n_shingles", "marks", "depths")
                  .repartition(F.xxhash64("region")).sortWithinPartitions("region")
                  .mapInArrow(_propose(least, percent, most), "a long, b long").distinct().checkpoint())
         pairs = found.where("b is not null")
@@ -303,7 +303,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
         tested = pairs if tested is None else tested.union(pairs)
         if labels is None or not confirmed.isEmpty():
             links = confirmed if links is None else links.union(confirmed)
-            labels = components(links).checkpoint()
+            labels = components(links)
         unfinished = found.where("b is null").select(F.col("a").alias("region"))
         if unfinished.isEmpty():
             break

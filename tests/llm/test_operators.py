@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from newslake.llm import licenses, main_text, quality, toxicity
 from newslake.llm import near_duplicates as near_duplicates_module
+from newslake.llm.components import components
 from newslake.llm.exact_search import exact_top_k
 from newslake.llm.graph_search import nearest_neighbours
 from newslake.llm.mixing import mix_sources, source_targets
@@ -237,3 +238,18 @@ def test_blocks_without_an_article_element():
     long = "The river rose in the night and the people of the town went to the hills with their animals, as they had done in the years before. "
     page = f"<div><a href=a>Home</a> <a href=b>News of the day and more</a></div><div><p>{long * 2}</p><p>Short one.</p><p>{long * 2}</p></div>"
     assert main_text.main_text(page) == "\n\n".join([(long * 2).strip(), "Short one.", (long * 2).strip()])
+
+
+@pytest.mark.parametrize("task_edges", [1 << 20, 7])
+def test_components_whatever_a_task_holds(spark, task_edges):
+    rnd = random.Random(3)
+    edges = [(rnd.randrange(90), rnd.randrange(90)) for _ in range(45)] + [(100 + i, 101 + i) for i in range(30)] + [(200, i) for i in range(201, 230)]
+    least = {n: n for e in edges if e[0] != e[1] for n in e}
+    for _ in least:
+        for a, b in edges:
+            if a != b:
+                least[a] = least[b] = min(least[a], least[b])
+    table = spark.createDataFrame(edges + edges[:9], "a long, b long")
+    got = components(table.repartition(6), task_edges).collect()
+    assert sorted(tuple(r) for r in got) == sorted(least.items())
+    assert components(table.limit(0), task_edges).count() == 0
