@@ -479,6 +479,31 @@ def news_per_day_stream(spark, data_dir):
     return run(spark, f"{data_dir.rstrip('/')}/news_events.parquet", f"{work}/series", f"{work}/checkpoint")
 
 
+# --- checks of the data ------------------------------------------------------------------
+
+def events_profile(spark, data_dir):
+    from newslake.operators.monitoring import column_profile
+    return column_profile(bronze(spark, data_dir))
+
+
+def source_funnel(spark, data_dir):
+    """Cited articles per news site and stage; the list of articles with their stages is stored."""
+    from newslake.operators import monitoring
+    folder = fresh_dir(spark, "source-funnel")
+    monitoring.cited_article_stages(bronze(spark, data_dir), table(spark, data_dir, "url_queue"), table(spark, data_dir, "fetched_pages"),
+                                    _articles(spark, data_dir), _index(spark, data_dir)).write.parquet(f"{folder}/articles")
+    return monitoring.source_funnel(spark.read.parquet(f"{folder}/articles"))
+
+
+def corpus_shard_manifest(spark, data_dir):
+    """Store the articles as a corpus with its manifest, and the names of shards that read back otherwise."""
+    from newslake.sources.manifests import differing_shards, store_corpus
+    folder = fresh_dir(spark, "corpus")
+    manifest = store_corpus(_articles(spark, data_dir), folder)
+    differing_shards(spark, folder).write.parquet(f"{folder}/differing")
+    return manifest
+
+
 def events_enrich(spark, data_dir):
     return layers.events_enrich(bronze(spark, data_dir))
 
