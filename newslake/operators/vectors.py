@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newslake.schemas import DEFAULT_NAMESPACE, VECTOR_DIM
-from newslake.session import finished
+from newslake.session import bound_arrow_batches, finished
 
 INDEX_SCHEMA = T.StructType([
     T.StructField("namespace", T.StringType()),
@@ -163,6 +164,8 @@ def vector_index_drift(states: DataFrame) -> DataFrame:
 
 #: Word pattern of the default embedder: runs of letters and digits.
 WORD_SPLIT = r"[^\p{L}\p{N}]+"
+#: Texts embedded at one time by a task. A short text becomes a vector of several kilobytes, which the bytes of a batch don't tell.
+VECTOR_BATCH = 1000
 
 
 def hashed_features(text: str | F.Column, dim: int = VECTOR_DIM) -> F.Column:
@@ -177,18 +180,18 @@ def hashed_features(text: str | F.Column, dim: int = VECTOR_DIM) -> F.Column:
 
 
 def _dense(dim: int):
-    from pyspark.sql.functions import pandas_udf
-
-    @pandas_udf(T.ArrayType(T.FloatType()))
-    def run(features: pd.Series) -> pd.Series:
-        out = []
-        for f in features:
-            f = np.asarray(f, dtype=np.int64)
-            vec = np.bincount(np.abs(f) - 1, weights=np.sign(f), minlength=dim) if len(f) else np.zeros(dim)
-            norm = float(np.linalg.norm(vec))
-            out.append((vec / norm if norm > 0 else vec).astype(np.float32))
-        return pd.Series(out)
-    return run
+    """One ``dim``-long unit vector per list of signed bucket ids, written into one compact array per batch."""
+    def run(features: pa.Array) -> pa.Array:
+        ends, signed = features.offsets.to_numpy(), features.values.to_numpy()
+        out = np.zeros((len(features), dim), dtype=np.float32)
+        for row in range(len(features)):
+            f = signed[ends[row]:ends[row + 1]]
+            if len(f):
+                vec = np.bincount(np.abs(f) - 1, weights=np.sign(f), minlength=dim)
+                norm = float(np.linalg.norm(vec))
+                out[row] = vec / norm if norm > 0 else vec
+        return pa.ListArray.from_arrays(np.arange(len(features) + 1, dtype=np.int32) * dim, out.ravel())
+    return F.arrow_udf(run, T.ArrayType(T.FloatType()))
 
 
 def embed_documents(docs: DataFrame, text_col: str = "content", dim: int = VECTOR_DIM,
@@ -201,6 +204,7 @@ def embed_documents(docs: DataFrame, text_col: str = "content", dim: int = VECTO
     model is a function from a list of texts to a list of vectors, applied to Arrow
     batches on executors.
     """
+    bound_arrow_batches(docs.sparkSession, max_rows=VECTOR_BATCH)
     if embedder is None:
         return docs.withColumn(out_col, _dense(dim)(hashed_features(text_col, dim)))
     from pyspark.sql.functions import pandas_udf

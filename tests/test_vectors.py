@@ -1,11 +1,16 @@
 import datetime
 import os
+import tracemalloc
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from newslake.operators import search, vectors
 from newslake.plans import indexing
+from newslake.schemas import VECTOR_DIM
 
 TS = datetime.datetime(2024, 1, 1)
 
@@ -257,3 +262,20 @@ def test_published_results_follow_their_sources(spark, scratch):
             spark.range(n).write.mode("overwrite").parquet(f"{scratch}/t")
         assert spark.read.parquet(published(spark, "copy", [f"{scratch}/t"], build) + "/copy").count() == n
     assert len(made) == 2
+
+
+def test_texts_are_embedded_in_small_batches(spark):
+    def embedder(texts):
+        return [[float(len(texts))]] * len(texts)
+
+    docs = spark.range(3 * vectors.VECTOR_BATCH).coalesce(1).select(F.concat(F.lit("text "), "id").alias("content"))
+    rows = vectors.embed_documents(docs, dim=1, embedder=embedder).collect()
+    assert len(rows) == 3 * vectors.VECTOR_BATCH and max(r.embedding[0] for r in rows) <= vectors.VECTOR_BATCH
+
+
+def test_embedding_counts_signed_words(spark):
+    docs = spark.createDataFrame([("storm storm, river",), ("",), (None,), ("river",)], "content string")
+    both, empty, missing, river = (np.array(r.embedding) for r in vectors.embed_documents(docs.coalesce(1), dim=64).collect())
+    assert not empty.any() and not missing.any()
+    assert np.abs(river).sum() == 1 and sorted(np.abs(both[both != 0])) == pytest.approx([1 / 5 ** 0.5, 2 / 5 ** 0.5])
+    assert both @ river == pytest.approx(1 / 5 ** 0.5)
