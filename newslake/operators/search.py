@@ -16,6 +16,8 @@ import re
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,43 +37,72 @@ _HIT_SCHEMA = T.StructType([
 ])
 
 
-def _block_topk(vec_pdf: pd.DataFrame, q_pdf: pd.DataFrame) -> pd.DataFrame:
-    vec_pdf = vec_pdf[vec_pdf["embedding"].notna()]
-    if vec_pdf.empty or q_pdf.empty:
-        return pd.DataFrame({"question_id": pd.Series(dtype="int64"), "id": pd.Series(dtype="object"),
-                             "score": pd.Series(dtype="float64")})
-    V = np.stack([np.asarray(v, dtype=np.float64) for v in vec_pdf["embedding"]])
-    vn = np.linalg.norm(V, axis=1)
-    keep = vn > 0
-    V, vn, ids = V[keep], vn[keep], vec_pdf["id"].to_numpy()[keep]
-    Q = np.stack([np.asarray(q, dtype=np.float64) for q in q_pdf["embedding"]])
-    qn = np.linalg.norm(Q, axis=1)
-    qids, ks = q_pdf["question_id"].to_numpy(), q_pdf["k"].to_numpy()
+#: Rows of a block that are held in double precision at one time.
+SLICE = 512
+
+
+def _matrix(embeddings: pa.ChunkedArray) -> np.ndarray:
+    """Equally long arrays without nulls as one matrix in their own, compact type."""
+    parts = [c.flatten().to_numpy(zero_copy_only=False) for c in embeddings.chunks if len(c)]
+    return (parts[0] if len(parts) == 1 else np.concatenate(parts)).reshape(len(embeddings), -1)
+
+
+def _best(scores: np.ndarray, k: int) -> np.ndarray:
+    """Positions of the ``k`` greatest scores, greatest first, ties by position."""
+    if k < len(scores):
+        least = np.partition(scores, len(scores) - k)[len(scores) - k]
+        above = np.flatnonzero(scores > least)
+        found = np.concatenate([above, np.flatnonzero(scores == least)[:k - len(above)]])
+    else:
+        found = np.arange(len(scores))
+    return found[np.lexsort((found, -scores[found]))]
+
+
+def _block_topk(vecs: pa.Table, questions: pa.Table) -> pa.Table:
+    """Each question's best ``k`` of a block of vectors, with slices of both in double precision at a time."""
+    if vecs["embedding"].null_count:
+        vecs = vecs.filter(pc.is_valid(vecs["embedding"]))
     out_q, out_id, out_s = [], [], []
-    if len(ids):
-        S = (Q @ V.T) / np.outer(np.where(qn > 0, qn, 1.0), vn)
-        for row in range(len(qids)):
-            if qn[row] == 0:
-                continue
-            k = int(min(ks[row], len(ids)))
-            # The matrix product may differ in the last bits between blocks, so the best rows
-            # are scored again one by one; equal vectors then tie exactly.
-            cand = np.nonzero(S[row] >= np.partition(S[row], len(ids) - k)[len(ids) - k] - 1e-9)[0]
-            s = (V[cand] * Q[row]).sum(axis=1) / (qn[row] * vn[cand])
-            order = np.lexsort((ids[cand], -s))[:k]
-            out_q.extend([qids[row]] * len(order))
-            out_id.extend(ids[cand[order]].tolist())
-            out_s.extend(s[order].tolist())
-    return pd.DataFrame({"question_id": pd.Series(out_q, dtype="int64"), "id": pd.Series(out_id, dtype="object"),
-                         "score": pd.Series(out_s, dtype="float64")})
+    if len(vecs) and len(questions):
+        ids, V = vecs["id"].to_numpy(), _matrix(vecs["embedding"])
+        vn = np.concatenate([np.linalg.norm(V[at:at + SLICE].astype(np.float64), axis=1) for at in range(0, len(V), SLICE)])
+        usable = np.flatnonzero((vn > 0) & (vn < np.inf))
+        usable = usable[np.argsort(ids[usable], kind="stable")]  # equal scores then rank by position
+        ids, vn = ids[usable], vn[usable]
+        for start in range(0, len(questions) if len(ids) else 0, SLICE):
+            part = questions.slice(start, SLICE)
+            Q = _matrix(part["embedding"]).astype(np.float64)
+            qn = np.linalg.norm(Q, axis=1)
+            # Values that are zero in every question add nothing; questions of a few hashed words have few others.
+            used = np.flatnonzero(Q.any(axis=0))
+            S = np.empty((len(Q), len(ids)))
+            for at in range(0, len(ids), SLICE):
+                np.matmul(Q[:, used], V[np.ix_(usable[at:at + SLICE], used)].astype(np.float64).T, out=S[:, at:at + SLICE])
+            S /= vn
+            for row, (question, k) in enumerate(zip(part["question_id"].to_pylist(), part["k"].to_pylist(), strict=True)):
+                if not 0 < qn[row] < np.inf:
+                    continue
+                k = min(k, len(ids))
+                # The matrix product may differ in the last bits between blocks, so the best rows
+                # are scored again one by one; equal vectors then tie exactly.
+                near = np.partition(S[row], len(ids) - k)[len(ids) - k] - 1e-9 * qn[row]
+                cand, own = np.flatnonzero(S[row] >= near), np.flatnonzero(Q[row])
+                s = np.concatenate([(V[np.ix_(usable[cand[at:at + SLICE]], own)] * Q[row, own]).sum(axis=1) for at in range(0, len(cand), SLICE)])
+                s /= qn[row] * vn[cand]
+                best = _best(s, k)
+                out_q.append(np.full(len(best), question))
+                out_id.append(ids[cand[best]])
+                out_s.append(s[best])
+    joined = [np.concatenate(x) if x else [] for x in (out_q, out_id, out_s)]
+    return pa.table([pa.array(x, t) for x, t in zip(joined, (pa.int64(), pa.string(), pa.float64()), strict=True)], names=_HIT_SCHEMA.names)
 
 
 def _cogroup_topk(vecs: DataFrame, qs: DataFrame, keys: list[str]) -> DataFrame:
     bound_arrow_batches(vecs.sparkSession)
 
-    def run(vec_pdf, q_pdf):
-        return _block_topk(vec_pdf, q_pdf)
-    return (vecs.groupBy(*keys).cogroup(qs.groupBy(*keys)).applyInPandas(run, _HIT_SCHEMA))
+    def run(vec_table: pa.Table, q_table: pa.Table) -> pa.Table:
+        return _block_topk(vec_table, q_table)
+    return vecs.groupBy(*keys).cogroup(qs.groupBy(*keys)).applyInArrow(run, _HIT_SCHEMA)
 
 
 def _rank(hits: DataFrame, ks: DataFrame) -> DataFrame:

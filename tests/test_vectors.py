@@ -279,3 +279,19 @@ def test_embedding_counts_signed_words(spark):
     assert not empty.any() and not missing.any()
     assert np.abs(river).sum() == 1 and sorted(np.abs(both[both != 0])) == pytest.approx([1 / 5 ** 0.5, 2 / 5 ** 0.5])
     assert both @ river == pytest.approx(1 / 5 ** 0.5)
+
+
+def test_a_block_of_equal_scores_takes_little_memory_and_ranks_by_id():
+    n, dim, asked = 4096, 1536, 600
+    V, Q = np.zeros((n, dim), np.float32), np.zeros((asked, dim), np.float32)
+    V[:, 0], Q[:, 1] = np.arange(1, n + 1), 1
+    lists = lambda m: pa.ListArray.from_arrays(np.arange(len(m) + 1, dtype=np.int32) * dim, m.ravel())
+    vecs = pa.table({"id": [f"v{n - i:04d}" for i in range(n)], "embedding": lists(V)})
+    questions = pa.table({"question_id": np.arange(asked), "k": np.full(asked, 2), "embedding": lists(Q)})
+    tracemalloc.start()
+    try:
+        hits = search._block_topk(vecs, questions)
+        assert tracemalloc.get_traced_memory()[1] < 64e6
+    finally:
+        tracemalloc.stop()
+    assert hits["id"].to_pylist() == ["v0001", "v0002"] * asked and set(hits["score"].to_pylist()) == {0.0}
