@@ -126,13 +126,17 @@ def semantic_search(questions: DataFrame, index: DataFrame, articles: DataFrame,
     """Embed each question's text, rank the index by cosine and resolve the hits.
 
     The questions must be embedded the way the index was (the default embedder, or the
-    same caller's model). Returns ``question_id, rank, id, score, title, content, url``.
+    same caller's model). Questions with the same text are searched once and share the
+    answer. Returns ``question_id, rank, id, score, title, content, url``.
     """
-    asked = (vectors.embed_documents(questions.filter(F.col(text_col).isNotNull()), text_col, dim,
-                                     embedder=embedder)
-             .select(F.col("question_id").cast("bigint"), F.lit(namespace).alias("namespace"),
+    texts = questions.filter(F.col(text_col).isNotNull()).select(F.col("question_id").cast("bigint"), F.col(text_col).alias("text"))
+    first = texts.groupBy("text").agg(F.min("question_id").alias("first"))
+    asked = (vectors.embed_documents(first, "text", dim, embedder=embedder)
+             .select(F.col("first").alias("question_id"), F.lit(namespace).alias("namespace"),
                      F.lit(k).alias("k"), "embedding"))
-    return search.question_search(index, asked, articles)
+    answers = search.question_search(index, asked, articles).withColumnRenamed("question_id", "first")
+    return (texts.join(first, "text").join(answers, "first")
+            .select("question_id", "rank", "id", "score", "title", "content", "url"))
 
 
 def topic_retrieval(requests: DataFrame, index: DataFrame, articles: DataFrame, k: int = 5,

@@ -295,3 +295,19 @@ def test_a_block_of_equal_scores_takes_little_memory_and_ranks_by_id():
     finally:
         tracemalloc.stop()
     assert hits["id"].to_pylist() == ["v0001", "v0002"] * asked and set(hits["score"].to_pylist()) == {0.0}
+
+
+def test_questions_with_the_same_text_are_searched_once(spark):
+    rest = [0.0] * (VECTOR_DIM - 2)
+
+    def embedder(texts):
+        if len(set(texts)) < len(texts):
+            raise ValueError("a text came twice")
+        return [([1.0, 0.0] if t == "flood" else [0.0, 1.0]) + rest for t in texts]
+
+    questions = spark.createDataFrame([(1, "flood"), (2, "vote"), (3, "flood"), (4, None)], "question_id long, question string").coalesce(1)
+    articles = spark.createDataFrame([("ta", "ca", "ua", "a")], "title string, content string, url string, md5_id string")
+    index = spark.createDataFrame([("ns1", "a", _vec([1, 0], VECTOR_DIM)), ("ns1", "b", _vec([0, 1], VECTOR_DIM))], "namespace string, id string, embedding array<float>")
+    found = indexing.semantic_search(questions, index, articles, 1, embedder=embedder)
+    assert sorted((r.question_id, r.rank, r.id, r.score, r.title) for r in found.collect()) == [
+        (1, 1, "a", 1.0, "ta"), (2, 1, "b", 1.0, None), (3, 1, "a", 1.0, "ta")]
