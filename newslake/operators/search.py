@@ -100,9 +100,9 @@ def _block_topk(vecs: pa.Table, questions: pa.Table) -> pa.Table:
 def _cogroup_topk(vecs: DataFrame, qs: DataFrame, keys: list[str]) -> DataFrame:
     bound_arrow_batches(vecs.sparkSession)
 
-    def run(vec_table: pa.Table, q_table: pa.Table) -> pa.Table:
-        return _block_topk(vec_table, q_table)
-    return vecs.groupBy(*keys).cogroup(qs.groupBy(*keys)).applyInArrow(run, _HIT_SCHEMA)
+    def run(vec_pdf: pd.DataFrame, q_pdf: pd.DataFrame) -> pd.DataFrame:
+        return _block_topk(pa.Table.from_pandas(vec_pdf, preserve_index=False), pa.Table.from_pandas(q_pdf, preserve_index=False)).to_pandas()
+    return vecs.groupBy(*keys).cogroup(qs.groupBy(*keys)).applyInPandas(run, _HIT_SCHEMA)
 
 
 def _rank(hits: DataFrame, ks: DataFrame) -> DataFrame:
