@@ -91,6 +91,7 @@ def _pack(path: str, length: int, end: int):
             yield from rows(placed)
             made += max((p[3] for p in placed), default=-1) + 1
             pool = [(pool[i][0], pool[i][1] + start, pool[i][2], pool[i][3][start:start + size].copy()) for i, start, size in over]
+            pa.default_memory_pool().release_unused()  # else idle Python workers keep it beside the next job
 
         tokens = 0
         for batch in batches:
@@ -127,7 +128,7 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, length: int = 2048, en
     id is in exactly one piece. Repeated rows are packed as often as they occur; other
     columns are ignored. ``length`` must be a power of two.
     """
-    bound_arrow_batches(docs.sparkSession, 16 << 20)
+    bound_arrow_batches(docs.sparkSession, 4 << 20)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
         _pack(vocabulary_path, length, end),
         "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")

@@ -14,6 +14,8 @@ from newslake.llm.graph_search import nearest_neighbours
 from newslake.llm.licenses import scan_licenses
 from newslake.llm.main_text import extract_main_text
 from newslake.llm.packing import pack_documents
+from newslake.llm.quality import score_quality
+from newslake.llm.toxicity import score_toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 LABELS = "doc_id long, quality int, toxic int"
@@ -91,3 +93,19 @@ def test_a_special_token_in_a_text_is_that_token(spark):
     row = pack_documents(spark.createDataFrame([(1, "a<|endoftext|>b")], "doc_id long, text string"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     ids = b"".join(r.ids for r in row.orderBy("start").collect())
     assert [int.from_bytes(ids[i:i + 4], "little") for i in range(0, len(ids), 4)] == [64, 50256, 65, 1]
+
+
+@pytest.mark.parametrize("job", [
+    lambda docs: pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")),
+    lambda docs: score_quality(docs, object()), lambda docs: score_toxicity(docs, object())])
+def test_long_texts_reach_python_in_small_batches(spark, job):
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.unset(key)
+    try:
+        docs = spark.range(0, 120, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 20_000).alias("text"), *(F.lit(None).alias(c) for c in ("source", "lang", "n_chars")))
+        job(docs)
+        sizes = docs.select("text").mapInArrow(lambda batches: (b.from_pydict({"bytes": [b.nbytes]}) for b in batches), "bytes long").collect()
+    finally:
+        spark.conf.set(key, before)
+    assert sum(r.bytes for r in sizes) > 12e6 * 0.99 and max(r.bytes for r in sizes) < 5e6
