@@ -122,8 +122,8 @@ def search_queries(questions: DataFrame, dim: int = VECTOR_DIM, default_k: int =
 
 
 def knn_cosine(index: DataFrame, questions: DataFrame, dim: int = VECTOR_DIM,
-               default_k: int = DEFAULT_K, vector_block: int = 4096,
-               question_block: int = 1024) -> DataFrame:
+               default_k: int = DEFAULT_K, vector_block: int = 2048,
+               question_block: int = 2048) -> DataFrame:
     """The ``k`` vectors of the question's namespace most similar by cosine.
 
     Scores are computed in double precision; ties rank by id. Zero vectors never

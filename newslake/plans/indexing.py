@@ -24,6 +24,9 @@ from newslake.schemas import DEFAULT_NAMESPACE, VECTOR_DIM
 
 #: How often a batch is sent to the embedder before it counts as failed, and the first pause in seconds.
 EMBED_TRIES, EMBED_PAUSE = 3, 1.0
+#: Vectors, and questions, that a task of a text search compares at one time. Vectors of hashed words are mostly zeros,
+#: so many small blocks cost little to shuffle.
+TEXT_BLOCK = 1024
 
 
 def _embed_batches(embedder, dim: int, pause: float | None = None):
@@ -134,7 +137,7 @@ def semantic_search(questions: DataFrame, index: DataFrame, articles: DataFrame,
     asked = (vectors.embed_documents(first, "text", dim, embedder=embedder)
              .select(F.col("first").alias("question_id"), F.lit(namespace).alias("namespace"),
                      F.lit(k).alias("k"), "embedding"))
-    answers = search.question_search(index, asked, articles).withColumnRenamed("question_id", "first")
+    answers = search.question_search(index, asked, articles, vector_block=TEXT_BLOCK, question_block=TEXT_BLOCK).withColumnRenamed("question_id", "first")
     return (texts.join(first, "text").join(answers, "first")
             .select("question_id", "rank", "id", "score", "title", "content", "url"))
 

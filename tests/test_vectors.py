@@ -311,3 +311,22 @@ def test_questions_with_the_same_text_are_searched_once(spark):
     found = indexing.semantic_search(questions, index, articles, 1, embedder=embedder)
     assert sorted((r.question_id, r.rank, r.id, r.score, r.title) for r in found.collect()) == [
         (1, 1, "a", 1.0, "ta"), (2, 1, "b", 1.0, None), (3, 1, "a", 1.0, "ta")]
+
+
+def test_text_search_compares_small_blocks(spark, monkeypatch):
+    groups, cogroup = [], search._cogroup_topk
+
+    def watched(vecs, qs, keys):
+        groups.extend([vecs.groupBy(*keys).count(), qs.groupBy(*keys).count()])
+        return cogroup(vecs, qs, keys)
+
+    monkeypatch.setattr(search, "_cogroup_topk", watched)
+    questions = spark.range(2000).select(F.col("id").alias("question_id"), F.concat(F.lit("flood "), "id").alias("question"))
+    index = spark.range(4000).select(F.lit("ns1").alias("namespace"), F.col("id").cast("string").alias("id"),
+                                     F.array_repeat(F.lit(1.0).cast("float"), VECTOR_DIM).alias("embedding"))
+    articles = spark.createDataFrame([], "title string, content string, url string, md5_id string")
+    indexing.semantic_search(questions, index, articles)
+    vecs, asked = ([r["count"] for r in g.collect()] for g in groups)
+    # Each of 2 question blocks meets all vectors, and each of 4 vector blocks all questions.
+    assert sum(vecs) == 2 * 4000 and sum(asked) == 4 * 2000
+    assert max(vecs + asked) < 1.2 * 1024
